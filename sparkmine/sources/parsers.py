@@ -96,8 +96,8 @@ def parse_friend_lists(raw: DataFrame, id_col: str = "line_id", line_col: str =
     )
     valid = flagged.where("_ok").select(
         F.col(id_col),
-        F.col("_user").cast("bigint").alias("user"),
-        F.transform("_entries", lambda e: e.cast("bigint")).alias("friends"),
+        F.col("_user").try_cast("bigint").alias("user"),
+        F.transform("_entries", lambda e: e.try_cast("bigint")).alias("friends"),
     )
     return valid, _quarantine(flagged, id_col, line_col)
 
@@ -121,7 +121,7 @@ def parse_rating_rows(
     )
     valid = flagged.where("_ok").select(
         F.col(id_col).alias("row_id"),
-        F.transform("_tokens", lambda t: t.cast("double")).alias("values"),
+        F.transform("_tokens", lambda t: t.try_cast("double")).alias("values"),
     )
     return valid, _quarantine(flagged, id_col, text_col)
 
@@ -154,6 +154,6 @@ def parse_vectors(
     )
     valid = flagged.where("_ok").select(
         F.col(id_col),
-        F.transform("_tokens", lambda t: t.cast("double")).alias("vector"),
+        F.transform("_tokens", lambda t: t.try_cast("double")).alias("vector"),
     )
     return valid, _quarantine(flagged, id_col, text_col)
