@@ -1,0 +1,54 @@
+"""Vector expressions over ``array<double>`` columns.
+
+Distances to a few fixed vectors (cluster centres) are unrolled into plain
+arithmetic on array elements, which whole-stage code generation compiles;
+distances between two array columns use higher-order functions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def squared_distance_to(vector: Column, center: Sequence[float]) -> Column:
+    """Σ (vector[i] - center[i])² for a literal ``center``."""
+    total = None
+    for i, c in enumerate(center):
+        diff = vector.getItem(i) - F.lit(float(c))
+        term = diff * diff
+        total = term if total is None else total + term
+    return total if total is not None else F.lit(0.0)
+
+
+def nearest(vector: Column, centers: Sequence[Sequence[float]]) -> Column:
+    """``struct(d2, cluster)`` of the nearest centre by Euclidean distance;
+    ties go to the lowest cluster index.
+
+    The centres are one array literal; the distances are computed with
+    higher-order functions, so the expression stays small whatever ``k`` and
+    the dimension are.
+    """
+    literal = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
+    scored = F.transform(
+        literal,
+        lambda c, k: F.struct(
+            F.aggregate(F.zip_with(vector, c, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, v: a + v).alias("d2"),
+            k.alias("cluster"),
+        ),
+    )
+    return F.array_min(scored)
+
+
+def l1_distance(a: Column, b: Column) -> Column:
+    """Σ |a[i] - b[i]| between two array columns of equal length."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0).cast("bigint"), lambda acc, v: acc + v)
+
+
+def squared_l2_distance(a: Column, b: Column) -> Column:
+    """Σ (a[i] - b[i])² between two array columns of equal length."""
+    return F.aggregate(
+        F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0).cast("bigint"), lambda acc, v: acc + v,
+    )
