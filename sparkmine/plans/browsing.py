@@ -18,6 +18,7 @@ from sparkmine.operators import baskets as B
 from sparkmine.sources.parsers import parse_sessions as _parse_sessions
 from sparkmine.sources.sinks import result_path, write_table
 from sparkmine.sources.tables import read_table
+from sparkmine.streaming.incremental import RuleStore, merge_by_load_day
 
 THRESHOLD = B.DEFAULT_THRESHOLD
 TOP = B.DEFAULT_TOP
@@ -93,6 +94,17 @@ def triple_rule_confidence(spark: SparkSession, tables_dir: str, threshold: int
     return B.itemset_confidence(sessions(spark, tables_dir), size=3, threshold=threshold)
 
 
+def incremental_rule_confidence(
+    spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD, store_dir: str | None = None,
+) -> DataFrame:
+    """Merge the sessions into a stored count table one load (UTC day of
+    ``loaded_at``) at a time, oldest first, and derive rule confidence from
+    the stored counts. Loads already in the store are skipped."""
+    store = RuleStore(spark, store_dir or result_path(spark, tables_dir, "rule_store"))
+    merge_by_load_day(store, read_table(spark, tables_dir, "browse_sessions"))
+    return store.rules(threshold)
+
+
 # Reference SQL (DuckDB dialect) over a view ``browse_sessions``.
 _BASKETS = r"""
 WITH baskets AS (
