@@ -28,6 +28,8 @@ from sparkmine.functions.ranking import top_n, top_n_per_group
 
 DEFAULT_THRESHOLD = 100
 DEFAULT_TOP = 15
+# Largest frequent-code set that is shipped to every task as a literal set.
+BROADCAST_CODES = 200_000
 
 RULE_COLUMNS = ["antecedent", "consequent", "pair_count", "support", "confidence"]
 
@@ -134,27 +136,35 @@ def itemset_confidence(
     divided by the support of the tuple's first code.
 
     At size 3 this is the rule ``A -> {B, C}`` listed once per ordering of
-    ``B`` and ``C``. Work grows with basket length to the power ``size``.
+    ``B`` and ``C``. Work grows with basket length to the power ``size``, so
+    the first position is joined to the frequent codes before the other
+    positions are expanded: tuples led by an infrequent code are never made.
+    The frequent-code side is bounded by the number of distinct codes and is
+    broadcast when adaptive execution measures it small.
     """
     if size < 2:
         raise ValueError("size must be at least 2")
-    tuples = _items(baskets, distinct).select(
-        "items", F.posexplode("items").alias("p0", "c0"),
-    )
+    items = _items(baskets, distinct).select("items")
+    frequent = frequent_items(item_support(items), threshold).select(F.col("item").alias("c0"), "support")
+    first = items.select("items", F.posexplode("items").alias("p0", "c0"))
+    if frequent.count() <= BROADCAST_CODES:
+        # Checked bound: filter inside the generator stage with a hash set and
+        # broadcast the supports for the final join.
+        codes = [r.c0 for r in frequent.select("c0").collect()]
+        tuples = first.where(F.col("c0").isin(codes))
+        frequent = F.broadcast(frequent)
+    else:
+        tuples = first.join(frequent.select("c0"), "c0", "left_semi")
     for k in range(1, size):
-        others = [F.col(f"p{m}") != F.col(f"p{k}") for m in range(k)]
-        keep = others[0]
-        for cond in others[1:]:
-            keep = keep & cond
+        keep = F.col("p0") != F.col(f"p{k}")
+        for m in range(1, k):
+            keep = keep & (F.col(f"p{m}") != F.col(f"p{k}"))
         carried = ["items"] if k < size - 1 else []
         tuples = tuples.select(
             *carried, *[f"p{m}" for m in range(k)], *[f"c{m}" for m in range(k)],
             F.posexplode("items").alias(f"p{k}", f"c{k}"),
         ).where(keep)
     counted = tuples.groupBy(*[f"c{m}" for m in range(size)]).agg(F.count(F.lit(1)).alias("n"))
-    frequent = frequent_items(item_support(baskets, distinct), threshold).select(
-        F.col("item").alias("c0"), "support",
-    )
     return counted.join(frequent, "c0").select(
         F.array(*[f"c{m}" for m in range(size)]).alias("items"),
         "n", "support",
