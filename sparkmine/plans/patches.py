@@ -148,3 +148,18 @@ def lsh_parameter_sweep(spark: SparkSession, tables_dir: str, probes: Iterable[i
         "tables int, key_length int, last_table_buckets bigint, mean_candidates double, "
         "max_candidates bigint, failures bigint",
     )
+
+
+# Reference SQL (DuckDB dialect) over a view ``image_patches``, probes 1 to 1000.
+_PAIRS = """
+WITH p AS (SELECT patch_id, pixels FROM image_patches WHERE patch_id BETWEEN 1 AND 1000),
+d AS (
+  SELECT p.patch_id AS probe_id, q.patch_id AS id,
+         list_sum(list_transform(range(1, len(p.pixels) + 1), lambda i: {term}))::BIGINT AS score
+  FROM p JOIN image_patches q ON p.patch_id <> q.patch_id
+)
+SELECT probe_id, rank, id, {shown} AS distance FROM (
+  SELECT *, (row_number() OVER (PARTITION BY probe_id ORDER BY score, id))::INT AS rank FROM d)
+WHERE rank <= 10"""
+EXACT_KNN_L1_SQL = _PAIRS.format(term="abs(p.pixels[i] - q.pixels[i])", shown="score::DOUBLE")
+EXACT_KNN_L2_SQL = _PAIRS.format(term="(p.pixels[i] - q.pixels[i]) * (p.pixels[i] - q.pixels[i])", shown="sqrt(score)")

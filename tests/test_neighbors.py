@@ -93,3 +93,12 @@ def test_l2_and_sweep(spark, sf001):
     stats = P.lsh_bucket_stats(spark, sf001).collect()
     n = P.vectors(spark, sf001).count()
     assert len(stats) == 20 and all(r.elements == n for r in stats)
+
+
+@pytest.mark.parametrize("query,sql", [
+    (P.exact_knn_l1, P.EXACT_KNN_L1_SQL),
+    (P.exact_knn_l2, P.EXACT_KNN_L2_SQL),
+])
+def test_exact_matches_sql(spark, odd_dir, query, sql):
+    from tests.oracle import assert_same
+    assert_same(query(spark, odd_dir), odd_dir, sql)
