@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC timestamps, adaptive execution (runtime
 # broadcast of small join sides, skew-join splitting, partition coalescing),
-# ANSI arithmetic, and no web UI.
+# streaming state kept in RocksDB on local disk rather than the JVM heap (the
+# stream de-duplication state holds every session id ever seen), and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -12,7 +12,10 @@ state) lets a restarted query resume after the last committed batch.
 Browsing rows are de-duplicated by ``session_id`` in the state store before
 counting, so a repeated delivery adds nothing however late it arrives. There
 is deliberately no watermark: late rows must still be counted, so the state
-keeps every seen session id and every key's running count.
+keeps every seen session id and every key's running count. That state grows
+with the data; sessions built by :func:`sparkmine.session.build_session` keep
+it in the RocksDB state store, on disk and checkpointed incrementally, rather
+than on the heap.
 """
 
 from __future__ import annotations
