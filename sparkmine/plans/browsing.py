@@ -105,7 +105,7 @@ def incremental_rule_confidence(
     return store.rules(threshold)
 
 
-# Reference SQL (DuckDB dialect) over a view ``browse_sessions``.
+# The same results in SQL (DuckDB dialect) over a view ``browse_sessions``.
 _BASKETS = r"""
 WITH baskets AS (
   SELECT session_id, regexp_extract_all(any_value(items), '[^ \t\r\n]+') AS items

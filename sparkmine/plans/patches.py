@@ -150,7 +150,7 @@ def lsh_parameter_sweep(spark: SparkSession, tables_dir: str, probes: Iterable[i
     )
 
 
-# Reference SQL (DuckDB dialect) over a view ``image_patches``, probes 1 to 1000.
+# The same results in SQL (DuckDB dialect) over a view ``image_patches``, probes 1 to 1000.
 _PAIRS = """
 WITH p AS (SELECT patch_id, pixels FROM image_patches WHERE patch_id BETWEEN 1 AND 1000),
 d AS (
