@@ -168,3 +168,9 @@ SELECT session_id, any_value(visitor_id) AS visitor_id, any_value(started_at) AS
        any_value(loaded_at) AS loaded_at,
        regexp_extract_all(any_value(items), '[^ \t\r\n]+') AS items
 FROM browse_sessions GROUP BY session_id"""
+ITEM_STRIPES_SQL = _BASKETS + """
+SELECT s.item, s.support,
+       coalesce(list({'item': p.consequent, 'n': p.pair_count} ORDER BY p.pair_count DESC, p.consequent)
+                FILTER (WHERE p.consequent IS NOT NULL), []) AS others
+FROM supports s LEFT JOIN pairs p ON p.antecedent = s.item
+WHERE s.support > 100 GROUP BY s.item, s.support"""

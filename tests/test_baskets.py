@@ -54,6 +54,7 @@ def test_stripes_ordering(spark):
 
 @pytest.mark.parametrize("query,sql", [
     (P.item_support, P.ITEM_SUPPORT_SQL),
+    (P.item_stripes, P.ITEM_STRIPES_SQL),
     (P.frequent_items, P.FREQUENT_ITEMS_SQL),
     (P.pair_counts, P.PAIR_COUNTS_SQL),
     (P.rule_confidence, P.RULE_CONFIDENCE_SQL),
