@@ -21,8 +21,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 # Blank, tab, line feed, vertical tab, form feed, carriage return.
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+BLANKS = np.zeros(256, dtype=bool)
+BLANKS[[0x20, *range(0x09, 0x0E)]] = True
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -87,14 +87,16 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(hashes + (ends - starts).astype(np.uint64))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words are runs of bytes other than blanks, tabs and line ends.
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = BLANKS,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words are runs of bytes that are not in ``breaks``.
 
     Returns their starts, their ends, and for each document the index of its
     first word, closed by the number of words.
     """
     inside = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_not(_SPACE[data], out=inside[:-1])
+    np.logical_not(breaks[data], out=inside[:-1])
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
     edges = offsets[:-1][offsets[:-1] < len(data)]
