@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.llm.hash_map import HashMap
 from sparkmine.llm.hashing import mix, run_hashes, text_slices, word_spans
 from sparkmine.llm.storage import written
 
@@ -24,10 +25,6 @@ LINES = 2
 WORDS = 8
 CUTTINGS = 2
 
-# Bits of the map of repeated chunk hashes that tasks get: 2 MB whatever the
-# corpus. With more repeats it lets more chunks through, and stays right.
-MAP_BITS = 24
-
 _CLAUSE_ENDS = np.zeros(256, dtype=bool)
 _CLAUSE_ENDS[list(b".,;:!?")] = True
 
@@ -68,18 +65,6 @@ def _chunk_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_pydict({"chunk": hashes.view(np.int64), "n": counts.astype(np.int64)})
 
 
-def repeat_map(repeated: DataFrame) -> np.ndarray:
-    """A bit for each possible end of a chunk hash, set for those in ``repeated``."""
-    low = F.col("chunk").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
-    words = repeated.groupBy(F.shiftright(low, 5).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), low.bitwiseAND(F.lit(31)).cast("int"))).alias("bits"),
-    )
-    found = words.toPandas()
-    bits = np.zeros(1 << MAP_BITS - 5, dtype="<u4")
-    bits[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
-    return bits
-
-
 def document_key() -> Column:
     """Tells rows apart that share an id; equal rows get the same result."""
     return F.xxhash64("doc_id", "text")
@@ -90,7 +75,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     passage. The first occurrence is that of the smallest doc_id, key and place.
     """
     hashes = docs.select("text").mapInArrow(_chunk_hashes, "chunk long, n long")
-    bits = repeat_map(hashes.groupBy("chunk").agg(F.sum("n").alias("n")).where("n > 1"))
+    repeated = HashMap(hashes.groupBy("chunk").agg(F.sum("n").alias("n")).where("n > 1"), "chunk")
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,8 +84,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 for cutting in range(CUTTINGS):
                     begin, stop, rows = chunk_spans(data, offsets, cutting)
                     chunks = run_hashes(data, begin, stop)
-                    low = chunks & np.uint64((1 << MAP_BITS) - 1)
-                    maybe = np.flatnonzero(bits[low >> np.uint64(5)] >> (low & np.uint64(31)).astype(np.uint32) & np.uint32(1))
+                    maybe = np.flatnonzero(repeated.may_hold(chunks))
                     begin, stop, rows = begin[maybe], stop[maybe], rows[maybe]
                     places = pa.array(rows + first)
                     yield pa.RecordBatch.from_arrays([
