@@ -238,7 +238,8 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that name their group, one row each."""
+    """The document that names each group. Rows that repeat its id stay with it,
+    and rows without an id stay."""
     groups = near_duplicate_groups(docs)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"])
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

@@ -96,3 +96,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
         F.lit(0).cast("long").alias("offset"),
     )
+
+
+def pack_kept_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The sequences of ``docs`` with their ids."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
