@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm.hashing import mix, run_hashes, text_slices, word_spans
+from sparkmine.llm.storage import map_batches
 
 # 1: the word counts, 0: it is ignored.
 MASKS = ("111011010011", "110100110111", "101110001111", "11110110101")
@@ -152,7 +153,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     names=["doc_id", "item_id", "start", "length", "equal"],
                 )
 
-        some = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(search, _PASSAGES)
+        some = map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), search, _PASSAGES)
         found = some if found is None else found.unionByName(some)
     return found
 
@@ -166,7 +167,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 kept[[row for row, *_ in finder.find(batch["text"])]] = False
                 yield batch.filter(pa.array(kept))
 
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = map_batches(docs, clean, docs.schema)
     return docs
 
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmine.llm.storage import written
+from sparkmine.llm.storage import map_batches, written
 from sparkmine.llm.tokenizing import ID_TYPE, encoded_texts
 
 MAGIC = b"DAC1"
@@ -141,7 +141,7 @@ def write_token_segments(docs: DataFrame, vocabulary: str) -> DataFrame:
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(*order)
     segments = written(
-        ordered.sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(encode, _SEGMENTS)
+        map_batches(ordered.sortWithinPartitions(*order).select("doc_id", "text"), encode, _SEGMENTS)
         .withColumn("part", F.spark_partition_id()), "tokens",
     )
     # One row for each range of ids that a task wrote.
@@ -169,7 +169,7 @@ def read_documents(segments: DataFrame) -> DataFrame:
                     "ids_crc32": [zlib.crc32(ids[a:b].data) for a, b in zip(starts, ends, strict=True)],
                 })
 
-    return segments.select("first", "segment").mapInArrow(decode, _DOCUMENTS)
+    return map_batches(segments.select("first", "segment"), decode, _DOCUMENTS)
 
 
 def token_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

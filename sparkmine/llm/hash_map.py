@@ -19,12 +19,13 @@ class HashMap:
     def __init__(self, hashes: DataFrame, column: str):
         """The map of the values of ``column`` (long)."""
         low = F.col(column).bitwiseAND(F.lit((1 << MAP_BITS) - 1))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), low.bitwiseAND(F.lit(31)).cast("int"))
-        found = hashes.groupBy(F.shiftright(low, 5).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-        self._bits = np.zeros(1 << MAP_BITS - 5, dtype=np.uint32)
-        self._bits[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), low.bitwiseAND(F.lit(63)).cast("int"))
+        # As Arrow columns: half a million rows at most, 8 MB.
+        found = hashes.groupBy(F.shiftright(low, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        self._bits = np.zeros(1 << MAP_BITS - 6, dtype=np.uint64)
+        self._bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each of ``hashes`` (uint64) may be in the map."""
         low = hashes & np.uint64((1 << MAP_BITS) - 1)
-        return self._bits[low >> np.uint64(5)] >> (low & np.uint64(31)).astype(np.uint32) & np.uint32(1) > 0
+        return self._bits[low >> np.uint64(6)] >> (low & np.uint64(63)) & np.uint64(1) > 0

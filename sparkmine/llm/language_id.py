@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from sparkmine.functions.hashing import uniform
 from sparkmine.llm.byte_network import WINDOW, ByteLabeller
 from sparkmine.llm.hashing import text_slices
+from sparkmine.llm.storage import map_batches
 
 # Excerpts to learn from, at most so many of each language.
 SAMPLE = 1500
@@ -127,7 +128,7 @@ def identify_languages(docs: DataFrame, languages: list[str], network: ByteLabel
                 [*batch.columns, pa.array(found, pa.string()), pa.array(scores)], names=[*batch.schema.names, "lang_pred", "score"],
             )
 
-    return plain.mapInArrow(identify, schema)
+    return map_batches(plain, identify, schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

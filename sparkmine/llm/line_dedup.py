@@ -15,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sparkmine.llm.hash_map import HashMap
 from sparkmine.llm.hashing import mix, run_hashes, text_slices, word_spans
-from sparkmine.llm.storage import written
+from sparkmine.llm.storage import map_batches, written
 
 # A chunk has this many wrapped lines and words at least, and two lines more on average.
 LINES = 2
@@ -74,7 +75,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """(_key, spans): for each document, the byte ranges that repeat an earlier
     passage. The first occurrence is that of the smallest doc_id, key and place.
     """
-    hashes = docs.select("text").mapInArrow(_chunk_hashes, "chunk long, n long")
+    hashes = map_batches(docs.select("text"), _chunk_hashes, "chunk long, n long")
     repeated = HashMap(hashes.groupBy("chunk").agg(F.sum("n").alias("n")).where("n > 1"), "chunk")
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +94,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                         pa.array([data[a:b].tobytes() for a, b in zip(begin, stop, strict=True)], pa.binary()),
                     ], names=["chunk", "doc_id", "_key", "begin", "stop", "bytes"])
 
-    found = written(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("_key"), "text")
-        .mapInArrow(occurrences, "chunk long, doc_id long, _key long, begin long, stop long, bytes binary"), "chunks",
-    )
+    found = written(map_batches(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("_key"), "text"),
+        occurrences, "chunk long, doc_id long, _key long, begin long, stop long, bytes binary",
+    ), "chunks")
     place = F.struct("doc_id", "_key", "begin")
     same = found.groupBy("chunk").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.min("bytes").alias("least"), F.max("bytes").alias("most"),
@@ -128,18 +129,18 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = batch["text"].to_pylist(), np.zeros(len(batch), dtype=np.int64)
-            for row, spans in enumerate(batch["_spans"].to_pylist()):
+            row_columns = dict(zip(names, batch["row"].flatten(), strict=True))
+            texts, removed = row_columns["text"].to_pylist(), np.zeros(len(batch), dtype=np.int64)
+            for row, spans in enumerate(batch["spans"].to_pylist()):
                 if spans:
                     texts[row], removed[row] = _without(texts[row], spans)
-            columns = [pa.array(texts, pa.string()) if name == "text" else batch[name] for name in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], names=[*names, "removed_bytes"])
-
-    joined = plain.withColumn("_key", document_key()).join(
-        repeated_spans(plain).withColumnRenamed("spans", "_spans"), "_key", "left",
-    )
-    schema = plain.limit(0).withColumn("removed_bytes", F.lit(0).cast("long")).schema
-    return joined.select(*names, "_spans").mapInArrow(cut, schema)
+            row_columns["text"] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([*row_columns.values(), pa.array(removed)], names=[*names, "removed_bytes"])
+
+    # The row's own columns stay together, whatever their names.
+    rows = plain.select(document_key().alias("_key"), F.struct(*names).alias("row"))
+    joined = rows.join(repeated_spans(plain), "_key", "left").select("row", "spans")
+    return map_batches(joined, cut, StructType([*plain.schema, StructField("removed_bytes", LongType())]))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sparkmine.llm.components import connected_components
 from sparkmine.llm.hash_map import HashMap
 from sparkmine.llm.hashing import mix, shingle_sets
-from sparkmine.llm.storage import written
+from sparkmine.llm.storage import map_batches, written
 
 SHINGLE_WORDS = 5
 # Least similarity, in percent.
@@ -81,7 +81,7 @@ def shared_prefixes(docs: DataFrame, width: int, similarity: int) -> HashMap:
             if parts:
                 yield _counted(parts)
 
-    counts = docs.select("text").mapInArrow(first, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = map_batches(docs.select("text"), first, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     return HashMap(counts.where("n > 1"), "shingle")
 
 
@@ -112,7 +112,8 @@ def document_sets(docs: DataFrame, width: int, similarity: int) -> DataFrame:
                 names=["doc_id", "n_shingles", "set_key", "shingles"],
             )
 
-    return written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    return written(map_batches(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
         sets, "doc_id long, n_shingles long, set_key long, shingles array<long>",
     ), "sets")
 
@@ -162,7 +163,7 @@ def candidate_clusters(sets: DataFrame, similarity: int) -> DataFrame:
                 keys = np.full(len(found), batch["set_key"][row].as_py())
                 yield pa.RecordBatch.from_pydict({"entry": found.view(np.int64), "set_key": keys})
 
-    index = written(sets.select("set_key", "shingles").mapInArrow(entries, "entry long, set_key long"), "index")
+    index = written(map_batches(sets.select("set_key", "shingles"), entries, "entry long, set_key long"), "index")
     first = index.groupBy("entry").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first != last")
     return connected_components(
         index.join(first, "entry").select(F.col("set_key").alias("a"), F.col("first").alias("b")),

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmine.llm.storage import written
+from sparkmine.llm.storage import map_batches, written
 from sparkmine.llm.tokenizing import ID_TYPE, encoded_texts
 
 # Ends each document.
@@ -70,7 +70,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, longest: int = SEQUENCE_TOK
             yield _record_batch(rows)
 
     pieces = written(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, _PIECES)
+        map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), cut, _PIECES)
         .withColumn("task", F.spark_partition_id()),
         "sequences", partition_by=("length",),
     )

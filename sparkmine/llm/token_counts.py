@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.llm.storage import map_batches
+
 # Unicode white space, and the byte-level vocabulary's pre-token pattern.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PRE_TOKEN = regex.compile(
@@ -29,9 +31,9 @@ PRE_TOKEN = regex.compile(
 )
 WORD_BREAK = regex.compile(rf"(?<=[^{SPACE}]) ")
 
-# Words kept by one worker (about 120 MB); a full cache takes no more, and starts
+# Words kept by one worker (about 80 MB); a full cache takes no more, and starts
 # afresh after this many times its size in misses.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 CACHED_LENGTH = 48
 STALE = 8
 # Characters of text counted at once; a longer text goes alone.
@@ -175,8 +177,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = CONTEXT_TOKENS)
                 first = end
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_bytes": sizes, "n_tokens": pa.array(counts, pa.int64())})
 
-    counted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        count, "doc_id long, n_bytes long, n_tokens long",
+    counted = map_batches(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), count, "doc_id long, n_bytes long, n_tokens long",
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 

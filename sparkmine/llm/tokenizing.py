@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 
 ID_TYPE = np.dtype("<u4")
 
-# Words kept by one worker (about 120 MB) and the longest word kept. A full cache
+# Words kept by one worker (about 80 MB) and the longest word kept. A full cache
 # takes no more words, and starts afresh after this many times its size in
 # misses, when the texts have changed.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 CACHED_LENGTH = 48
 STALE = 8
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.ranking import top_n_per_group
-from sparkmine.llm.storage import written
+from sparkmine.llm.storage import map_batches, written
 
 # Vectors in a block, vectors held by a task at once (a row of blocks), and
 # queries searched together.
@@ -65,7 +65,7 @@ def packed(vectors: DataFrame, rows: int) -> DataFrame:
             yield block(size)
 
     ordered = vectors.where("vec_id is not null").repartitionByRange("vec_id").sortWithinPartitions("vec_id")
-    return ordered.mapInArrow(pack, "size long, ids binary, values binary")
+    return map_batches(ordered, pack, "size long, ids binary, values binary")
 
 
 def _matrix(ids: bytes, values: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +139,7 @@ def top_vectors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                     "query_id": np.repeat(query[0], real.sum(axis=1)), "vec_id": found[real], "score": scores[real],
                 })
 
-    met = asked.join(stored, ["lane", "size"]).mapInArrow(search, "query_id long, vec_id long, score long")
+    met = map_batches(asked.join(stored, ["lane", "size"]), search, "query_id long, vec_id long, score long")
     return top_n_per_group(met, "query_id", [F.desc("score"), F.asc("vec_id")], k)
 
 
