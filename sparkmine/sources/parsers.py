@@ -17,12 +17,13 @@ BOM = "﻿"
 
 # Characters that separate item codes in a basket: space, tab, CR, LF.
 BASKET_TOKEN = r"[^ \t\r\n]+"
+# In the patterns below, "$" would also match before a closing line end.
 # A non-negative decimal integer written with digits only.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # A plain decimal: optional minus, digits, optionally a point and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # One rating token: a single digit 0 to 5.
-RATING_TOKEN = r"^[0-5]$"
+RATING_TOKEN = r"^[0-5]\z"
 
 RATING_WIDTH = 300
 FEATURE_WIDTH = 58

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 
@@ -17,10 +18,11 @@ def result_path(spark: SparkSession, tables_dir: str, name: str, output_dir: str
     """Folder of the result ``name`` of a job over ``tables_dir``.
 
     Results of different inputs go to different folders, named after the
-    input folder, so that jobs over several inputs never replace each other's
-    output.
+    input folder and a digest of its whole path, so that jobs over several
+    inputs never replace each other's output.
     """
-    source = os.path.basename(os.path.normpath(tables_dir)) or "tables"
+    whole = os.path.normpath(tables_dir)
+    source = f"{os.path.basename(whole) or 'tables'}-{hashlib.sha256(whole.encode()).hexdigest()[:12]}"
     return f"{output_root(spark, output_dir)}/{source}/{name}"
 
 

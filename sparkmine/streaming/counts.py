@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkmine.functions.dates import utc_date
 from sparkmine.functions.text import words
 from sparkmine.sources.parsers import basket_items
 from sparkmine.sources.tables import BOOK_LINES, BROWSE_SESSIONS
@@ -80,7 +81,7 @@ def start_daily_item_support(
     """Keep ``(day, item, support)`` current by the UTC day a session started;
     a late row updates its start day."""
     items = _sessions(spark, source_dir, files_per_batch).select(
-        F.to_date("started_at").alias("day"), F.explode(basket_items(F.col("items"))).alias("item"),
+        utc_date("started_at").alias("day"), F.explode(basket_items(F.col("items"))).alias("item"),
     )
     counts = items.groupBy("day", "item").agg(F.count(F.lit(1)).alias("support"))
     return _start(counts, table_dir, checkpoint_dir, available_now)

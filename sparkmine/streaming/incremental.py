@@ -24,6 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.functions.dates import utc_date, within_utc_day
 from sparkmine.operators import baskets as B
 from sparkmine.sources.parsers import parse_sessions
 
@@ -110,10 +111,10 @@ def _upsert(previous: DataFrame | None, delta: DataFrame, keys: list[str], value
 def merge_by_load_day(store: RuleStore, rows: DataFrame) -> list[str]:
     """Split raw browsing rows into loads by the UTC date of ``loaded_at`` and
     merge them oldest first; returns the load ids merged now."""
-    days = [r.day for r in rows.select(F.to_date("loaded_at").alias("day")).distinct().orderBy("day").collect()]
+    days = [r.day for r in rows.select(utc_date("loaded_at").alias("day")).distinct().orderBy("day").collect()]
     merged = []
     for day in days:
         load_id = day.isoformat()
-        if store.merge_load(load_id, rows.where(F.to_date("loaded_at") == F.lit(day))):
+        if store.merge_load(load_id, rows.where(within_utc_day("loaded_at", day))):
             merged.append(load_id)
     return merged
