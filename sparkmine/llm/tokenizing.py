@@ -8,9 +8,12 @@ tokenizer.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import compress, repeat
+from operator import is_
 
 import numpy as np
 import pyarrow as pa
@@ -21,27 +24,39 @@ ID_TYPE = np.dtype("<u4")
 # Words kept by one worker (about 80 MB) and the longest word kept. A full cache
 # takes no more words, and starts afresh after this many times its size in
 # misses, when the texts have changed.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 CACHED_LENGTH = 48
 STALE = 8
 
 # Bytes of text encoded at once; a longer text goes alone.
 TEXT_BYTES = 1 << 19
 
-# A mark after a letter is a token of its own. (In lower case, a dotted capital I
-# ends in a dot that is no letter.)
-_MARKS = frozenset(".,!?;:")
+# Marks that close a word are a token run of their own. No bar, as that is part of
+# the special tokens' names.
+_MARKS = r"[!-/:-@\[-`{}~]"
+_CLOSING = re.compile(rf"{_MARKS}(?<=[A-Za-z\u00df-\u00f6\u00f8-\u00ff].){_MARKS}*(?=[ \n]|\Z)")
+# Latin letters up to here have one form each and one small letter; only the
+# dotted capital I has two.
+_LAST_LATIN = "\u017f"
+_UNUSUAL = re.compile(r"[^\x00-\u012f\u0131-\u017f]")
 
 
-def word_and_mark(word: str) -> tuple[str, str]:
-    """The word in the form shared by its variants, and a closing mark.
+def split_words(text: str | None) -> list[str]:
+    """The text in parts whose ids, in turn, are those of the text.
 
-    Only ASCII words change case here, and none that may hold the name of a
-    special token, which counts as written.
+    Latin texts fold their case here, so that fewer different words are left;
+    but the name of a special token, which starts with "<", counts as written.
     """
-    mark = word[-1] if word[-1:] in _MARKS and word[-2:-1].lower().isalpha() else ""
-    stem = word[:-1] if mark else word
-    return (stem.lower() if stem.isascii() and "<" not in stem else stem), mark
+    if not text:
+        return []
+    if "<" not in text and (text.isascii() or not _UNUSUAL.search(text)):
+        text = text.lower()
+    return _CLOSING.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+
+
+def is_plain(word: str) -> bool:
+    """Whether a word is one run of small Latin letters."""
+    return word.isalpha() and word.islower() and (word.isascii() or max(word) <= _LAST_LATIN)
 
 
 class WordEncoder:
@@ -49,44 +64,46 @@ class WordEncoder:
     whose pre-tokenizer drops white space. A null text counts as empty."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self._tokenizer, self._plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        for tokenizer in (self._tokenizer, self._plain):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        # Plain words have nothing to normalise or split.
+        self._plain.normalizer = normalizers.Sequence([])
+        self._plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._known: dict[str, bytes] = {}
         self._missed = 0
 
-    def _ids_of(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of the given words and of the forms that they share."""
-        parts = list(map(word_and_mark, words))
-        fresh = list({part for pair in parts for part in pair}.difference(self._known))
-        found = self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        ids = {part: array("I", one.ids).tobytes() for part, one in zip(fresh, found, strict=True)}
-        for word, (stem, mark) in zip(words, parts, strict=True):
-            if word != stem:
-                ids[word] = (ids.get(stem) or self._known.get(stem, b"")) + (ids.get(mark) or self._known.get(mark, b""))
+    def _ids_of(self, words: set[str]) -> dict[str, bytes]:
+        plain = set(filter(is_plain, words))
+        ids = {}
+        for tokenizer, some in ((self._plain, list(plain)), (self._tokenizer, list(words - plain))):
+            found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids.update((word, array("I", one.ids).tobytes()) for word, one in zip(some, found, strict=True))
         return ids
 
-    def _forget(self, ids: dict[str, bytes]) -> None:
-        """Drop what the cache does not keep of the words just added."""
-        full = len(self._known) - len(ids) >= CACHED_WORDS
-        for word in ids if full else [word for word in ids if len(word) > CACHED_LENGTH]:
-            del self._known[word]
-        self._missed += len(ids) * full
+    def _remember(self, ids: dict[str, bytes]) -> None:
+        if len(self._known) < CACHED_WORDS:
+            self._known.update((word, some) for word, some in ids.items() if len(word) <= CACHED_LENGTH)
+            return
+        self._missed += len(ids)
         if self._missed > STALE * CACHED_WORDS:
             self._known.clear()
             self._missed = 0
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
-        fresh = set().union(*split).difference(self._known)
-        ids = self._ids_of(list(fresh)) if fresh else {}
-        self._known.update(ids)
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        self._forget(ids)
-        return encoded
+        split = list(map(split_words, texts))
+        found = [list(map(self._known.get, words)) for words in split]
+        gaps = [list(compress(range(len(ids)), map(is_, ids, repeat(None)))) for ids in found]
+        fresh = self._ids_of({words[at] for words, some in zip(split, gaps, strict=True) for at in some})
+        for words, ids, some in zip(split, found, gaps, strict=True):
+            for at in some:
+                ids[at] = fresh[words[at]]
+        self._remember(fresh)
+        return list(map(b"".join, found))
 
 
 @lru_cache(maxsize=4)
