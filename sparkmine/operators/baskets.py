@@ -21,6 +21,11 @@ size allows.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import permutations
+from math import factorial
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +33,6 @@ from sparkmine.functions.ranking import top_n, top_n_per_group
 
 DEFAULT_THRESHOLD = 100
 DEFAULT_TOP = 15
-# Largest frequent-code set that is shipped to every task as a literal set.
-BROADCAST_CODES = 200_000
 
 RULE_COLUMNS = ["antecedent", "consequent", "pair_count", "support", "confidence"]
 
@@ -57,13 +60,39 @@ def frequent_items(supports: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> D
 def pair_counts(baskets: DataFrame, distinct: bool = False) -> DataFrame:
     """``(antecedent, consequent, pair_count)``: ordered pairs of distinct
     positions within a basket, summed over baskets."""
-    first = _items(baskets, distinct).select(
-        "items", F.posexplode("items").alias("i", "antecedent"),
+    return tuple_counts(baskets, 2, distinct).select(
+        F.col("items")[0].alias("antecedent"), F.col("items")[1].alias("consequent"), F.col("n").alias("pair_count"),
+    )
+
+
+def tuple_counts(baskets: DataFrame, size: int, distinct: bool = False) -> DataFrame:
+    """``(items, n)``: ordered ``size``-tuples of distinct positions within a
+    basket, summed over baskets.
+
+    Every set of positions is counted once, with its codes in order; only the
+    counts are then listed under each different ordering of the codes. A set of
+    positions has ``size!`` orderings, shared evenly by those that differ.
+    """
+    codes = [f"_c{k}" for k in range(size)]
+    sets = _items(baskets, distinct).select(F.array_sort("items").alias("_rest"))
+    for k, code in enumerate(codes[:-1]):
+        sets = sets.select(*codes[:k], "_rest", F.posexplode("_rest").alias("_at", code)).select(
+            *codes[:k + 1], F.slice("_rest", F.col("_at") + 2, F.size("_rest")).alias("_rest"),
+        )
+    counted = (
+        sets.select(*codes[:-1], F.explode("_rest").alias(codes[-1]))
+        .groupBy(*codes).agg(F.count(F.lit(1)).alias("_sets"))
+    )
+    every = F.array(*[F.array(*order) for order in permutations(codes)])
+    repeated = reduce(or_, [F.col(a) == F.col(b) for a, b in zip(codes, codes[1:])])
+    orderings = F.when(repeated, F.array_distinct(every)).otherwise(every)
+    return (
+        counted.select("_sets", orderings.alias("_orderings"))
+        .select(
+            F.explode("_orderings").alias("items"),
+            (F.col("_sets") * F.expr(f"{factorial(size)} div size(_orderings)")).alias("n"),
+        )
     )
-    pairs = first.select(
-        "i", "antecedent", F.posexplode("items").alias("j", "consequent"),
-    ).where(F.col("i") != F.col("j"))
-    return pairs.groupBy("antecedent", "consequent").agg(F.count(F.lit(1)).alias("pair_count"))
 
 
 def rules_from_counts(pairs: DataFrame, supports: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -129,6 +158,32 @@ def top_rules_per_item(rules: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
     return ranked.select("antecedent", "rank", "consequent", "pair_count", "support", "confidence")
 
 
+def recommend_unseen(seen: DataFrame, rules: DataFrame, owner: str, n: int = DEFAULT_TOP) -> DataFrame:
+    """``(owner, rank, item, antecedent, confidence)``: for each owner the ``n``
+    items that it has not seen and that rules from its seen items support best.
+
+    ``seen`` holds ``(owner, item)``. An item counts with its most confident
+    rule, the first antecedent on a tie; items rank by confidence, then code. Of
+    one antecedent's rules an owner that has seen ``m`` items needs only the best
+    ``n + m``: at least ``n`` of those lead to unseen items, and none of the later
+    rules can put its item among the ``n`` best.
+    """
+    own = seen.select(owner, "item").distinct()
+    sizes = own.groupBy(owner).agg(F.count(F.lit(1)).cast("int").alias("_seen"))
+    # One row for each antecedent; its list is bounded by the number of codes.
+    stripes = rules.groupBy(F.col("antecedent").alias("item")).agg(F.sort_array(F.collect_list(
+        F.struct((-F.col("confidence")).alias("loss"), F.col("consequent").alias("item")),
+    )).alias("_rules"))
+    options = (
+        own.join(sizes, owner).join(stripes, "item")
+        .select(owner, F.col("item").alias("antecedent"), F.explode(F.slice("_rules", F.lit(1), F.col("_seen") + n)).alias("_rule"))
+        .select(owner, "_rule.item", F.struct("_rule.loss", "antecedent").alias("_best"))
+    )
+    best = options.groupBy(owner, "item").agg(F.min("_best").alias("_best")).join(own, [owner, "item"], "left_anti")
+    ranked = top_n_per_group(best, owner, [F.col("_best.loss").asc(), F.col("item").asc()], n)
+    return ranked.select(owner, F.col("rank").cast("int"), "item", "_best.antecedent", (-F.col("_best.loss")).alias("confidence"))
+
+
 def itemset_confidence(
     baskets: DataFrame, size: int = 2, threshold: int = DEFAULT_THRESHOLD, distinct: bool = False,
 ) -> DataFrame:
@@ -136,37 +191,15 @@ def itemset_confidence(
     divided by the support of the tuple's first code.
 
     At size 3 this is the rule ``A -> {B, C}`` listed once per ordering of
-    ``B`` and ``C``. Work grows with basket length to the power ``size``, so
-    the first position is joined to the frequent codes before the other
-    positions are expanded: tuples led by an infrequent code are never made.
-    The frequent-code side is bounded by the number of distinct codes and is
-    broadcast when adaptive execution measures it small.
+    ``B`` and ``C``. Work grows with basket length to the power ``size``. The
+    frequent-code side of the join is bounded by the number of distinct codes
+    and is broadcast when adaptive execution measures it small.
     """
     if size < 2:
         raise ValueError("size must be at least 2")
-    items = _items(baskets, distinct).select("items")
-    frequent = frequent_items(item_support(items), threshold).select(F.col("item").alias("c0"), "support")
-    first = items.select("items", F.posexplode("items").alias("p0", "c0"))
-    if frequent.count() <= BROADCAST_CODES:
-        # Checked bound: filter inside the generator stage with a hash set and
-        # broadcast the supports for the final join.
-        codes = [r.c0 for r in frequent.select("c0").collect()]
-        tuples = first.where(F.col("c0").isin(codes))
-        frequent = F.broadcast(frequent)
-    else:
-        tuples = first.join(frequent.select("c0"), "c0", "left_semi")
-    for k in range(1, size):
-        keep = F.col("p0") != F.col(f"p{k}")
-        for m in range(1, k):
-            keep = keep & (F.col(f"p{m}") != F.col(f"p{k}"))
-        carried = ["items"] if k < size - 1 else []
-        tuples = tuples.select(
-            *carried, *[f"p{m}" for m in range(k)], *[f"c{m}" for m in range(k)],
-            F.posexplode("items").alias(f"p{k}", f"c{k}"),
-        ).where(keep)
-    counted = tuples.groupBy(*[f"c{m}" for m in range(size)]).agg(F.count(F.lit(1)).alias("n"))
-    return counted.join(frequent, "c0").select(
-        F.array(*[f"c{m}" for m in range(size)]).alias("items"),
-        "n", "support",
+    frequent = frequent_items(item_support(baskets, distinct), threshold).select(F.col("item").alias("_first"), "support")
+    counted = tuple_counts(baskets, size, distinct).withColumn("_first", F.col("items")[0])
+    return counted.join(frequent, "_first").select(
+        "items", "n", "support",
         F.try_divide(F.col("n").cast("double"), F.col("support")).alias("confidence"),
     )

@@ -233,7 +233,9 @@ def bucket_stats(index: DataFrame) -> DataFrame:
 
 
 def _probe_keys(index: DataFrame, probes: Iterable[int] | DataFrame) -> DataFrame:
-    if isinstance(probes, DataFrame):
+    if isinstance(probes, DataFrame) and "bucket" in probes.columns:
+        chosen = probes
+    elif isinstance(probes, DataFrame):
         chosen = index.join(probes.select(F.col(probes.columns[0]).alias("id")), "id", "left_semi")
     else:
         chosen = index.where(F.col("id").isin([int(x) for x in probes]))
@@ -242,7 +244,11 @@ def _probe_keys(index: DataFrame, probes: Iterable[int] | DataFrame) -> DataFram
 
 def candidates(index: DataFrame, probes: Iterable[int] | DataFrame, include_self: bool = False) -> DataFrame:
     """``(probe_id, id)``: distinct vectors sharing a bucket with the probe in
-    at least one table."""
+    at least one table.
+
+    ``probes`` are ids, a table of ids, or an index of the probes alone, built
+    with the same parameters; with an index that is not stored, the last saves
+    hashing all vectors a second time."""
     pairs = _probe_keys(index, probes).join(index, ["table_id", "bucket"]).select("probe_id", "id")
     if not include_self:
         pairs = pairs.where(F.col("probe_id") != F.col("id"))

@@ -13,10 +13,11 @@ check of the Spark plans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmine.operators import baskets as B
 from sparkmine.sources.parsers import parse_sessions as _parse_sessions
-from sparkmine.sources.sinks import result_path, write_table
+from sparkmine.sources.sinks import result_path, write_table, write_text_lines
 from sparkmine.sources.tables import read_table
 from sparkmine.streaming.incremental import RuleStore, merge_by_load_day
 
@@ -55,6 +56,35 @@ def item_stripes(spark: SparkSession, tables_dir: str, threshold: int = THRESHOL
     return B.item_stripes(sessions(spark, tables_dir), threshold)
 
 
+def item_stripes_distinct(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """The same with each code counted once per session, so that a count over
+    the support is a share of sessions; no item lists itself."""
+    return B.item_stripes(sessions(spark, tables_dir), threshold, distinct=True)
+
+
+def recommend_items_for_visitors(
+    spark: SparkSession, tables_dir: str, n: int = TOP, threshold: int = THRESHOLD, output_dir: str | None = None,
+) -> DataFrame:
+    """The ``n`` unseen items that the rules support best for each visitor,
+    written as a table and as ``VISITOR<TAB>[[item, confidence], ...]`` lines.
+    Anonymous sessions count towards the rules only."""
+    baskets = write_table(sessions(spark, tables_dir), result_path(spark, tables_dir, "visitor_baskets", output_dir))
+    seen = baskets.where("visitor_id is not null").select("visitor_id", F.explode("items").alias("item"))
+    found = write_table(
+        B.recommend_unseen(seen, B.rule_confidence(baskets, threshold), "visitor_id", n),
+        result_path(spark, tables_dir, "visitor_items", output_dir),
+    )
+    # JSON pairs of a text and a number: each value is written by itself.
+    pair = F.concat(F.lit("["), F.expr("substring(to_json(array(item)), 2, length(to_json(array(item))) - 2)"),
+                    F.lit(","), F.col("confidence").cast("string"), F.lit("]"))
+    lists = found.groupBy("visitor_id").agg(F.sort_array(F.collect_list(F.struct("rank", pair.alias("pair")))).alias("pairs"))
+    lines = lists.select(F.concat(
+        F.col("visitor_id").cast("string"), F.lit("\t["), F.array_join("pairs.pair", ","), F.lit("]"),
+    ).alias("line"))
+    write_text_lines(lines, "line", result_path(spark, tables_dir, "visitor_items_text", output_dir))
+    return found
+
+
 def rule_confidence(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """Occurrence-based confidence of every rule with a frequent antecedent."""
     return B.rule_confidence(sessions(spark, tables_dir), threshold)
@@ -174,3 +204,23 @@ SELECT s.item, s.support,
                 FILTER (WHERE p.consequent IS NOT NULL), []) AS others
 FROM supports s LEFT JOIN pairs p ON p.antecedent = s.item
 WHERE s.support > 100 GROUP BY s.item, s.support"""
+ITEM_STRIPES_DISTINCT_SQL = _BASKETS + """
+SELECT s.item, s.support,
+       coalesce(list({'item': r.consequent, 'n': r.pair_count} ORDER BY r.pair_count DESC, r.consequent)
+                FILTER (WHERE r.consequent IS NOT NULL), []) AS others
+FROM dsupports s LEFT JOIN drules r ON r.antecedent = s.item
+WHERE s.support > 100 GROUP BY s.item, s.support"""
+RECOMMEND_ITEMS_FOR_VISITORS_SQL = _BASKETS + """
+, seen AS (
+  SELECT DISTINCT visitor_id, item FROM pos
+  JOIN (SELECT session_id, any_value(visitor_id) AS visitor_id FROM browse_sessions GROUP BY 1) USING (session_id)
+  WHERE visitor_id IS NOT NULL
+), options AS (
+  SELECT s.visitor_id, r.consequent AS item, r.antecedent, r.confidence,
+         row_number() OVER (PARTITION BY s.visitor_id, r.consequent ORDER BY r.confidence DESC, r.antecedent) AS best
+  FROM seen s JOIN rules r ON r.antecedent = s.item
+  ANTI JOIN seen own ON own.visitor_id = s.visitor_id AND own.item = r.consequent
+)
+SELECT visitor_id, rank, item, antecedent, confidence FROM (
+  SELECT *, (row_number() OVER (PARTITION BY visitor_id ORDER BY confidence DESC, item))::INT AS rank
+  FROM options WHERE best = 1) WHERE rank <= 15"""

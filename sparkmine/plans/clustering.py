@@ -128,6 +128,15 @@ def kmeans_parallel_init(spark: SparkSession, tables_dir: str, k: int = K_CLUSTE
     return _centers_frame(spark, result, "k-means||")
 
 
+def kmeans_parallel_init_costs(spark: SparkSession, tables_dir: str, k: int = K_CLUSTERS, seed: int = 42) -> DataFrame:
+    """Both costs of the model that k-means|| seeding leads to, and its centres."""
+    result = K.kmeans_parallel(points(spark, tables_dir), k, MAX_ITER, seed)
+    (run, centers), = result.centers.items()
+    return spark.createDataFrame(
+        [(*result.history[run][-1], centers)], "squared_cost double, distance_cost double, centers array<array<double>>",
+    )
+
+
 def kmeans_seeding_comparison(
     spark: SparkSession, tables_dir: str, probe: int = DEFAULT_PROBES[0], k: int = K_CLUSTERS, seed: int = 42,
 ) -> DataFrame:

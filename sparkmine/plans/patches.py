@@ -36,6 +36,10 @@ def vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _chosen(v: DataFrame, probes: Iterable[int]) -> DataFrame:
+    return v.where(F.col("id").isin([int(x) for x in probes]))
+
+
 def _index_l1(v, tables=L1_TABLES, bits=L1_BITS, seed=SEED, first_table=0):
     return N.lsh_index_l1(v, tables, bits, PIXEL_RANGE, seed, first_table=first_table)
 
@@ -91,20 +95,37 @@ def lsh_bucket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lsh_candidate_stats(spark: SparkSession, tables_dir: str, probes: Iterable[int] = DEFAULT_PROBES) -> DataFrame:
     """Mean and maximum distinct candidates per probe (itself included) over
     the 20 x 24 L1 index, and how many probes get fewer than two."""
-    return N.candidate_stats(_index_l1(vectors(spark, tables_dir)), list(probes), MIN_CANDIDATES)
+    v = vectors(spark, tables_dir)
+    return N.candidate_stats(_index_l1(v), _index_l1(_chosen(v, probes)), MIN_CANDIDATES)
 
 
 def lsh_knn_l1(spark: SparkSession, tables_dir: str, probes: Iterable[int] = DEFAULT_PROBES, k: int = K) -> DataFrame:
     """Approximate ``k`` nearest patches by L1 distance among bucket-mates."""
     v = vectors(spark, tables_dir)
-    return N.lsh_knn(_index_l1(v), v, list(probes), k, p=1)
+    return N.lsh_knn(_index_l1(v), v, _index_l1(_chosen(v, probes)), k, p=1)
 
 
 def lsh_knn_l2(spark: SparkSession, tables_dir: str, probes: Iterable[int] = DEFAULT_PROBES, k: int = K) -> DataFrame:
     """Approximate ``k`` nearest patches by Euclidean distance among
     bucket-mates of the 50 x 30 projection index."""
     v = vectors(spark, tables_dir)
-    return N.lsh_knn(_index_l2(v), v, list(probes), k, p=2)
+    return N.lsh_knn(_index_l2(v), v, _index_l2(_chosen(v, probes)), k, p=2)
+
+
+def lsh_knn_l2_recall(spark: SparkSession, tables_dir: str, probes: Iterable[int] = DEFAULT_PROBES, k: int = K) -> DataFrame:
+    """Per probe: how many other patches share one of its buckets in the
+    projection index, and how many of its ``k`` nearest are among them."""
+    v = vectors(spark, tables_dir)
+    asked, probe_list = _chosen(v, probes), list(probes)
+    near = N.exact_knn(v, probe_list, k, p=2).select("probe_id", "id", F.lit(1).alias("_near"))
+    found = (
+        N.candidates(_index_l2(v), _index_l2(asked)).join(near, ["probe_id", "id"], "left")
+        .groupBy("probe_id").agg(F.count(F.lit(1)).alias("candidates"), F.count("_near").cast("int").alias("found"))
+    )
+    return asked.select(F.col("id").alias("probe_id")).join(found, "probe_id", "left").select(
+        "probe_id", F.coalesce("candidates", F.lit(0)).alias("candidates"), F.coalesce("found", F.lit(0)).alias("found"),
+        (F.coalesce("found", F.lit(0)) / F.lit(k)).alias("recall"),
+    )
 
 
 def lsh_recall_report(spark: SparkSession, tables_dir: str, probes: Iterable[int] = DEFAULT_PROBES, k: int = K) -> DataFrame:
@@ -112,9 +133,9 @@ def lsh_recall_report(spark: SparkSession, tables_dir: str, probes: Iterable[int
     finds (recall at ``k``) and how many candidates it examined."""
     v = vectors(spark, tables_dir)
     probe_list = list(probes)
-    index = _index_l1(v)
-    examined = N.candidates(index, probe_list).groupBy("probe_id").agg(F.count(F.lit(1)).alias("candidates"))
-    report = N.recall_report(N.lsh_knn(index, v, probe_list, k, p=1), N.exact_knn(v, probe_list, k, p=1), examined)
+    index, asked = _index_l1(v), _index_l1(_chosen(v, probe_list))
+    examined = N.candidates(index, asked).groupBy("probe_id").agg(F.count(F.lit(1)).alias("candidates"))
+    report = N.recall_report(N.lsh_knn(index, v, asked, k, p=1), N.exact_knn(v, probe_list, k, p=1), examined)
     return report.select("probe_id", "found", "exact", "recall", F.coalesce("candidates", F.lit(0)).alias("candidates"))
 
 

@@ -1,8 +1,14 @@
+import json
+import random
+from collections import Counter
+from itertools import permutations
+
 import pytest
 from pyspark.sql import functions as F
 
 from sparkmine.operators import baskets as B
 from sparkmine.plans import browsing as P
+from sparkmine.sources.sinks import result_path
 from tests.oracle import assert_same
 
 
@@ -45,6 +51,36 @@ def test_triples(spark):
     assert sum(1 for k in got if sorted(k) == ["a", "b", "c"]) == 6
 
 
+def test_tuple_counts_match_every_ordering(spark):
+    draw = random.Random(5)
+    rows = [[draw.choice("abcd") for _ in range(draw.randrange(7))] for _ in range(40)]
+    for size in (2, 3):
+        want = Counter(some for row in rows for some in permutations(row, size))
+        got = {tuple(r["items"]): r.n for r in B.tuple_counts(_baskets(spark, rows), size).collect()}
+        assert got == dict(want)
+
+
+def test_recommendations_leave_out_seen_items_and_break_ties_by_code(spark):
+    seen = spark.createDataFrame([(1, "a"), (1, "b"), (1, "a"), (2, "z")], "visitor_id long, item string")
+    rules = spark.createDataFrame(
+        [("a", "b", 0.9), ("a", "d", 0.5), ("b", "d", 0.5), ("b", "c", 0.5), ("a", "e", 0.1), ("c", "f", 1.0)],
+        "antecedent string, consequent string, confidence double",
+    )
+    got = [tuple(r) for r in B.recommend_unseen(seen, rules, "visitor_id", 2).orderBy("visitor_id", "rank").collect()]
+    assert got == [(1, 1, "c", "b", 0.5), (1, 2, "d", "a", 0.5)]
+
+
+def test_visitor_lines_hold_the_table(spark, sf0001, tmp_path):
+    for _ in range(2):
+        table = P.recommend_items_for_visitors(spark, sf0001, output_dir=str(tmp_path))
+    path = result_path(spark, sf0001, "visitor_items_text", str(tmp_path))
+    lines = dict(row.value.split("\t") for row in spark.read.text(path).collect())
+    want = {}
+    for row in table.orderBy("visitor_id", "rank").collect():
+        want.setdefault(str(row.visitor_id), []).append([row["item"], row.confidence])
+    assert want and {visitor: json.loads(line) for visitor, line in lines.items()} == want
+
+
 def test_stripes_ordering(spark):
     stripes = B.item_stripes(_baskets(spark, EDGE + [["z"]]), threshold=0)
     got = {r.item: (r.support, [(o.item, o.n) for o in r.others]) for r in stripes.collect()}
@@ -64,6 +100,8 @@ def test_stripes_ordering(spark):
     (P.best_rule, P.BEST_RULE_SQL),
     (P.top_rules_per_item, P.TOP_RULES_PER_ITEM_SQL),
     (P.parse_sessions, P.PARSE_SESSIONS_SQL),
+    (P.item_stripes_distinct, P.ITEM_STRIPES_DISTINCT_SQL),
+    (P.recommend_items_for_visitors, P.RECOMMEND_ITEMS_FOR_VISITORS_SQL),
 ])
 def test_matches_sql(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)

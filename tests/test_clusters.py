@@ -103,6 +103,10 @@ def test_other_seedings(spark, sf001):
     flat = [x for r in sorted(rnd, key=lambda r: r.cluster) for x in r.center]
     flat_again = [x for r in sorted(again, key=lambda r: r.cluster) for x in r.center]
     assert flat == pytest.approx(flat_again, rel=1e-9)
+    row, = P.kmeans_parallel_init_costs(spark, sf001).collect()
+    X = np.array([p.vector for p in P.points(spark, sf001).collect()])
+    nearest = ((X[:, None, :] - np.array(row.centers)[None, :, :]) ** 2).sum(-1).min(1)
+    assert (row.squared_cost, row.distance_cost) == pytest.approx((nearest.sum(), np.sqrt(nearest).sum()), rel=1e-9)
     cmp_rows = P.kmeans_seeding_comparison(spark, sf001).collect()
     assert {r.init_mode for r in cmp_rows} == {"random", "k-means||"}
     assert all(len(r.membership) == 10 and r.distance_cost > 0 for r in cmp_rows)

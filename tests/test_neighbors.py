@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -85,7 +87,16 @@ def test_lsh_recall_and_resize(spark, sf001):
 
 def test_l2_and_sweep(spark, sf001):
     knn = P.lsh_knn_l2(spark, sf001).collect()
-    assert all(r.rank <= 10 for r in knn)
+    assert knn and all(r.rank <= 10 for r in knn)
+    recall = {r.probe_id: r for r in P.lsh_knn_l2_recall(spark, sf001).collect()}
+    patches = P.vectors(spark, sf001).count()
+    assert len(recall) == P.vectors(spark, sf001).where("id between 1 and 1000").count()
+    assert np.mean([r.recall for r in recall.values()]) >= 0.5
+    assert np.mean([r.candidates for r in recall.values()]) <= (patches - 1) / 4
+    # The search returns the nearest candidates, so it holds every true neighbour found.
+    near = {(r.probe_id, r.id) for r in P.exact_knn_l2(spark, sf001).collect()}
+    hits = Counter(r.probe_id for r in knn if (r.probe_id, r.id) in near)
+    assert {probe: r.found for probe, r in recall.items() if r.found} == dict(hits)
     sweep = {(r.tables, r.key_length): r for r in P.lsh_parameter_sweep(spark, sf001).collect()}
     assert set(sweep) == set(P.SWEEP)
     # More tables of the same key length never lose a candidate.
