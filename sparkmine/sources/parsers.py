@@ -24,6 +24,9 @@ DIGITS = r"^[0-9]+\z"
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # One rating token: a single digit 0 to 5.
 RATING_TOKEN = r"^[0-5]\z"
+# Any integer, and any decimal number, with or without an exponent.
+INTEGER = r"^-?[0-9]+\z"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 RATING_WIDTH = 300
 FEATURE_WIDTH = 58
@@ -105,18 +108,20 @@ def parse_friend_lists(raw: DataFrame, id_col: str = "line_id", line_col: str =
 
 def parse_rating_rows(
     raw: DataFrame, id_col: str = "row_id", text_col: str = "ratings", width: int = RATING_WIDTH,
+    token: str = RATING_TOKEN,
 ) -> tuple[DataFrame, DataFrame]:
     """Parse dense rating lines into ``(row_id, values array<double>)``.
 
     Spaces, tabs and CRs are trimmed at both ends and the line splits on runs
-    of spaces. A row is valid only with exactly ``width`` tokens, each a single
-    digit 0 to 5. Token ``k`` is column ``k``; 0 means not rated.
+    of spaces. A row is valid only with exactly ``width`` tokens that match the
+    pattern ``token``, by default a single digit 0 to 5. Token ``k`` is column
+    ``k``; 0 means not rated.
     """
     tokens = F.split(trim_ends(F.col(text_col), " \t\r"), " +")
     flagged = raw.select(F.col(id_col), F.col(text_col), tokens.alias("_tokens")).withColumn(
         "_ok",
         F.coalesce(
-            (F.size("_tokens") == width) & F.forall("_tokens", lambda t: t.rlike(RATING_TOKEN)),
+            (F.size("_tokens") == width) & F.forall("_tokens", lambda t: t.rlike(token)),
             F.lit(False),
         ),
     )
@@ -138,18 +143,20 @@ def rating_cells(rows: DataFrame) -> DataFrame:
 
 def parse_vectors(
     raw: DataFrame, id_col: str = "point_id", text_col: str = "line", width: int = FEATURE_WIDTH,
+    token: str = PLAIN_DECIMAL,
 ) -> tuple[DataFrame, DataFrame]:
     """Parse space-separated decimals into ``(id, vector array<double>)``.
 
     Spaces, tabs and CRs are trimmed at both ends and the line splits on runs
-    of spaces. A line is valid only with exactly ``width`` tokens, each a
-    plain decimal (optional minus, digits, optional point and digits).
+    of spaces. A line is valid only with exactly ``width`` tokens that match the
+    pattern ``token``, by default a plain decimal (optional minus, digits,
+    optional point and digits).
     """
     tokens = F.split(trim_ends(F.col(text_col), " \t\r"), " +")
     flagged = raw.select(F.col(id_col), F.col(text_col), tokens.alias("_tokens")).withColumn(
         "_ok",
         F.coalesce(
-            (F.size("_tokens") == width) & F.forall("_tokens", lambda t: t.rlike(PLAIN_DECIMAL)),
+            (F.size("_tokens") == width) & F.forall("_tokens", lambda t: t.rlike(token)),
             F.lit(False),
         ),
     )

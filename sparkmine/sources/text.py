@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.sources.parsers import (
-    basket_items, parse_friend_lists, parse_rating_rows, parse_vectors, rating_cells, strip_bom,
+    INTEGER, NUMBER, basket_items, parse_friend_lists, parse_rating_rows, parse_vectors, rating_cells, strip_bom,
 )
 
 
@@ -69,7 +69,7 @@ def read_matrix(spark: SparkSession, path: str, width: int, keep_zeros: bool = F
     """``(row_id, col_id, value)``: a dense integer matrix as cells with
     0-based ids; zeros (missing) dropped unless ``keep_zeros``."""
     lines = numbered_lines(spark, path).withColumnRenamed("line_no", "row_id")
-    valid, _ = parse_rating_rows(lines, "row_id", "text", width)
+    valid, _ = parse_rating_rows(lines, "row_id", "text", width, INTEGER)
     if keep_zeros:
         return valid.select("row_id", F.posexplode("values").alias("col_id", "value")).select(
             "row_id", F.col("col_id").cast("bigint"), "value")
@@ -79,5 +79,5 @@ def read_matrix(spark: SparkSession, path: str, width: int, keep_zeros: bool = F
 def read_vectors(spark: SparkSession, path: str, width: int) -> DataFrame:
     """``(id, vector)``: one float vector per line, ``id`` the 0-based line number."""
     lines = numbered_lines(spark, path).withColumnRenamed("line_no", "id")
-    valid, _ = parse_vectors(lines, "id", "text", width)
+    valid, _ = parse_vectors(lines, "id", "text", width, NUMBER)
     return valid
