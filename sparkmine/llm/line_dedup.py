@@ -1,15 +1,21 @@
-"""Remove passages of several lines that occur elsewhere in the corpus.
-
-Lines, wrapped at the ends of clauses, are hashed; a rolling hash over the line
-hashes decides where a chunk ends, so a passage is cut at the same places
-wherever it stands. Chunks that occur more than once lose all but their first
-occurrence, once their bytes are found equal. Two such cuttings run side by side:
-what one of them leaves at a passage's edges, the other mostly takes.
+"""Remove passages that occur elsewhere in the corpus.
+
+Every run of ``PASSAGE_WORDS`` words that occurred before goes, wherever it begins
+and ends, so a longer passage goes to its last word. Only runs whose mark, a
+shorter run chosen by its hash, occurs more than once are compared. Neighbouring
+runs with one mark are compared as a whole where the mark always has the same
+words around it, and singly elsewhere.
+
+Shorter passages of several lines are found by chunks: lines, wrapped at the ends
+of clauses, are hashed, and a rolling hash over the line hashes decides where a
+chunk ends, so a passage is mostly cut at the same places wherever it stands. Two
+such cuttings run side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sparkmine.llm.hash_map import HashMap
-from sparkmine.llm.hashing import mix, run_hashes, text_slices, word_spans
+from sparkmine.llm.hashing import mix, run_hashes, text_slices, window_hashes, word_spans
 from sparkmine.llm.storage import map_batches, written
 
 # A chunk has this many wrapped lines and words at least, and two lines more on average.
@@ -26,6 +32,12 @@ LINES = 2
 WORDS = 8
 CUTTINGS = 2
 
+# Repeated passages of this many words are always found. Each holds 32 runs of
+# MARK_WORDS words, of which the one with the least hash is its mark.
+PASSAGE_WORDS = 50
+MARK_WORDS = PASSAGE_WORDS - 31
+_DOUBLINGS = (1, 2, 4, 8, 16)
+
 _CLAUSE_ENDS = np.zeros(256, dtype=bool)
 _CLAUSE_ENDS[list(b".,;:!?")] = True
 
@@ -56,14 +68,86 @@ def chunk_spans(data: np.ndarray, offsets: np.ndarray, cutting: int) -> tuple[np
     return begin, stop, np.searchsorted(offsets, begin, side="right") - 1
 
 
-def _chunk_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each slice's chunk hashes and how often it holds them."""
+class WordRuns:
+    """All runs of ``PASSAGE_WORDS`` words within one document of a slice."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        starts, ends, firsts = word_spans(data, offsets)
+        self._words = run_hashes(data, starts, ends)
+        self._short = window_hashes(self._words, MARK_WORDS)
+        marks = self._short
+        for step in _DOUBLINGS:
+            marks = np.minimum(marks[:-step], marks[step:])
+        rows = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
+        # Blanks belong to the word before them, at a document's start to its first.
+        full = np.flatnonzero(np.diff(firsts))
+        starts[firsts[full]] = offsets[full]
+        self._starts, self._ends = starts, np.minimum(np.append(starts, len(data))[1:], offsets[rows + 1])
+        self._rows = rows[:len(marks)]
+        self._marks = np.where(self._rows == rows[PASSAGE_WORDS - 1:], marks, np.uint64(0))
+
+        # Neighbours with the same mark, as first and last run.
+        inside = np.flatnonzero(self._marks)
+        marks, rows = self._marks[inside], self._rows[inside]
+        changes = np.flatnonzero((marks[1:] != marks[:-1]) | (rows[1:] != rows[:-1])) + 1
+        self._first = inside[np.append(0, changes)] if len(inside) else inside
+        self._last = inside[np.append(changes, len(inside)) - 1] if len(inside) else inside
+
+    @staticmethod
+    def _hashes(short: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """A hash of all words from the first run's start to the last one's end."""
+        total = (last - first).astype(np.uint64)
+        for at in (first, last):
+            # Three short runs cover a long one.
+            for place in (0, MARK_WORDS, PASSAGE_WORDS - MARK_WORDS):
+                total = mix(total) + short[at + place]
+        return mix(total)
+
+    def marks(self) -> tuple[np.ndarray, np.ndarray]:
+        """The mark of each group of neighbours and the hash of the group's words.
+        A mark that a group holds twice comes with two more hashes."""
+        marks, groups = self._marks[self._first], self._hashes(self._short, self._first, self._last)
+        if not len(marks):
+            return marks, groups
+        highest = np.pad(self._marks, sum(_DOUBLINGS))
+        for step in _DOUBLINGS:
+            highest = np.maximum(highest[:-step], highest[step:])
+        places = np.flatnonzero((highest == self._short) & (highest > 0))
+        chosen = self._short[places]
+        twice = chosen[1:][(chosen[1:] == chosen[:-1]) & (np.diff(places) <= sum(_DOUBLINGS) + 1)]
+        return np.concatenate([marks, twice, twice]), np.concatenate([groups, np.zeros_like(twice), np.ones_like(twice)])
+
+    def marked(self, repeated: HashMap, varied: HashMap) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Two hashes, start, end and document of what may be repeated: single runs
+        where the mark may be in ``varied``, else whole groups."""
+        maybe = np.flatnonzero(repeated.may_hold(self._marks[self._first]))
+        first, last = self._first[maybe], self._last[maybe]
+        single = varied.may_hold(self._marks[first])
+        sizes = (last - first + 1)[single]
+        runs = np.arange(sizes.sum()) + np.repeat(first[single] - np.cumsum(sizes) + sizes, sizes)
+        first, last = np.append(first[~single], runs), np.append(last[~single], runs)
+        other = window_hashes(mix(self._words), MARK_WORDS) if len(first) else self._short
+        return (
+            self._hashes(self._short, first, last), self._hashes(other, first, last),
+            self._starts[first], self._ends[last + PASSAGE_WORDS - 1], self._rows[first],
+        )
+
+
+def _passage_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each slice's chunk hashes and marks, how often it holds them, and for marks
+    a hash of the words around them."""
     for batch in batches:
         for _, _, data, offsets in text_slices(batch["text"]):
+            marks, around = WordRuns(data, offsets).marks()
+            yield pa.RecordBatch.from_pydict({
+                "chunk": marks.view(np.int64), "n": np.ones(len(marks), dtype=np.int64), "around": around.view(np.int64),
+            })
             for cutting in range(CUTTINGS):
                 begin, stop, _ = chunk_spans(data, offsets, cutting)
                 hashes, counts = np.unique(run_hashes(data, begin, stop), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"chunk": hashes.view(np.int64), "n": counts.astype(np.int64)})
+                yield pa.RecordBatch.from_pydict({
+                    "chunk": hashes.view(np.int64), "n": counts.astype(np.int64), "around": np.zeros(len(hashes), dtype=np.int64),
+                })
 
 
 def document_key() -> Column:
@@ -75,45 +159,52 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """(_key, spans): for each document, the byte ranges that repeat an earlier
     passage. The first occurrence is that of the smallest doc_id, key and place.
     """
-    hashes = map_batches(docs.select("text"), _chunk_hashes, "chunk long, n long")
-    repeated = HashMap(hashes.groupBy("chunk").agg(F.sum("n").alias("n")).where("n > 1"), "chunk")
+    hashes = map_batches(docs.select("text"), _passage_hashes, "chunk long, n long, around long")
+    often = written(hashes.groupBy("chunk").agg(
+        F.sum("n").alias("n"), (F.min("around") != F.max("around")).alias("varied"),
+    ).where("n > 1").select("chunk", "varied"), "repeated")
+    repeated, varied = HashMap(often, "chunk"), HashMap(often.where("varied"), "chunk")
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids, keys = batch["doc_id"], batch["_key"]
             for first, _, data, offsets in text_slices(batch["text"]):
+                found = [WordRuns(data, offsets).marked(repeated, varied)]
                 for cutting in range(CUTTINGS):
                     begin, stop, rows = chunk_spans(data, offsets, cutting)
                     chunks = run_hashes(data, begin, stop)
                     maybe = np.flatnonzero(repeated.may_hold(chunks))
-                    begin, stop, rows = begin[maybe], stop[maybe], rows[maybe]
+                    begin, stop = begin[maybe], stop[maybe]
+                    digests = b"".join(blake2b(data[a:b], digest_size=8).digest() for a, b in zip(begin, stop, strict=True))
+                    found.append((chunks[maybe], np.frombuffer(digests, dtype=np.uint64), begin, stop, rows[maybe]))
+                for chunks, checks, begin, stop, rows in found:
                     places = pa.array(rows + first)
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(chunks[maybe].view(np.int64)), doc_ids.take(places), keys.take(places),
-                        pa.array(begin - offsets[rows]), pa.array(stop - offsets[rows]),
-                        pa.array([data[a:b].tobytes() for a, b in zip(begin, stop, strict=True)], pa.binary()),
-                    ], names=["chunk", "doc_id", "_key", "begin", "stop", "bytes"])
+                        pa.array(chunks.view(np.int64)), pa.array(checks.view(np.int64)), doc_ids.take(places), keys.take(places),
+                        pa.array((begin - offsets[rows]).astype(np.int32)), pa.array((stop - offsets[rows]).astype(np.int32)),
+                    ], names=["chunk", "check", "doc_id", "_key", "begin", "stop"])
 
     found = written(map_batches(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("_key"), "text"),
-        occurrences, "chunk long, doc_id long, _key long, begin long, stop long, bytes binary",
+        occurrences, "chunk long, check long, doc_id long, _key long, begin int, stop int",
     ), "chunks")
-    place = F.struct("doc_id", "_key", "begin")
-    same = found.groupBy("chunk").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.min("bytes").alias("least"), F.max("bytes").alias("most"),
-    ).where((F.col("least") == F.col("most")) & (F.col("first") != F.col("last"))).select("chunk", "first")
-    later = found.drop("bytes").join(same, "chunk").where(place != F.col("first"))
-    return later.groupBy("_key").agg(F.collect_set(F.struct("begin", "stop")).alias("spans"))
+    place = F.struct("doc_id", "_key", "begin", "stop")
+    same = found.groupBy("chunk", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
+        F.col("first") != F.col("last"),
+    ).select("chunk", "check", "first")
+    later = found.join(same, ["chunk", "check"]).where(place != F.col("first"))
+    # A run may overlap its own first occurrence, which stays.
+    begin = F.when(F.col("first._key") == F.col("_key"), F.greatest("begin", "first.stop")).otherwise(F.col("begin"))
+    return later.groupBy("_key").agg(F.collect_list(F.struct(begin.alias("begin"), "stop")).alias("spans"))
 
 
-def _without(text: str, spans: list[dict]) -> tuple[str, int]:
-    data, kept, at = text.encode("utf-8"), [], 0
-    for span in sorted(spans, key=lambda span: span["begin"]):
-        kept.append(data[at:max(at, span["begin"])])
-        at = max(at, span["stop"])
-    kept.append(data[at:])
-    left = b"".join(kept)
-    return left.decode("utf-8"), len(data) - len(left)
+def _without(text: str, begins: np.ndarray, stops: np.ndarray) -> tuple[str, int]:
+    data = np.frombuffer(text.encode("utf-8"), dtype=np.uint8)
+    depth = np.zeros(len(data) + 1, dtype=np.int32)
+    np.add.at(depth, begins, 1)
+    np.add.at(depth, stops, -1)
+    left = data[np.cumsum(depth[:-1]) == 0]
+    return left.tobytes().decode("utf-8"), len(data) - len(left)
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -131,9 +222,12 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             row_columns = dict(zip(names, batch["row"].flatten(), strict=True))
             texts, removed = row_columns["text"].to_pylist(), np.zeros(len(batch), dtype=np.int64)
-            for row, spans in enumerate(batch["spans"].to_pylist()):
-                if spans:
-                    texts[row], removed[row] = _without(texts[row], spans)
+            spans = batch["spans"]
+            begins, stops = (one.to_numpy() for one in spans.flatten().flatten())
+            ends = np.cumsum(spans.value_lengths().fill_null(0).to_numpy())
+            for row in np.flatnonzero(np.diff(ends, prepend=0)):
+                some = slice(ends[row - 1] if row else 0, ends[row])
+                texts[row], removed[row] = _without(texts[row], begins[some], stops[some])
             row_columns["text"] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*row_columns.values(), pa.array(removed)], names=[*names, "removed_bytes"])
 

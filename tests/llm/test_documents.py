@@ -162,6 +162,33 @@ def test_repeated_passages_keep_their_first_place(spark, docs):
     assert line_dedup.remove_repeated_chunks(nothing(spark)).count() == 0
 
 
+def test_every_passage_of_fifty_words_is_removed(spark):
+    # Made-up words without lines or clauses, as passages stand inside running text.
+    rng = random.Random(12)
+
+    def words(number):
+        return "".join(f"w{rng.randint(0, 10 ** 9)} " for _ in range(number))
+
+    rows, expected = [], {}
+    for at in range(0, 120, 3):
+        passage, own = words(50 + at % 40), [words(rng.randint(0, 70)) for _ in range(6)]
+        # The first document shares only a part of the passage with the others.
+        part = " ".join(passage.split(" ")[:25]) + " "
+        for place, middle in enumerate((part, passage, passage)):
+            rows.append((at + place, own[place] + middle + own[place + 3]))
+            expected[at + place] = rows[-1][1] if place < 2 else own[place] + own[place + 3]
+    rows += [(501, f" {rows[1][1]}\n"), (502, " \n")]
+    expected |= {501: "", 502: " \n"}
+    line = " ".join(f"w{at}" for at in range(30)) + " "
+    rows.append((503, line * 9))
+    found = {row["doc_id"]: row["text"] for row in line_dedup.remove_repeated_chunks(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(3),
+    ).collect()}
+    repeating = found.pop(503)
+    assert repeating.startswith(line) and len(repeating.split()) < 80
+    assert found == expected
+
+
 def test_benchmark_passages_with_changed_words(spark, docs):
     rng = random.Random(4)
     words = [f"w{rng.randint(0, 10 ** 6)}" for _ in range(60)]
