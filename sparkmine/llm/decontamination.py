@@ -22,9 +22,9 @@ from sparkmine.llm.storage import map_batches
 MASKS = ("111011010011", "110100110111", "101110001111", "11110110101")
 
 # A passage is a run of at least this many words (or the whole item) of which this
-# share is equal, word for word.
+# share is equal, word for word: four for each changed one.
 PASSAGE_WORDS = 13
-EQUAL_SHARE = 0.8
+EQUAL_PER_CHANGED = 4
 
 # Bytes of benchmark text held by a task at once; a larger benchmark is searched
 # for in several passes.
@@ -58,13 +58,15 @@ def masked_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
-def best_run(equal: np.ndarray) -> tuple[int, int]:
-    """The run with the most equal words beyond ``EQUAL_SHARE`` of its length,
-    as (start, end)."""
-    sums = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - EQUAL_SHARE, -EQUAL_SHARE))])
-    gains = sums - np.minimum.accumulate(sums)
-    end = int(gains.argmax())
-    return int(sums[:end + 1].argmin()), end
+def longest_run(equal: np.ndarray) -> tuple[int, int]:
+    """The longest run with at least ``EQUAL_PER_CHANGED`` equal words for each
+    changed one, as (start, end)."""
+    sums = np.concatenate([[0], np.cumsum(np.where(equal, 1, -EQUAL_PER_CHANGED))])
+    # The highest sum from each place on falls, so the last place that is high enough can be searched for.
+    highest = np.maximum.accumulate(sums[::-1])
+    ends = len(equal) - np.searchsorted(highest, sums)
+    start = int((ends - np.arange(len(sums))).argmax())
+    return start, int(ends[start])
 
 
 class PassageFinder:
@@ -111,7 +113,7 @@ class PassageFinder:
                 text, wanted = words[firsts[row]:firsts[row + 1]], self._words[item]
                 begin, end = max(0, shift), min(len(text), shift + len(wanted))
                 equal = text[begin:end] == wanted[begin - shift:end - shift]
-                start, stop = best_run(equal)
+                start, stop = longest_run(equal)
                 if stop - start >= min(PASSAGE_WORDS, len(wanted)):
                     passage = (stop - start, int(equal[start:stop].sum()), begin + start)
                     best[row, item] = max(best.get((row, item), passage), passage)

@@ -203,6 +203,26 @@ def test_benchmark_passages_with_changed_words(spark, docs):
     assert decontamination.find_passages(nothing(spark), items).count() == 0
 
 
+def test_changes_near_the_ends_keep_a_passage_whole(spark):
+    words = [f"w{at}" for at in range(15)]
+    rows = [(at, " ".join(["before", *words[:at], "other", *words[at + 1:], "after"])) for at in range(15)]
+    found = decontamination.find_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(1, " ".join(words))], "item_id long, text string"),
+    ).collect()
+    assert sorted((row["doc_id"], row["start"], row["length"], row["equal"]) for row in found) == [(at, 1, 15, 14) for at in range(15)]
+
+
+def test_the_longest_run_matches_all_runs():
+    rng = np.random.default_rng(7)
+    for size in range(30):
+        for _ in range(30):
+            equal = rng.random(size) < 0.75
+            start, end = decontamination.longest_run(equal)
+            assert 5 * equal[start:end].sum() >= 4 * (end - start)
+            assert end - start == max(b - a for a in range(size + 1) for b in range(a, size + 1) if 5 * equal[a:b].sum() >= 4 * (b - a))
+
+
 def test_license_notices(spark, docs):
     notice = licenses.LICENSE_TEXTS["MIT"][0].replace(" to deal", "\nto deal")
     rows = [(1, f"Some words\n\n{notice}\n\nmore"), (2, "a\nReleased under the  MIT license\nb"), (3, "under the river"), (4, None)]
