@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from sparkmine.llm.hashing import mix, run_hashes, text_slices, word_spans
 from sparkmine.llm.storage import map_batches
 
-# 1: the word counts, 0: it is ignored.
-MASKS = ("111011010011", "110100110111", "101110001111", "11110110101")
+# 1: the word counts, 0: it is ignored. Wherever the changed words of a passage
+# stand, one of these masks fits between them.
+MASKS = (
+    "11101111", "111010001011", "10100110111", "1101010010011", "11101100011", "1100000111101", "1111100000101",
+)
 
 # A passage is a run of at least this many words (or the whole item) of which this
 # share is equal, word for word: four for each changed one.
@@ -140,7 +143,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row for each document and item that meet: doc_id, item_id, start (the
     words before the passage), length and equal (words). Items shorter than a
-    mask (11 words) are not looked for, as so few words also meet by chance.
+    mask (8 words) are not looked for, as so few words also meet by chance.
     Null and empty texts hold no passage; rows that repeat a document repeat its
     passages.
     """

@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -213,6 +214,19 @@ def test_changes_near_the_ends_keep_a_passage_whole(spark):
     assert sorted((row["doc_id"], row["start"], row["length"], row["equal"]) for row in found) == [(at, 1, 15, 14) for at in range(15)]
 
 
+def test_a_mask_fits_every_passage():
+    # A run of 26 words or more parts into two of 13 or more, of which one has the share as well.
+    for size in range(13, 26):
+        changed = np.array(list(combinations(range(size), size // 5)))
+        hit = np.zeros(len(changed), dtype=bool)
+        for mask in decontamination.MASKS:
+            for place in range(size - len(mask) + 1):
+                used = np.zeros(size, dtype=bool)
+                used[place:place + len(mask)] = [one == "1" for one in mask]
+                hit |= ~used[changed].any(axis=1)
+        assert hit.all()
+
+
 def test_the_longest_run_matches_all_runs():
     rng = np.random.default_rng(7)
     for size in range(30):
