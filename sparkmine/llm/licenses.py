@@ -1,7 +1,8 @@
 """Find licence notices in documents by their likeness to known templates.
 
-A passage (a line, or a paragraph of several lines) and a template are compared by
-the Dice coefficient of their sets of word pairs. Two sets of very different size
+A passage (a line, a paragraph of several lines, or the comment lines of one that
+also holds code) and a template are compared by the Dice coefficient of their sets
+of word pairs. Two sets of very different size
 cannot be alike enough, so a passage only meets templates of about its length.
 """
 
@@ -55,6 +56,47 @@ LICENSE_TEXTS = {
     ],
 }
 
+# What follows the first paragraphs where a whole header or licence stands unbroken.
+LICENSE_RESTS = {
+    "MIT": [
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+        "the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT "
+        "NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+        "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN "
+        "ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+        "DEALINGS IN THE SOFTWARE.",
+    ],
+    "Apache-2.0": [""],
+    "BSD": [
+        f"Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        f"disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        f"the following disclaimer in the documentation and/or other materials provided with the distribution. {third}"
+        f"THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+        f"WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+        f"PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+        f"INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+        f"GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+        f"LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY "
+        f"OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+        for third in ("", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                      "promote products derived from this software without specific prior written permission. ")
+    ],
+    "ISC": [
+        "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL "
+        "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
+        "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN "
+        "AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR "
+        "PERFORMANCE OF THIS SOFTWARE.",
+    ],
+} | {
+    name: [
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+        "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. "
+        "You should have received a copy of the GNU General Public License along with this program. If not, see "
+        "<https://www.gnu.org/licenses/>.",
+    ] for name in ("GPL-2.0", "GPL-3.0")
+}
+
 # Names by which one-line notices refer to a licence.
 LICENSE_NAMES = {
     "MIT": ["the MIT License"],
@@ -83,6 +125,7 @@ def word_pairs(text: str) -> list[str]:
 def template_table() -> list[tuple[str, list[str]]]:
     """(licence, word pairs) of every template."""
     texts = [(name, text) for name, some in LICENSE_TEXTS.items() for text in some]
+    texts += [(name, " ".join([*LICENSE_TEXTS[name], rest])) for name, rests in LICENSE_RESTS.items() for rest in rests]
     notices = [(name, f"{lead} {called}") for name, some in LICENSE_NAMES.items() for called in some for lead in LEADS]
     return [(name, word_pairs(text)) for name, text in texts + notices]
 
@@ -127,6 +170,15 @@ def key_words(table: list[tuple[str, list[str]]], likeness: float) -> list[str]:
     return keys
 
 
+# How a line of a comment begins.
+COMMENT = r"^\s*(#|//|/?\*|--|;|%|\.\.)"
+
+
+def comment_lines(paragraph: Column) -> Column:
+    """The lines of a paragraph that are comments, without the code around them."""
+    return F.array_join(F.filter(F.split(paragraph, "\n"), lambda line: line.rlike(COMMENT)), "\n")
+
+
 def normalised(text: Column) -> Column:
     """Lower-case words parted by single blanks."""
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
@@ -150,9 +202,11 @@ def scan_licenses(docs: DataFrame, likeness: float = LIKENESS) -> DataFrame:
     ))
     table = template_table()
     lines = F.split("text", "\n")
-    paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda part: part.contains("\n"))
+    # Blank lines part paragraphs, in comments lines of marks only.
+    paragraphs = F.filter(F.split("text", r"\n[^\p{L}\p{N}]*\n"), lambda part: part.contains("\n"))
+    comments = F.transform(F.filter(paragraphs, lambda part: part.rlike(f"(?m){COMMENT}")), comment_lines)
     passages = docs.select("doc_id", F.explode(F.transform(
-        F.array_distinct(F.concat(lines, paragraphs)),
+        F.array_distinct(F.concat(lines, paragraphs, comments)),
         lambda part: F.struct(part.alias("passage"), F.split(normalised(part), " ").alias("words")),
     )).alias("part")).select("doc_id", "part.passage", "part.words")
     keys = key_words(table, likeness)

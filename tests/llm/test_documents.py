@@ -246,6 +246,23 @@ def test_license_notices(spark, docs):
     assert licenses.scan_licenses(docs).count() == 0
 
 
+def test_license_headers_in_comments_and_unbroken_texts(spark):
+    def wrapped(text, mark):
+        words = text.split(" ")
+        return "\n".join(f"{mark} {' '.join(words[at:at + 10])}" for at in range(0, len(words), 10))
+
+    apache, gpl = licenses.LICENSE_TEXTS["Apache-2.0"], licenses.LICENSE_TEXTS["GPL-3.0"][0]
+    code = "\nimport os\nfor name in os.listdir(folder):\n    print(name, len(name), name.upper(), sep=separator)\n" * 3
+    rows = [
+        ("Apache-2.0", f"/*\n{wrapped(apache[0], ' *')}\n *\n{wrapped(apache[1], ' *')}\n */{code}"),
+        ("Apache-2.0", wrapped(" ".join(apache), "#") + code),
+        ("GPL-3.0", f"# A tool\n#\n{wrapped(gpl, '#')}\n#\n{wrapped(licenses.LICENSE_RESTS['GPL-3.0'][0], '#')}{code}"),
+        *((name, wrapped(" ".join([*licenses.LICENSE_TEXTS[name], rest]), "")) for name in ("MIT", "BSD", "ISC") for rest in licenses.LICENSE_RESTS[name]),
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame([(at, text) for at, (_, text) in enumerate(rows)], "doc_id long, text string"))
+    assert {(row["doc_id"], row["license"]) for row in found.collect()} == {(at, name) for at, (name, _) in enumerate(rows)}
+
+
 def plain_groups(rows, width=5, similarity=80):
     sets = []
     for _, text, *_ in rows:
