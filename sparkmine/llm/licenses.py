@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 # Least Dice coefficient of a match.
 LIKENESS = 0.8
 
+# The GNU licences share their texts but for the name and version.
+GNU_LICENSES = {
+    "GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"), "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3"),
+}
+
 # Paragraphs of common licence texts and of the notices that stand for them.
 LICENSE_TEXTS = {
     "MIT": [
@@ -32,16 +38,6 @@ LICENSE_TEXTS = {
         "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License "
         "for the specific language governing permissions and limitations under the License.",
     ],
-    "GPL-3.0": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version.",
-    ],
-    "GPL-2.0": [
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
-        "later version.",
-    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
@@ -54,6 +50,44 @@ LICENSE_TEXTS = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions:",
+    ],
+    "BSL-1.0": [
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, "
+        "execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to "
+        "whom the Software is furnished to do so, all subject to the following:",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form "
+        "or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ],
+    "EPL-1.0": [
+        "All rights reserved. This program and the accompanying materials are made available under the terms of the Eclipse "
+        "Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ],
+    "CC0-1.0": [
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
+        "this software to the public domain worldwide. This software is distributed without any warranty.",
+    ],
+} | {
+    name: [
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {called} Public "
+        f"License as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+        f"any later version." for work in ("program", "library")
+    ] for name, (called, version) in GNU_LICENSES.items()
 }
 
 # What follows the first paragraphs where a whole header or licence stands unbroken.
@@ -90,11 +124,18 @@ LICENSE_RESTS = {
     ],
 } | {
     name: [
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
-        "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. "
-        "You should have received a copy of the GNU General Public License along with this program. If not, see "
-        "<https://www.gnu.org/licenses/>.",
-    ] for name in ("GPL-2.0", "GPL-3.0")
+        f"This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+        f"warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {called} Public License for more "
+        f"details. You should have received a copy of the GNU {called} Public License along with this program. If not, see "
+        f"<https://www.gnu.org/licenses/>.",
+    ] for name, (called, _) in GNU_LICENSES.items()
+} | {
+    "Zlib": [
+        "The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If "
+        "you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not "
+        "required. Altered source versions must be plainly marked as such, and must not be misrepresented as being the "
+        "original software. This notice may not be removed or altered from any source distribution.",
+    ],
 }
 
 # Names by which one-line notices refer to a licence.
@@ -108,6 +149,12 @@ LICENSE_NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
     "BSD": ["the BSD License", "the BSD 3-Clause License", "the BSD 2-Clause License"],
     "ISC": ["the ISC License"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
+    "Zlib": ["the zlib License"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "EPL-1.0": ["the Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["the Eclipse Public License, version 2.0"],
+    "Unlicense": ["the Unlicense"],
     "CC0-1.0": ["CC0 1.0"],
 } | {
     f"CC-{terms}-{version}": [f"CC {terms} {version}", f"a Creative Commons {terms} {version} International License"]
@@ -122,10 +169,15 @@ def word_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def whole_text(name: str, rest: str) -> str:
+    """A licence's paragraphs and what follows them; of the GNU grants only one stands in a text."""
+    return " ".join([*LICENSE_TEXTS[name][:1 if name in GNU_LICENSES else None], rest])
+
+
 def template_table() -> list[tuple[str, list[str]]]:
     """(licence, word pairs) of every template."""
     texts = [(name, text) for name, some in LICENSE_TEXTS.items() for text in some]
-    texts += [(name, " ".join([*LICENSE_TEXTS[name], rest])) for name, rests in LICENSE_RESTS.items() for rest in rests]
+    texts += [(name, whole_text(name, rest)) for name, rests in LICENSE_RESTS.items() for rest in rests]
     notices = [(name, f"{lead} {called}") for name, some in LICENSE_NAMES.items() for called in some for lead in LEADS]
     return [(name, word_pairs(text)) for name, text in texts + notices]
 

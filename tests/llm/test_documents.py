@@ -257,7 +257,22 @@ def test_license_headers_in_comments_and_unbroken_texts(spark):
         ("Apache-2.0", f"/*\n{wrapped(apache[0], ' *')}\n *\n{wrapped(apache[1], ' *')}\n */{code}"),
         ("Apache-2.0", wrapped(" ".join(apache), "#") + code),
         ("GPL-3.0", f"# A tool\n#\n{wrapped(gpl, '#')}\n#\n{wrapped(licenses.LICENSE_RESTS['GPL-3.0'][0], '#')}{code}"),
-        *((name, wrapped(" ".join([*licenses.LICENSE_TEXTS[name], rest]), "")) for name in ("MIT", "BSD", "ISC") for rest in licenses.LICENSE_RESTS[name]),
+        *((name, wrapped(licenses.whole_text(name, rest), "")) for name in ("MIT", "BSD", "ISC") for rest in licenses.LICENSE_RESTS[name]),
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame([(at, text) for at, (_, text) in enumerate(rows)], "doc_id long, text string"))
+    assert {(row["doc_id"], row["license"]) for row in found.collect()} == {(at, name) for at, (name, _) in enumerate(rows)}
+
+
+def test_alike_licenses_are_told_apart(spark):
+    grant = (
+        "This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} Public License as published by "
+        "the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    rows = [
+        ("AGPL-3.0", grant.format("program", "Affero General", 3)), ("GPL-3.0", grant.format("program", "General", 3)),
+        ("GPL-2.0", grant.format("program", "General", 2)), ("LGPL-3.0", grant.format("library", "Lesser General", 3)),
+        ("LGPL-2.1", grant.format("library", "Lesser General", 2.1)),
+        *((name, text) for name in ("Zlib", "BSL-1.0", "Unlicense", "EPL-2.0") for text in licenses.LICENSE_TEXTS[name]),
     ]
     found = licenses.scan_licenses(spark.createDataFrame([(at, text) for at, (_, text) in enumerate(rows)], "doc_id long, text string"))
     assert {(row["doc_id"], row["license"]) for row in found.collect()} == {(at, name) for at, (name, _) in enumerate(rows)}
