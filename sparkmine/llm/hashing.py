@@ -24,8 +24,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 BLANKS = np.zeros(256, dtype=bool)
 BLANKS[[0x20, *range(0x09, 0x0E)]] = True
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -111,7 +111,7 @@ def word_spans(
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words with A-Z in lower case, and each document's first."""
     starts, ends, firsts = word_spans(data, offsets)
-    return run_hashes(_LOWER[data], starts, ends), firsts
+    return run_hashes(LOWER[data], starts, ends), firsts
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
