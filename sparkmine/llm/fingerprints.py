@@ -181,11 +181,8 @@ def upper_nodes(fingerprints: DataFrame, limit: int, most: int = NODE_FINGERPRIN
     rows = fingerprints.select(F.lit(0).cast("long").alias("mask"), "fingerprint")
     while masks:
         finer = {mask: parts_of(mask, limit + 1) for mask in masks}
-        # One short row for each mask, a constant number whatever the data.
-        table = rows.sparkSession.createDataFrame(
-            [(_signed(mask), _signed(part)) for mask, parts in finer.items() for part in parts], "mask long, part long",
-        )
-        rows = rows.join(F.broadcast(table), "mask").select(F.col("part").alias("mask"), "fingerprint").withColumn(
+        parts = F.create_map(*(F.lit(one) for mask, parts in finer.items() for one in (_signed(mask), [_signed(part) for part in parts])))
+        rows = rows.select(F.explode(parts[F.col("mask")]).alias("mask"), "fingerprint").withColumn(
             "pattern", F.col("mask").bitwiseAND(F.col("fingerprint")),
         )
         sizes = written(rows.groupBy("mask", "pattern").count().where("count > 1"), "node-sizes")

@@ -1,12 +1,12 @@
 """Rank documents for benchmark items by the words they share.
 
-Documents are reduced to the items' terms, rarest term first. Documents that begin
-with the same terms share a path of a tree, whose nodes keep the highest frequency
-of their term, the highest one of any term further down, and the least length factor
-of the documents below. From these, and from the item's terms that may still come,
-follows the highest score that any document below can reach. Each item searches the
-tree depth first, best nodes first, and leaves out all below a node that can't
-reach its k-th best score so far.
+For each item, the documents are reduced to the item's terms, the most frequent one
+first. Documents that begin with the same terms share a path of a tree, whose nodes
+keep the highest frequency of their term and the least length factor of the documents
+below. They give the most that a path can score, and from the ends upwards the most
+that can follow below each node. The item searches the tree depth first, best nodes
+first, and leaves out all below a node that can't reach its k-th best score so far;
+only documents at the nodes that are left are scored.
 
 Scores are whole numbers, so they are the same in any order of summation.
 """
@@ -28,9 +28,10 @@ from sparkmine.llm.storage import map_batches, written
 BEST = 10
 # Bytes of benchmark text searched for in one pass over the documents.
 ITEM_BYTES = 16 << 20
-# Term frequencies in one tree, and nodes that a search goes down from together.
-TREE_ENTRIES = 1 << 21
-NODES = 256
+# Term frequencies of the documents that a task searches at once, and nodes that a
+# search goes down from together.
+HELD_ENTRIES = 1 << 22
+NODES = 32
 
 # Everything in ASCII but letters and digits parts terms.
 _BREAKS = np.zeros(256, dtype=bool)
@@ -51,101 +52,93 @@ def saturation(tf: np.ndarray, m: np.ndarray) -> np.ndarray:
     return 1_000_000_000 * tf // (1000 * tf + 8 * m)
 
 
-class TermTree:
-    """Documents as paths of terms, numbered by rarity from 0.
+class Documents:
+    """A bounded number of documents by their terms, which are numbered from the most
+    frequent one on.
 
     ``terms`` and ``tfs`` hold the documents' terms one after another, ascending
     within each, ``sizes`` their numbers, and ``m`` the length factors.
     """
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, tfs: np.ndarray, m: np.ndarray):
-        ends = np.cumsum(sizes)
-        paths = [terms[end - size:end] for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)]
-        order = sorted(range(len(paths)), key=lambda at: paths[at].astype(">u4").tobytes())
-        self.ids, self.sizes, m = ids[order], sizes[order], m[order]
-        self.ends = np.cumsum(self.sizes)
-        places = np.arange(self.sizes.sum()) + np.repeat((ends - sizes)[order] - self.ends + self.sizes, self.sizes)
-        self.terms, tfs = terms[places], tfs[places]
-        self.gains = saturation(tfs, np.repeat(m, self.sizes))
-
-        # The node of each entry: documents next to each other share those of equal beginnings.
-        nodes, parents, known = [], [], 0
-        before, path = terms[:0], np.zeros(0, dtype=np.int64)
-        for at in order:
-            own = paths[at]
-            differ = np.flatnonzero(own[:len(before)] != before[:len(own)])
-            same = int(differ[0]) if len(differ) else min(len(own), len(before))
-            path = np.concatenate([path[:same], np.arange(known, known + len(own) - same)])
-            parents.append(np.concatenate([[-1], path])[same:-1])
-            known += len(own) - same
-            nodes.append(path)
-            before = own
-        node = np.concatenate(nodes) if nodes else np.zeros(0, dtype=np.int64)
-        parent = np.concatenate(parents) if parents else node
-        self.term = np.zeros(known, dtype=np.int64)
-        self.term[node] = self.terms
-        highest, deeper = np.zeros(known, dtype=np.int64), np.zeros(known, dtype=np.int64)
-        least = np.full(known, np.iinfo(np.int64).max)
-        np.maximum.at(highest, node, tfs)
-        np.minimum.at(least, node, np.repeat(m, self.sizes))
-        np.maximum.at(deeper, node, _later_maxima(tfs, self.sizes))
-        self.gain, self.deeper_gain = saturation(highest, least), saturation(deeper, least)
-
-        # The documents below each node lie side by side. A node with one document
-        # is searched no further: the document itself is scored.
-        row = np.repeat(np.arange(len(self.ids)), self.sizes)
-        first, last = np.full(known, len(self.ids)), np.zeros(known, dtype=np.int64)
-        np.minimum.at(first, node, row)
-        np.maximum.at(last, node, row)
-        self.first, self.alone = first, first == last
-        # Documents that end at a node with others come first among those below it.
-        self.ending = np.zeros(known, dtype=np.int64)
-        full = self.sizes > 0
-        np.add.at(self.ending, node[self.ends[full] - 1], 1)
-        self._children = np.argsort(parent, kind="stable")
-        self._starts = np.searchsorted(parent[self._children], np.arange(-1, known + 1))
+        self.ids, self.m = ids, m
+        self._sizes, self._starts, self._terms, self._tfs = sizes, np.cumsum(sizes) - sizes, terms, tfs
+        order = np.argsort(terms, kind="stable")
+        self._by_term = np.repeat(np.arange(len(ids)), sizes)[order], tfs[order]
+        self._edges = np.searchsorted(terms[order], np.arange(int(terms.max(initial=-1)) + 2))
 
-    def below(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes right below ``nodes`` (-1: the top), and which of ``nodes`` each is below."""
-        starts = self._starts[nodes + 1]
-        counts = self._starts[nodes + 2] - starts
-        return self._children[_ranges(starts, counts)], np.repeat(np.arange(len(nodes)), counts)
+    def holding(self, term: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of all documents with ``term``, and its frequency in each."""
+        some = slice(*self._edges[term:term + 2]) if term + 1 < len(self._edges) else slice(0)
+        return self._by_term[0][some], self._by_term[1][some]
 
     def score(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The full scores of some documents."""
-        sizes = self.sizes[rows]
-        places = _ranges(self.ends[rows] - sizes, sizes)
-        at = np.minimum(np.searchsorted(terms, self.terms[places]), len(terms) - 1)
-        gains = np.where(terms[at] == self.terms[places], weights[at] * self.gains[places], 0)
-        return np.add.reduceat(gains, np.cumsum(sizes) - sizes) if len(rows) else gains
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, best: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best (scores, ids) of ``best`` and of this tree for the item with
-        these ascending ``terms``. ``scored`` counts the documents that were looked at."""
-        left = np.append(np.cumsum(weights[::-1])[::-1], 0)
+        """The scores of some documents, each with one term at least."""
+        sizes = self._sizes[rows]
+        places = _ranges(self._starts[rows], sizes)
+        at = np.minimum(np.searchsorted(terms, self._terms[places]), len(terms) - 1)
+        gains = weights[at] * saturation(self._tfs[places], np.repeat(self.m[rows], sizes))
+        return np.add.reduceat(np.where(terms[at] == self._terms[places], gains, 0), np.cumsum(sizes) - sizes)
+
+
+class TermTree:
+    """The paths that ``documents`` take through the ascending ``terms`` of an item."""
+
+    def __init__(self, documents: Documents, terms: np.ndarray, weights: np.ndarray):
+        self._documents, self._terms, self._weights = documents, terms, weights
+        # Node 0 is the top. Each term leads the documents that hold it one node on.
+        ends = np.zeros(len(documents.ids), dtype=np.int64)
+        parents, gains, known = [np.array([-1])], [np.array([0])], [0, 1]
+        for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
+            rows, tfs = documents.holding(term)
+            above, own = np.unique(ends[rows], return_inverse=True)
+            highest, least = np.zeros(len(above), dtype=np.int64), np.full(len(above), np.iinfo(np.int64).max >> 3)
+            np.maximum.at(highest, own, tfs)
+            np.minimum.at(least, own, documents.m[rows])
+            parents.append(above)
+            gains.append(weight * saturation(highest, least))
+            ends[rows] = known[-1] + own
+            known.append(known[-1] + len(above))
+        parent, self._gain = np.concatenate(parents), np.concatenate(gains)
+        self._deeper = np.zeros(known[-1], dtype=np.int64)
+        for start, end in zip(known[-2:0:-1], known[:1:-1], strict=True):
+            np.maximum.at(self._deeper, parent[start:end], self._gain[start:end] + self._deeper[start:end])
+        self._children = np.argsort(parent, kind="stable")
+        self._first_child = np.searchsorted(parent[self._children], np.arange(known[-1] + 1))
+        self._ending = np.argsort(ends, kind="stable")
+        self._first_ending = np.searchsorted(ends[self._ending], np.arange(known[-1] + 1))
+
+    def search(self, best: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best (scores, ids) of ``best`` and of these documents. ``scored``
+        counts the documents that had to be looked at."""
         scores, ids = best
         self.scored = 0
-        stack = [(np.array([-1]), np.zeros(1, dtype=np.int64), np.full(1, np.iinfo(np.int64).max))]
+        # Nodes, the most that their own paths score, and the most of any document below.
+        # A node comes a second time, as its complement, for the documents that end there.
+        stack = [(np.array([0]), np.array([0]), self._deeper[:1])]
         while stack:
             nodes, sums, bounds = stack.pop()
             # A bound equal to the k-th score may hide a tie with a smaller id.
             least = scores[-1] if len(scores) == k else 1
             nodes, sums = nodes[bounds >= least], sums[bounds >= least]
-            nodes, above = self.below(nodes)
-            at = np.searchsorted(terms, self.term[nodes])
-            own = terms[np.minimum(at, len(terms) - 1)] == self.term[nodes]
-            sums = sums[above] + np.where(own, weights[np.minimum(at, len(terms) - 1)] * self.gain[nodes], 0)
-            bounds = sums + left[at + own] * self.deeper_gain[nodes]
-            near = bounds >= least
-            nodes, sums, bounds = nodes[near], sums[near], bounds[near]
-            alone = self.alone[nodes]
-            rows = np.concatenate([self.first[nodes[alone]], _ranges(self.first[nodes[~alone]], self.ending[nodes[~alone]])])
+            ends, nodes, sums = ~nodes[nodes < 0], nodes[nodes >= 0], sums[nodes >= 0]
+            rows = self._ending[_ranges(self._first_ending[ends], self._first_ending[ends + 1] - self._first_ending[ends])]
             if len(rows):
                 self.scored += len(rows)
-                scores, ids = _best(np.append(scores, self.score(rows, terms, weights)), np.append(ids, self.ids[rows]), k)
-            nodes, sums, bounds = nodes[~alone], sums[~alone], bounds[~alone]
+                found = self._documents.score(rows, self._terms, self._weights)
+                scores, ids = _best(np.append(scores, found), np.append(ids, self._documents.ids[rows]), k)
+            counts = self._first_child[nodes + 1] - self._first_child[nodes]
+            below = self._children[_ranges(self._first_child[nodes], counts)]
+            through = np.repeat(sums, counts) + self._gain[below]
+            ending = self._first_ending[nodes + 1] > self._first_ending[nodes]
+            bounds = np.append(through + self._deeper[below], sums[ending])
+            nodes, sums = np.append(below, ~nodes[ending]), np.append(through, sums[ending])
             order = np.argsort(bounds)
-            stack += [(nodes[some], sums[some], bounds[some]) for some in np.array_split(order, range(len(order) % NODES, len(order), NODES)) if len(some)]
+            order = order[np.searchsorted(bounds[order], least):]
+            for start in range(-len(order) % NODES - NODES, len(order), NODES):
+                some = order[max(0, start):max(0, start + NODES)]
+                if len(some):
+                    stack.append((nodes[some], sums[some], bounds[some]))
         return scores, ids
 
 
@@ -153,15 +146,6 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
 
 
-def _later_maxima(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each value the highest one after it in its own run, 0 for the last."""
-    ends = np.cumsum(sizes)
-    # A higher level for each earlier run keeps the runs apart.
-    level = np.repeat(np.arange(len(sizes), 0, -1), sizes) * (int(values.max(initial=0)) + 1)
-    later = np.maximum.accumulate((np.append(values[1:], 0) * (1 - np.isin(np.arange(len(values)), ends - 1)) - level)[::-1])[::-1]
-    return later + level
-
-
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((ids, -scores))[:k]
     order = order[scores[order] > 0]
@@ -213,10 +197,9 @@ def _search_items(vectors: DataFrame, items: list[tuple[int | None, np.ndarray]]
     counts = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     df = np.zeros(len(vocabulary), dtype=np.int64)
     df[counts["term"].to_numpy()] = counts["count"].to_numpy()
-    by_rarity = np.argsort(df, kind="stable")
-    place = np.argsort(by_rarity)
-    weights = np.array([math.floor(1000 * math.log((2 * documents + 2) / (2 * one + 1))) for one in df[by_rarity].tolist()], dtype=np.int64)
-    # Terms of all items one after another.
+    by_frequency = np.argsort(-df, kind="stable")
+    place = np.argsort(by_frequency)
+    weights = np.array([math.floor(1000 * math.log((2 * documents + 2) / (2 * one + 1))) for one in df[by_frequency].tolist()], dtype=np.int64)
     wanted = [np.sort(place[np.searchsorted(vocabulary, hashes)]) for _, hashes in items]
     shared = spark.sparkContext.broadcast((place, weights, [item_id for item_id, _ in items], wanted))
 
@@ -226,9 +209,9 @@ def _search_items(vectors: DataFrame, items: list[tuple[int | None, np.ndarray]]
         held, entries = [], 0
 
         def search_held() -> None:
-            tree = TermTree(*(np.concatenate(column) for column in zip(*held, strict=True)))
+            documents = Documents(*(np.concatenate(column) for column in zip(*held, strict=True)))
             for at, terms in enumerate(wanted):
-                best[at] = tree.search(terms, weights[terms], best[at], k)
+                best[at] = TermTree(documents, terms, weights[terms]).search(best[at], k)
 
         for batch in batches:
             sizes = batch["terms"].value_lengths().to_numpy().astype(np.int64)
@@ -238,7 +221,7 @@ def _search_items(vectors: DataFrame, items: list[tuple[int | None, np.ndarray]]
             m = 10 + 90 * batch["n"].to_numpy() * documents // length
             held.append((batch["doc_id"].to_numpy(), sizes, terms[order], tfs[order], m))
             entries += len(terms)
-            if entries > TREE_ENTRIES:
+            if entries > HELD_ENTRIES:
                 search_held()
                 held, entries = [], 0
         if held:

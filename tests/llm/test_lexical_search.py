@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from sparkmine.llm import lexical_search
-from sparkmine.llm.lexical_search import TermTree, rank_documents
+from sparkmine.llm.lexical_search import Documents, TermTree, rank_documents
 
 DOCS = "doc_id long, text string, score string, rank int"
 ITEMS = "item_id long, text string, doc_id long"
@@ -72,14 +72,13 @@ def test_nothing_to_rank(spark):
 
 def test_low_bounds_are_not_searched():
     draw = np.random.default_rng(1)
-    # Every document has frequent terms; one in twenty has one of the rare terms 0 to 9.
-    paths = [np.unique(np.append(draw.integers(50, 90, 12), draw.integers(0, 10) if at % 20 == 0 else 60)) for at in range(2000)]
-    sizes = np.array([len(path) for path in paths])
+    # Every document has frequent terms; one in twenty has one of the rare terms 80 to 89.
+    paths = [np.unique(np.append(draw.integers(0, 40, 12), draw.integers(80, 90) if at % 20 == 0 else 5)) for at in range(2000)]
     terms = np.concatenate(paths)
-    tree = TermTree(np.arange(2000), sizes, terms, np.ones_like(terms), np.full(2000, 100))
-    wanted, weights = np.array([0, 1, 2, 3, 4, 5, 70, 80]), np.array([9000] * 6 + [100, 50])
-    nothing = np.zeros(0, dtype=np.int64)
-    scores, ids = tree.search(wanted, weights, (nothing, nothing), 10)
+    documents = Documents(np.arange(2000), np.array([len(path) for path in paths]), terms, np.ones_like(terms), np.full(2000, 100))
+    wanted, weights = np.array([20, 30, 80, 81, 82, 83, 84, 85, 95]), np.array([50, 100] + [9000] * 7)
+    tree, nothing = TermTree(documents, wanted, weights), np.zeros(0, dtype=np.int64)
+    scores, ids = tree.search((nothing, nothing), 10)
     every = [(-sum(int(weights[wanted == term][0]) * (10 ** 9 // 1800) for term in path if term in wanted), at) for at, path in enumerate(paths)]
     assert list(zip((-scores).tolist(), ids.tolist())) == sorted(every)[:10]
-    assert tree.scored < 300
+    assert tree.scored < 200
