@@ -1,38 +1,60 @@
 """Self-joins whose output is skewed.
 
-Pairing rows that share a key yields ``c^2`` rows for a key shared by ``c``
-rows, all in the task that owns the key. Adaptive skew handling looks at the
-join's input sizes, which stay small, so it cannot see this. Salting by the
-key's own count spreads the pairs instead.
+Pairing rows that share a key yields ``a * b`` rows for a key held by ``a`` rows on
+one side and ``b`` on the other. Adaptive skew handling looks at the join's input
+sizes, which stay small, so it cannot see this. Here each side's rows of a key are
+first cut into pieces of bounded size; then every piece of the one side meets every
+piece of the other once, wherever Spark puts that meeting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one key handled by one task; hotter keys are split.
-PAIR_CHUNK = 256
+# Rows of one key in a piece, about; a key with fewer rows is a single piece.
+PIECE_ROWS = 256
 
 
-def salted_pairs(left: DataFrame, right: DataFrame, key: str, left_id: str, chunk: int = PAIR_CHUNK) -> DataFrame:
-    """Equi-join ``left`` and ``right`` on ``key``, spreading hot keys.
+def _pieces(rows: DataFrame, key: str, hot: DataFrame, side: str, other: str) -> DataFrame:
+    """Pieces of ``rows`` as arrays (``_rows_<side>``), one copy for each piece that
+    the key has on the other side."""
+    columns = [name for name in rows.columns if name != key]
 
-    Each key gets ``s = ceil(c / chunk)`` salts, ``c`` being its row count on
-    the right. Left rows go to one salt by a hash of ``left_id``; right rows
-    are copied to every salt of their key, so a key's pairs are split over
-    ``s`` tasks. The copies grow as ``c^2 / chunk``, below the pairs
-    themselves, and keys with fewer than ``chunk`` rows are not copied.
+    def count(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(1))
+
+    numbered = rows.join(hot, key, "left").select(
+        key, F.pmod(F.xxhash64(*columns), count(f"_n_{side}")).alias(f"_{side}"), count(f"_n_{other}").alias("_copies"),
+        F.struct(*columns).alias("_row"),
+    )
+    return (
+        numbered.groupBy(key, f"_{side}", "_copies").agg(F.collect_list("_row").alias(f"_rows_{side}"))
+        .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1)))
+        .drop("_copies")
+    )
+
+
+def cut_sides(left: DataFrame, right: DataFrame, key: str, piece: int = PIECE_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Both sides in pieces: ``key``, the piece's own number and that of the piece it
+    is to meet (``_a`` on the left, ``_b`` on the right), and its rows.
+
+    A side is copied once for each piece of the other side, so a few rows on the left
+    leave a hot key on the right uncopied.
     """
-    salts = right.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_salts"))
-    salted_left = left.join(salts, key).withColumn("_salt", F.pmod(F.xxhash64(left_id), F.col("_salts")).cast("int"))
-    salted_right = right.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    sizes = [side.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(piece)).alias(name)) for side, name in ((left, "_n_a"), (right, "_n_b"))]
+    # Only keys with more than one piece need a row here.
+    hot = sizes[0].join(sizes[1], key).where("_n_a > 1 or _n_b > 1")
+    return _pieces(left, key, hot, "a", "b"), _pieces(right, key, hot, "b", "a")
+
+
+def paired_rows(left: DataFrame, right: DataFrame, key: str, piece: int = PIECE_ROWS) -> DataFrame:
+    """Equi-join ``left`` and ``right`` on ``key`` by pieces. Rows of one side and key
+    should differ, as equal ones stay in one piece."""
+    pieces_a, pieces_b = cut_sides(left, right, key, piece)
     # The inputs are small next to the pairs they produce, so adaptive
     # execution would merge their shuffle into a few partitions; an explicit
     # partition count keeps the pair work spread over the cluster.
     parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        salted_left.drop("_salts").repartition(parts, key, "_salt")
-        .join(salted_right.drop("_salts").repartition(parts, key, "_salt"), [key, "_salt"])
-        .drop("_salt")
-    )
+    met = pieces_a.repartition(parts, key, "_a", "_b").join(pieces_b.repartition(parts, key, "_a", "_b"), [key, "_a", "_b"])
+    return met.select(key, F.inline("_rows_a"), "_rows_b").select("*", F.inline("_rows_b")).drop("_rows_b")
