@@ -16,28 +16,18 @@ from pyspark.sql import functions as F
 PIECE_ROWS = 256
 
 
-def _pieces(rows: DataFrame, key: str, hot: DataFrame, side: str, other: str) -> DataFrame:
-    """Pieces of ``rows`` as arrays (``_rows_<side>``), one copy for each piece that
-    the key has on the other side."""
-    columns = [name for name in rows.columns if name != key]
-
-    def count(name: str) -> Column:
-        return F.coalesce(F.col(name), F.lit(1))
-
-    numbered = rows.join(hot, key, "left").select(
-        key, F.pmod(F.xxhash64(*columns), count(f"_n_{side}")).alias(f"_{side}"), count(f"_n_{other}").alias("_copies"),
-        F.struct(*columns).alias("_row"),
-    )
-    return (
-        numbered.groupBy(key, f"_{side}", "_copies").agg(F.collect_list("_row").alias(f"_rows_{side}"))
-        .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1)))
-        .drop("_copies")
-    )
+def _pieces(rows: DataFrame, key: str, hot: DataFrame, own: str, other: str) -> DataFrame:
+    """``rows`` with the number of their piece, one copy for each piece that the key
+    has on the other side."""
+    numbered = rows.join(hot, key, "left")
+    number = F.pmod(F.xxhash64(*(name for name in rows.columns if name != key)), F.coalesce(f"_n{own}", F.lit(1)))
+    meets = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(f"_n{other}", F.lit(1)) - 1))
+    return numbered.select(*rows.columns, number.alias(own), meets.alias(other))
 
 
 def cut_sides(left: DataFrame, right: DataFrame, key: str, piece: int = PIECE_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Both sides in pieces: ``key``, the piece's own number and that of the piece it
-    is to meet (``_a`` on the left, ``_b`` on the right), and its rows.
+    """Both sides in pieces: their rows with ``_a`` and ``_b``, the numbers of the left
+    and the right piece that are to meet.
 
     A side is copied once for each piece of the other side, so a few rows on the left
     leave a hot key on the right uncopied.
@@ -45,7 +35,7 @@ def cut_sides(left: DataFrame, right: DataFrame, key: str, piece: int = PIECE_RO
     sizes = [side.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(piece)).alias(name)) for side, name in ((left, "_n_a"), (right, "_n_b"))]
     # Only keys with more than one piece need a row here.
     hot = sizes[0].join(sizes[1], key).where("_n_a > 1 or _n_b > 1")
-    return _pieces(left, key, hot, "a", "b"), _pieces(right, key, hot, "b", "a")
+    return _pieces(left, key, hot, "_a", "_b"), _pieces(right, key, hot, "_b", "_a")
 
 
 def paired_rows(left: DataFrame, right: DataFrame, key: str, piece: int = PIECE_ROWS) -> DataFrame:
@@ -56,5 +46,5 @@ def paired_rows(left: DataFrame, right: DataFrame, key: str, piece: int = PIECE_
     # execution would merge their shuffle into a few partitions; an explicit
     # partition count keeps the pair work spread over the cluster.
     parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = pieces_a.repartition(parts, key, "_a", "_b").join(pieces_b.repartition(parts, key, "_a", "_b"), [key, "_a", "_b"])
-    return met.select(key, F.inline("_rows_a"), "_rows_b").select("*", F.inline("_rows_b")).drop("_rows_b")
+    meeting = [key, "_a", "_b"]
+    return pieces_a.repartition(parts, *meeting).join(pieces_b.repartition(parts, *meeting), meeting).drop("_a", "_b")

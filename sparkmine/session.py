@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC timestamps, adaptive execution (runtime
 # broadcast of small join sides, skew-join splitting, partition coalescing),
@@ -47,15 +47,16 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset
-    (a local run) is a fresh private folder created and registered, so that a
-    cluster job never falls back to a machine-local path silently on an
-    executor.
+    Reads ``spark.checkpoint.dir`` from the session. Where it is unset, a local
+    session gets a fresh private folder; on a cluster that would be a different
+    folder on every machine, so it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="sparkmine-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -76,3 +77,10 @@ def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(warehouse.rstrip("/"), "sparkmine")
+
+
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` as files in the shared checkpoint folder, for steps that read it
+    several times and would otherwise compute it each time."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

@@ -38,12 +38,12 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_mono"),
     )
     splits = raw.groupBy("_file", "_block").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    # One row per file split: a bounded table however long the files are.
+    # One short row per file split, which adaptive execution broadcasts while it is small.
     offsets = splits.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
-    return raw.join(F.broadcast(offsets), ["_file", "_block"]).select(
+    return raw.join(offsets, ["_file", "_block"]).select(
         (F.col("_offset") + F.col("_mono") - F.col("_first")).alias("line_no"), "text",
     )
 

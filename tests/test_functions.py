@@ -27,9 +27,9 @@ def test_a_lookup_leaves_a_hot_key_uncopied(spark):
     hot = spark.range(100_000).select(F.lit(1).cast("long").alias("key"), F.col("id").alias("b"))
     one = spark.createDataFrame([(1, 7)], "key long, a long")
     asked, pieces = cut_sides(one, hot, "key")
-    sizes = [row["n"] for row in pieces.select(F.size("_rows_b").alias("n")).collect()]
-    assert sum(sizes) == 100_000 and max(sizes) < 400
-    assert asked.count() == len(sizes)
+    assert pieces.count() == 100_000
+    sizes = [row["count"] for row in pieces.groupBy("_b").count().collect()]
+    assert max(sizes) < 400 and asked.count() == len(sizes)
     assert paired_rows(one, hot, "key").count() == 100_000
 
 
