@@ -137,11 +137,20 @@ def exact_knn(
     return ranked.select("probe_id", F.col("rank").cast("int"), "id", distance.alias("distance"))
 
 
-def _l1_params(seed: int, table_id: int, bits: int, dim: int, low: float, high: float):
+def coordinate_thresholds(
+    seed: int, table_id: int, bits: int, dim: int, low: float, high: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The coordinates and thresholds that one hash table tests, a key bit each."""
     rng = np.random.default_rng([seed, table_id, 1])
     return rng.integers(0, dim, size=bits), rng.uniform(low, high, size=bits)
 
 
+def threshold_keys(X: np.ndarray, coords: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """The key of every row of ``X``: bit b is set where coordinate b exceeds its threshold."""
+    weights = np.int64(1) << np.arange(len(coords), dtype=np.int64)
+    return ((X[:, coords] > thresholds).astype(np.int64) * weights).sum(axis=1)
+
+
 def _l2_params(seed: int, table_id: int, projections: int, dim: int, width: float):
     rng = np.random.default_rng([seed, table_id, 2])
     a = rng.standard_normal((dim, projections))
@@ -183,11 +192,9 @@ def lsh_index_l1(
         raise ValueError("bits must be between 1 and 62")
     dim = _dim(vectors, vec_col)
     low, high = value_range
-    weights = (np.int64(1) << np.arange(bits, dtype=np.int64))
 
     def keyer(t, X):
-        coords, thresholds = _l1_params(seed, t, bits, dim, low, high)
-        return ((X[:, coords] > thresholds).astype(np.int64) * weights).sum(axis=1)
+        return threshold_keys(X, *coordinate_thresholds(seed, t, bits, dim, low, high))
 
     return _index(vectors, range(first_table, first_table + tables), keyer, id_col, vec_col, dim)
 
@@ -211,20 +218,6 @@ def lsh_index_l2(
     return _index(vectors, range(first_table, first_table + tables), keyer, id_col, vec_col, dim)
 
 
-def resize_index(index: DataFrame, tables: int, build=None) -> DataFrame:
-    """Keep the first ``tables`` tables of ``index``, or append tables up to
-    ``tables`` built by ``build(first_table, count)`` (for example a partial
-    of :func:`lsh_index_l1` with the same seed); existing tables are kept as
-    they are."""
-    current = index.agg(F.max("table_id").alias("m")).collect()[0]["m"]
-    have = -1 if current is None else current
-    if tables <= have + 1:
-        return index.where(F.col("table_id") < tables)
-    if build is None:
-        raise ValueError("appending tables needs a build function")
-    return index.unionByName(build(have + 1, tables - have - 1))
-
-
 def bucket_stats(index: DataFrame) -> DataFrame:
     """``(table_id, buckets, elements)`` per hash table."""
     return index.groupBy("table_id").agg(

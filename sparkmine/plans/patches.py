@@ -7,17 +7,21 @@ Probe sets are the caller's list of patch ids (by default 1 to 1000).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import neighbors as N
+from sparkmine.operators.stored_index import StoredIndex
+from sparkmine.session import checkpoint_root
 from sparkmine.sources.tables import read_table
 
 DEFAULT_PROBES = tuple(range(1, 1001))
 K = N.DEFAULT_K
 SEED = 42
+PIXELS = 400
 # L1 family: 20 tables of 24-bit keys over the pixel range.
 L1_TABLES, L1_BITS, PIXEL_RANGE = 20, 24, (0, 255)
 # L2 family: 50 tables of 30 projections. The bucket width is in pixel-distance
@@ -76,15 +80,31 @@ def lsh_index_l2(
     return _as_patch_index(_index_l2(vectors(spark, tables_dir), width, tables, projections, seed))
 
 
-def lsh_resize_index(spark: SparkSession, tables_dir: str, tables: int = 2 * L1_TABLES, bits: int = L1_BITS) -> DataFrame:
-    """Grow the 20-table L1 index to ``tables`` tables (or cut it down) without
-    rehashing the tables it already has."""
-    v = vectors(spark, tables_dir)
+def patch_index(spark: SparkSession, path: str, tables: int = L1_TABLES, bits: int = L1_BITS) -> StoredIndex:
+    """The stored L1 index of patches in the folder ``path``, with ``tables`` hash
+    tables at least."""
+    index = StoredIndex(spark, path)
+    index.add_tables(tables, bits, PIXELS, PIXEL_RANGE, SEED)
+    return index
 
-    def build(first_table: int, count: int) -> DataFrame:
-        return _index_l1(v, count, bits, SEED, first_table)
 
-    return _as_patch_index(N.resize_index(_index_l1(v, L1_TABLES, bits), tables, build))
+def lsh_resize_index(spark: SparkSession, tables_dir: str, tables: int = 2 * L1_TABLES, bits: int = L1_BITS) -> DataFrame:
+    """Grow a stored 20-table L1 index to ``tables`` tables (or cut it down) without
+    rehashing the tables it already has."""
+    path = f"{checkpoint_root(spark)}/patch-index-{uuid.uuid4().hex}"
+    patch_index(spark, path, L1_TABLES, bits).add_load("all", vectors(spark, tables_dir))
+    return _as_patch_index(patch_index(spark, path, tables, bits).entries().where(F.col("table_id") < tables))
+
+
+def search_after_each_load(
+    spark: SparkSession, path: str, loads: Mapping[str, DataFrame], probes: DataFrame, k: int = K,
+) -> Iterator[tuple[str, DataFrame]]:
+    """Add each of ``loads`` (id, vector) to the stored index in ``path`` and search it
+    for ``probes`` as it then is. Loads that it already holds change nothing."""
+    index = patch_index(spark, path)
+    for load, patches in loads.items():
+        index.add_load(load, patches)
+        yield load, index.nearest(probes, k)
 
 
 def lsh_bucket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
