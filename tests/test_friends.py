@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import friends as G
 from sparkmine.plans import friends as P
+from sparkmine.sources.published import publications
 from sparkmine.sources.text import read_adjacency
 from tests.oracle import assert_same
 
@@ -75,3 +77,18 @@ def test_lookup_equals_full(spark, odd_dir):
     full = P.people_you_may_know(spark, odd_dir).where(F.col("user").isin(list(P.DEFAULT_USERS)))
     part = P.people_you_may_know_for_users(spark, odd_dir)
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, part.collect()))
+
+
+def test_renewed_suggestions_are_published(spark, scratch_dir):
+    former = ["1\t5,6,7", "2\t5", "3\t5,6", "junk"]
+    renewed = [*former[:3], "5\t6", "4\t5,8"]
+    exports = [spark.createDataFrame(list(enumerate(some)), "line_id long, line string") for some in (former, renewed)]
+    path = os.path.join(scratch_dir, "suggestions")
+    P.renew_friend_suggestions(exports[0], exports[0], path)
+    first = publications(spark, path)["friend_suggestions"]
+    changes = {tuple(row) for row in P.renew_friend_suggestions(*exports, path).collect()}
+    assert changes == {(5, 6, "befriended", 1), (5, 8, "new", 2), (8, 5, "new", 1)}
+    found = {folder: dict(row.value.split("\t") for row in spark.read.text(folder).collect())
+             for folder in (first, publications(spark, path)["friend_suggestions"])}
+    assert len(found) == 2 and json.loads(found[first]["5"]) == [[6, 2], [7, 1]]
+    assert json.loads(found[publications(spark, path)["friend_suggestions"]]["6"]) == [[5, 2], [7, 1]]
