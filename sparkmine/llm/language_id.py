@@ -139,6 +139,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents whose text is in a language that the labels teach."""
-    found = identify_languages(docs, *learn_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE)).select(*docs.columns)
+    """The documents whose text is in a language that the labels teach.
+
+    Documents without text or without letters go. All columns stay as they are,
+    whatever their names, and rows that repeat an id are judged one by one.
+    """
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    found = identify_languages(rows, *learn_languages(docs))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE)).select("row.*")

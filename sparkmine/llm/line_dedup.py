@@ -19,7 +19,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -38,6 +38,10 @@ PASSAGE_WORDS = 50
 MARK_WORDS = PASSAGE_WORDS - 31
 _DOUBLINGS = (1, 2, 4, 8, 16)
 
+# A passage that occurs more often is compared in this many groups of documents first.
+FREQUENT = 4096
+GROUPS = 256
+
 _CLAUSE_ENDS = np.zeros(256, dtype=bool)
 _CLAUSE_ENDS[list(b".,;:!?")] = True
 
@@ -117,9 +121,10 @@ class WordRuns:
         twice = chosen[1:][(chosen[1:] == chosen[:-1]) & (np.diff(places) <= sum(_DOUBLINGS) + 1)]
         return np.concatenate([marks, twice, twice]), np.concatenate([groups, np.zeros_like(twice), np.ones_like(twice)])
 
-    def marked(self, repeated: HashMap, varied: HashMap) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Two hashes, start, end and document of what may be repeated: single runs
-        where the mark may be in ``varied``, else whole groups."""
+    def marked(self, repeated: HashMap, varied: HashMap, frequent: HashMap) -> tuple[np.ndarray, ...]:
+        """Two hashes, start, end and document of what may be repeated, and whether its
+        mark may be in ``frequent``: single runs where the mark may be in ``varied``,
+        else whole groups."""
         maybe = np.flatnonzero(repeated.may_hold(self._marks[self._first]))
         first, last = self._first[maybe], self._last[maybe]
         single = varied.may_hold(self._marks[first])
@@ -129,7 +134,7 @@ class WordRuns:
         other = window_hashes(mix(self._words), MARK_WORDS) if len(first) else self._short
         return (
             self._hashes(self._short, first, last), self._hashes(other, first, last),
-            self._starts[first], self._ends[last + PASSAGE_WORDS - 1], self._rows[first],
+            self._starts[first], self._ends[last + PASSAGE_WORDS - 1], self._rows[first], frequent.may_hold(self._marks[first]),
         )
 
 
@@ -162,40 +167,53 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     hashes = map_batches(docs.select("text"), _passage_hashes, "chunk long, n long, around long")
     often = written(hashes.groupBy("chunk").agg(
         F.sum("n").alias("n"), (F.min("around") != F.max("around")).alias("varied"),
-    ).where("n > 1").select("chunk", "varied"), "repeated")
+    ).where("n > 1"), "repeated")
     repeated, varied = HashMap(often, "chunk"), HashMap(often.where("varied"), "chunk")
+    frequent = HashMap(often.where(F.col("n") > FREQUENT), "chunk")
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids, keys = batch["doc_id"], batch["_key"]
             for first, _, data, offsets in text_slices(batch["text"]):
-                found = [WordRuns(data, offsets).marked(repeated, varied)]
+                found = [WordRuns(data, offsets).marked(repeated, varied, frequent)]
                 for cutting in range(CUTTINGS):
                     begin, stop, rows = chunk_spans(data, offsets, cutting)
                     chunks = run_hashes(data, begin, stop)
                     maybe = np.flatnonzero(repeated.may_hold(chunks))
                     begin, stop = begin[maybe], stop[maybe]
                     digests = b"".join(blake2b(data[a:b], digest_size=8).digest() for a, b in zip(begin, stop, strict=True))
-                    found.append((chunks[maybe], np.frombuffer(digests, dtype=np.uint64), begin, stop, rows[maybe]))
-                for chunks, checks, begin, stop, rows in found:
+                    chunks = chunks[maybe]
+                    found.append((chunks, np.frombuffer(digests, dtype=np.uint64), begin, stop, rows[maybe], frequent.may_hold(chunks)))
+                for chunks, checks, begin, stop, rows, often in found:
                     places = pa.array(rows + first)
                     yield pa.RecordBatch.from_arrays([
                         pa.array(chunks.view(np.int64)), pa.array(checks.view(np.int64)), doc_ids.take(places), keys.take(places),
-                        pa.array((begin - offsets[rows]).astype(np.int32)), pa.array((stop - offsets[rows]).astype(np.int32)),
-                    ], names=["chunk", "check", "doc_id", "_key", "begin", "stop"])
+                        pa.array((begin - offsets[rows]).astype(np.int32)), pa.array((stop - offsets[rows]).astype(np.int32)), pa.array(often),
+                    ], names=["chunk", "check", "doc_id", "_key", "begin", "stop", "often"])
 
-    found = written(map_batches(
+    found = map_batches(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("_key"), "text"),
-        occurrences, "chunk long, check long, doc_id long, _key long, begin int, stop int",
-    ), "chunks")
+        occurrences, "chunk long, check long, doc_id long, _key long, begin int, stop int, often boolean",
+    )
+    # All occurrences of a passage meet in the order of their documents; those of a
+    # frequent one in groups, whose first ones meet after that. A document is in one group.
     place = F.struct("doc_id", "_key", "begin", "stop")
-    same = found.groupBy("chunk", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
-        F.col("first") != F.col("last"),
-    ).select("chunk", "check", "first")
-    later = found.join(same, ["chunk", "check"]).where(place != F.col("first"))
+    group = F.when(F.col("often"), F.pmod(F.col("_key"), F.lit(GROUPS))).otherwise(F.lit(0))
+    met = found.withColumn("group", group).withColumn("place", place).withColumn(
+        "first", F.first("place").over(Window.partitionBy("chunk", "check", "group").orderBy("place")),
+    )
+    is_first = F.col("place") == F.col("first")
     # A run may overlap its own first occurrence, which stays.
-    begin = F.when(F.col("first._key") == F.col("_key"), F.greatest("begin", "first.stop")).otherwise(F.col("begin"))
-    return later.groupBy("_key").agg(F.collect_list(F.struct(begin.alias("begin"), "stop")).alias("spans"))
+    begin = F.when(~is_first & (F.col("first._key") == F.col("_key")), F.greatest("begin", "first.stop")).otherwise(F.col("begin"))
+    left = written(met.where(~is_first | F.col("often")).select(
+        "_key", begin.alias("begin"), "stop", F.when(is_first, F.struct("chunk", "check", "place")).alias("open"),
+    ), "repeats")
+    later = left.where("open is null").select("_key", "begin", "stop")
+    firsts = left.where("open is not null").withColumn(
+        "order", F.row_number().over(Window.partitionBy("open.chunk", "open.check").orderBy("open.place")),
+    )
+    later = later.union(firsts.where("order > 1").select("_key", "begin", "stop"))
+    return later.groupBy("_key").agg(F.collect_list(F.struct("begin", "stop")).alias("spans"))
 
 
 def _without(text: str, begins: np.ndarray, stops: np.ndarray) -> tuple[str, int]:
@@ -244,6 +262,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def drop_repeated_chunks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents without repeated passages; those that held nothing else go."""
-    left = remove_repeated_chunks(docs)
-    return left.where((F.col("removed_bytes") == 0) | (F.trim("text") != "")).select(*docs.columns)
+    """The documents without repeated passages; those that held nothing else go.
+
+    Documents with a null, empty or blank text of their own stay, as do all columns,
+    whatever their names. Equal rows are treated alike.
+    """
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    left = remove_repeated_chunks(rows).where((F.col("removed_bytes") == 0) | (F.trim("text") != ""))
+    return left.select(*(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
