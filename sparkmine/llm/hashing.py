@@ -78,10 +78,16 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         first = end
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each run ``data[starts[i]:ends[i]]``."""
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """What :func:`run_hashes` needs of ``data``, for callers that hash several kinds of run."""
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), out=total[1:])
+    return total
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
+    """A hash of each run ``data[starts[i]:ends[i]]``."""
+    total = running_sums(data) if sums is None else sums
     hashes = total[ends] - total[starts]
     hashes *= _power_table(_INVERSE, len(data) + 1)[starts]
     return mix(hashes + (ends - starts).astype(np.uint64))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sparkmine.llm.hash_map import HashMap
-from sparkmine.llm.hashing import mix, run_hashes, text_slices, window_hashes, word_spans
+from sparkmine.llm.hashing import mix, run_hashes, running_sums, text_slices, window_hashes, word_spans
 from sparkmine.llm.storage import map_batches, written
 
 # A chunk has this many wrapped lines and words at least, and two lines more on average.
@@ -46,38 +46,38 @@ _CLAUSE_ENDS = np.zeros(256, dtype=bool)
 _CLAUSE_ENDS[list(b".,;:!?")] = True
 
 
-def chunk_spans(data: np.ndarray, offsets: np.ndarray, cutting: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and document of each chunk that is long enough."""
-    empty = np.zeros(0, dtype=np.int64)
-    if not len(data):
-        return empty, empty, empty
+def chunk_spans(
+    data: np.ndarray, offsets: np.ndarray, words: np.ndarray, sums: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each cutting the start, end and document of all chunks that are long enough.
+    ``words`` holds the starts of all words, ``sums`` the running sums of ``data``."""
     closes = data == ord("\n")
     closes[1:] |= (data[1:] == ord(" ")) & _CLAUSE_ENDS[data[:-1]]
     edges = offsets[:-1][np.diff(offsets) > 0]
     starts = np.union1d(np.flatnonzero(closes[:-1]) + 1, edges)
     ends = np.append(starts[1:], len(data))
-    lines = run_hashes(data, starts, ends)
-    rolling = lines + np.uint64(cutting)
-    rolling[1:] += lines[:-1] * np.uint64(3)
+    lines = run_hashes(data, starts, ends, sums)
     first = np.searchsorted(starts, edges)
-    opens = np.zeros(len(starts), dtype=bool)
-    opens[1:] = mix(rolling[:-1]) & np.uint64(1) == 0
-    opens[first] = True
-    heads = np.flatnonzero(opens)
-    tails = np.append(heads[1:], len(starts))
-    begin, stop = starts[heads], ends[tails - 1]
-    words = word_spans(data, offsets)[0]
-    enough = (tails - heads >= LINES) & (np.searchsorted(words, stop) - np.searchsorted(words, begin) >= WORDS)
-    begin, stop = begin[enough], stop[enough]
-    return begin, stop, np.searchsorted(offsets, begin, side="right") - 1
+    words_before = np.searchsorted(words, np.append(starts, len(data)))
+    for cutting in range(CUTTINGS):
+        rolling = lines + np.uint64(cutting)
+        rolling[1:] += lines[:-1] * np.uint64(3)
+        opens = np.zeros(len(starts), dtype=bool)
+        opens[1:] = mix(rolling[:-1]) & np.uint64(1) == 0
+        opens[first] = True
+        heads = np.flatnonzero(opens)
+        tails = np.append(heads[1:], len(starts))
+        enough = (tails - heads >= LINES) & (words_before[tails] - words_before[heads] >= WORDS)
+        begin, stop = starts[heads[enough]], ends[tails[enough] - 1]
+        yield begin, stop, np.searchsorted(offsets, begin, side="right") - 1
 
 
 class WordRuns:
     """All runs of ``PASSAGE_WORDS`` words within one document of a slice."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        starts, ends, firsts = word_spans(data, offsets)
-        self._words = run_hashes(data, starts, ends)
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, spans: tuple[np.ndarray, ...], sums: np.ndarray):
+        starts, ends, firsts = spans
+        self._words = run_hashes(data, starts, ends, sums)
         self._short = window_hashes(self._words, MARK_WORDS)
         marks = self._short
         for step in _DOUBLINGS:
@@ -85,6 +85,7 @@ class WordRuns:
         rows = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
         # Blanks belong to the word before them, at a document's start to its first.
         full = np.flatnonzero(np.diff(firsts))
+        starts = starts.copy()
         starts[firsts[full]] = offsets[full]
         self._starts, self._ends = starts, np.minimum(np.append(starts, len(data))[1:], offsets[rows + 1])
         self._rows = rows[:len(marks)]
@@ -143,13 +144,15 @@ def _passage_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     a hash of the words around them."""
     for batch in batches:
         for _, _, data, offsets in text_slices(batch["text"]):
-            marks, around = WordRuns(data, offsets).marks()
+            if not len(data):
+                continue
+            spans, sums = word_spans(data, offsets), running_sums(data)
+            marks, around = WordRuns(data, offsets, spans, sums).marks()
             yield pa.RecordBatch.from_pydict({
                 "chunk": marks.view(np.int64), "n": np.ones(len(marks), dtype=np.int64), "around": around.view(np.int64),
             })
-            for cutting in range(CUTTINGS):
-                begin, stop, _ = chunk_spans(data, offsets, cutting)
-                hashes, counts = np.unique(run_hashes(data, begin, stop), return_counts=True)
+            for begin, stop, _ in chunk_spans(data, offsets, spans[0], sums):
+                hashes, counts = np.unique(run_hashes(data, begin, stop, sums), return_counts=True)
                 yield pa.RecordBatch.from_pydict({
                     "chunk": hashes.view(np.int64), "n": counts.astype(np.int64), "around": np.zeros(len(hashes), dtype=np.int64),
                 })
@@ -175,10 +178,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for batch in batches:
             doc_ids, keys = batch["doc_id"], batch["_key"]
             for first, _, data, offsets in text_slices(batch["text"]):
-                found = [WordRuns(data, offsets).marked(repeated, varied, frequent)]
-                for cutting in range(CUTTINGS):
-                    begin, stop, rows = chunk_spans(data, offsets, cutting)
-                    chunks = run_hashes(data, begin, stop)
+                if not len(data):
+                    continue
+                spans, sums = word_spans(data, offsets), running_sums(data)
+                found = [WordRuns(data, offsets, spans, sums).marked(repeated, varied, frequent)]
+                for begin, stop, rows in chunk_spans(data, offsets, spans[0], sums):
+                    chunks = run_hashes(data, begin, stop, sums)
                     maybe = np.flatnonzero(repeated.may_hold(chunks))
                     begin, stop = begin[maybe], stop[maybe]
                     digests = b"".join(blake2b(data[a:b], digest_size=8).digest() for a, b in zip(begin, stop, strict=True))
