@@ -164,7 +164,7 @@ def document_key() -> Column:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(_key, spans): for each document, the byte ranges that repeat an earlier
+    """(_id, _key, spans): for each document, the byte ranges that repeat an earlier
     passage. The first occurrence is that of the smallest doc_id, key and place.
     """
     hashes = map_batches(docs.select("text"), _passage_hashes, "chunk long, n long, around long")
@@ -211,14 +211,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # A run may overlap its own first occurrence, which stays.
     begin = F.when(~is_first & (F.col("first._key") == F.col("_key")), F.greatest("begin", "first.stop")).otherwise(F.col("begin"))
     left = written(met.where(~is_first | F.col("often")).select(
-        "_key", begin.alias("begin"), "stop", F.when(is_first, F.struct("chunk", "check", "place")).alias("open"),
+        F.col("doc_id").alias("_id"), "_key", begin.alias("begin"), "stop", F.when(is_first, F.struct("chunk", "check", "place")).alias("open"),
     ), "repeats")
-    later = left.where("open is null").select("_key", "begin", "stop")
+    later = left.where("open is null").select("_id", "_key", "begin", "stop")
     firsts = left.where("open is not null").withColumn(
         "order", F.row_number().over(Window.partitionBy("open.chunk", "open.check").orderBy("open.place")),
     )
-    later = later.union(firsts.where("order > 1").select("_key", "begin", "stop"))
-    return later.groupBy("_key").agg(F.collect_list(F.struct("begin", "stop")).alias("spans"))
+    later = later.union(firsts.where("order > 1").select("_id", "_key", "begin", "stop"))
+    return later.groupBy("_id", "_key").agg(F.collect_list(F.struct("begin", "stop")).alias("spans"))
 
 
 def _without(text: str, begins: np.ndarray, stops: np.ndarray) -> tuple[str, int]:
@@ -255,8 +255,10 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*row_columns.values(), pa.array(removed)], names=[*names, "removed_bytes"])
 
     # The row's own columns stay together, whatever their names.
-    rows = plain.select(document_key().alias("_key"), F.struct(*names).alias("row"))
-    joined = rows.join(repeated_spans(plain), "_key", "left").select("row", "spans")
+    rows = plain.select(F.col("doc_id").cast("long").alias("own_id"), document_key().alias("own_key"), F.struct(*names).alias("row"))
+    spans = repeated_spans(plain)
+    same = (rows["own_key"] == spans["_key"]) & rows["own_id"].eqNullSafe(spans["_id"])
+    joined = rows.join(spans, same, "left").select("row", "spans")
     return map_batches(joined, cut, StructType([*plain.schema, StructField("removed_bytes", LongType())]))
 
 

@@ -10,9 +10,9 @@ ones in any common order:
    shingle is an entry by itself. Frequent shingles fall into classes; two of one
    class make an entry together, and the prefix is longer by what the pairs leave
    out.
-3. Sets that share an entry form candidate clusters. These are compared in blocks
-   of bounded size, on the whole sets, and each block returns no more links than
-   it takes to connect its sets.
+3. Of the sets below an entry, each is first compared with the next one, on the whole
+   sets. That joins most alike sets already. Then only sets of one entry that are not yet
+   joined are left to compare, each pair once.
 
 Copies count once: equal sets are one class from the start.
 """
@@ -23,9 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmine.functions.joins import paired_rows
 from sparkmine.llm.components import connected_components
 from sparkmine.llm.hash_map import HashMap
 from sparkmine.llm.hashing import mix, shingle_sets
@@ -38,8 +39,6 @@ SIMILARITY = 80
 FREQUENT = 32
 # Frequent shingles in a class, of a set in which all are frequent.
 CLASS_SIZE = 16
-# Sets in one block of a comparison.
-BLOCK = 128
 
 
 def least_shared(size: int, similarity: int) -> int:
@@ -91,7 +90,7 @@ def _counted(parts: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def document_sets(docs: DataFrame, width: int, similarity: int) -> DataFrame:
-    """Written table of every row's doc_id, n_shingles and set key, and of the
+    """Written table of every row's doc_id, text key, n_shingles and set key, and of the
     shingles themselves where the set may have a partner. Empty sets have no key.
     """
     shared = shared_prefixes(docs, width, similarity)
@@ -108,13 +107,13 @@ def document_sets(docs: DataFrame, width: int, similarity: int) -> DataFrame:
                 enough = prefix_size(least_shared(size, similarity), similarity) if size else 1
                 kept.append(shingles.view(np.int64) if shared.may_hold(first).sum() >= enough else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_key", "shingles"],
+                [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
+                names=["doc_id", "text_key", "n_shingles", "set_key", "shingles"],
             )
 
     return written(map_batches(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
-        sets, "doc_id long, n_shingles long, set_key long, shingles array<long>",
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text"),
+        sets, "doc_id long, text_key long, n_shingles long, set_key long, shingles array<long>",
     ), "sets")
 
 
@@ -150,9 +149,9 @@ def prefix_entries(shingles: np.ndarray, frequent: np.ndarray, similarity: int)
     return np.concatenate([rare, *(frequent_pairs(shingles[frequent], need - len(rare), level) for level in levels)])
 
 
-def candidate_clusters(sets: DataFrame, similarity: int) -> DataFrame:
-    """(node, component) of the sets that share index entries. ``sets`` holds one
-    row for each distinct set: set_key, shingles."""
+def set_index(sets: DataFrame, similarity: int) -> DataFrame:
+    """Written table of the index entries that several sets share: entry, set_key and
+    size. ``sets`` holds one row for each distinct set: set_key, shingles."""
     counts = written(sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1"), "shared")
     shared, frequent = HashMap(counts, "shingle"), HashMap(counts.where(F.col("count") > FREQUENT), "shingle")
 
@@ -161,55 +160,54 @@ def candidate_clusters(sets: DataFrame, similarity: int) -> DataFrame:
             if shared.may_hold(shingles).sum() >= least_shared(len(shingles), similarity):
                 found = prefix_entries(shingles, frequent.may_hold(shingles), similarity)
                 keys = np.full(len(found), batch["set_key"][row].as_py())
-                yield pa.RecordBatch.from_pydict({"entry": found.view(np.int64), "set_key": keys})
+                yield pa.RecordBatch.from_pydict({"entry": found.view(np.int64), "set_key": keys, "size": np.full(len(found), len(shingles))})
+
+    index = map_batches(sets.select("set_key", "shingles"), entries, "entry long, set_key long, size long").distinct()
+    # Where an entry has a single set, its neighbours on both sides are missing.
+    order = Window.partitionBy("entry").orderBy("set_key")
+    return written(index.withColumns({
+        "next": F.lead(F.struct("set_key", "size")).over(order), "alone": F.lag("set_key").over(order).isNull(),
+    }).where("next is not null or not alone").drop("alone"), "index")
 
-    index = written(map_batches(sets.select("set_key", "shingles"), entries, "entry long, set_key long"), "index")
-    first = index.groupBy("entry").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first != last")
-    return connected_components(
-        index.join(first, "entry").select(F.col("set_key").alias("a"), F.col("first").alias("b")),
-    )
 
+def alike(a: Column, b: Column, similarity: int) -> Column:
+    """Whether sets of ``a`` and ``b`` shingles can be alike."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * similarity
 
-def linked_sets(table: pa.Table, similarity: int) -> pa.Table:
-    """Links that connect the sets of one block as its alike pairs do."""
-    keys, sides = table["set_key"].to_numpy(), table["side"].to_numpy()
-    order = np.argsort(sides, kind="stable")
-    sets = [shingles for batch in table.combine_chunks().to_batches() for _, _, shingles in rows_of([batch], "shingles")]
-    sizes = np.array([len(shingles) for shingles in sets])
-    values, places = np.unique(np.concatenate(sets), return_inverse=True)
-    owners, ends = np.repeat(np.arange(len(sets)), sizes), np.cumsum(sizes)
-    by_value = np.argsort(places, kind="stable")
-    starts = np.searchsorted(places[by_value], np.arange(len(values) + 1))
-    groups, links = np.arange(len(sets)), []
-    for at in order:
-        own = places[ends[at] - sizes[at]:ends[at]]
-        spans = starts[own + 1] - starts[own]
-        meets = np.repeat(starts[own] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
-        common = np.bincount(owners[by_value[meets]], minlength=len(sets))
-        alike = common * 100 >= similarity * (sizes[at] + sizes - common)
-        for other in np.flatnonzero(alike & (groups != groups[at])):
-            if groups[other] != groups[at]:
-                groups[groups == groups[other]] = groups[at]
-                links.append((keys[at], keys[other]))
-    a, b = zip(*links, strict=True) if links else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+def verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Those of ``pairs`` (a, b: set keys) whose whole sets are alike."""
+    left, right = (sets.select(F.col("set_key").alias(side), F.col("shingles").alias(f"_{side}")) for side in "ab")
+    common = F.size(F.array_intersect("_a", "_b"))
+    return pairs.join(left, "a").join(right, "b").where(
+        common * 100 >= (F.size("_a") + F.size("_b") - common) * similarity,
+    ).select("a", "b")
 
 
 def similar_sets(sets: DataFrame, similarity: int) -> DataFrame:
     """Links (a, b) between set keys that join what alike pairs join."""
-    clusters = written(candidate_clusters(sets, similarity), "clusters")
-    sizes = clusters.groupBy("component").count()
-    # A large cluster is dealt into blocks, and every two blocks meet once.
-    blocks = F.ceil(F.col("count") / F.lit(BLOCK)).cast("int")
-    members = (
-        clusters.join(sizes, "component").select("component", F.col("node").alias("set_key"), blocks.alias("blocks"))
-        .withColumn("side", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", "set_key", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-    )
-    return members.join(sets.select("set_key", "shingles"), "set_key").groupBy("component", "low", "high").applyInArrow(
-        lambda table: linked_sets(table, similarity), "a long, b long",
+    index = set_index(sets, similarity)
+    neighbours = index.where(alike(F.col("size"), F.col("next.size"), similarity)).select(
+        F.col("set_key").alias("a"), F.col("next.set_key").alias("b"),
+    ).distinct()
+    first = written(verified(written(neighbours, "neighbours"), sets, similarity), "first-links")
+    joined = connected_components(first)
+    grouped = written(index.join(joined, index["set_key"] == joined["node"], "left").select(
+        "entry", "set_key", "size", F.coalesce("component", "set_key").alias("group"),
+    ), "index-groups")
+    # The largest group below an entry only meets the others, never itself.
+    largest = grouped.groupBy("entry", "group").count().groupBy("entry").agg(
+        F.max_by("group", "count").alias("largest"), F.count(F.lit(1)).alias("groups"),
+    ).where("groups > 1").select("entry", "largest")
+    open_entries = written(grouped.join(largest, "entry"), "open-entries")
+    left, right = (
+        rows.select("entry", F.col("set_key").alias(side), F.col("size").alias(f"size_{side}"), F.col("group").alias(f"group_{side}"))
+        for rows, side in ((open_entries.where("group != largest"), "a"), (open_entries, "b"))
     )
+    rest = paired_rows(left, right, "entry").where(
+        (F.col("group_a") != F.col("group_b")) & alike(F.col("size_a"), F.col("size_b"), similarity),
+    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return first.union(written(verified(written(rest, "rest"), sets, similarity), "more-links"))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -220,6 +218,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarit
     without words, or null, has none and stays alone. Rows that repeat an id are
     judged one by one. Groups of rows without an id have no component_id.
     """
+    return _row_groups(docs, width, similarity).drop("text_key")
+
+
+def _row_groups(docs: DataFrame, width: int, similarity: int) -> DataFrame:
     table = document_sets(docs, width, similarity)
     sets = written(table.where("shingles is not null and set_key is not null").select("set_key", "shingles").dropDuplicates(["set_key"]), "distinct-sets")
     groups = connected_components(similar_sets(sets, similarity))
@@ -228,8 +230,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarit
         "set_key", "smallest", F.coalesce("component", "set_key").alias("group"),
     ), "groups")
     ids = named.groupBy("group").agg(F.min("smallest").alias("component_id"))
-    return table.select("doc_id", "n_shingles", "set_key").join(named.join(ids, "group").select("set_key", "component_id"), "set_key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+    return table.drop("shingles").join(named.join(ids, "group").select("set_key", "component_id"), "set_key", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "text_key",
     )
 
 
@@ -239,8 +241,14 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document that names each group. Rows that repeat its id stay with it,
-    and rows without an id stay."""
-    groups = near_duplicate_groups(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The document that names each group, which has its smallest doc_id.
+
+    Rows that share an id are judged by their own texts; equal ones are treated alike.
+    Documents without words are in no group and stay, as do those without an id. All
+    columns stay as they are, whatever their names.
+    """
+    copies = _row_groups(docs, SHINGLE_WORDS, SIMILARITY).where("doc_id != component_id").select(
+        F.col("doc_id").alias("_copy"), "text_key",
+    ).distinct()
+    same = (docs["doc_id"].cast("long") == copies["_copy"]) & (F.xxhash64(docs["text"]) == copies["text_key"])
+    return docs.join(copies, same, "left_anti")
