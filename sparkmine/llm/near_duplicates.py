@@ -10,9 +10,11 @@ ones in any common order:
    shingle is an entry by itself. Frequent shingles fall into classes; two of one
    class make an entry together, and the prefix is longer by what the pairs leave
    out.
-3. Of the sets below an entry, each is first compared with the next one, on the whole
-   sets. That joins most alike sets already. Then only sets of one entry that are not yet
-   joined are left to compare, each pair once.
+3. Of the sets below an entry, each is first compared with the next one and with the
+   most typical one, on the whole sets. The most typical set has the fewest rare
+   shingles; where many copies were changed in different places, that is their original.
+   This joins most alike sets. Then only sets of one entry that are not yet joined are
+   left to compare.
 
 Copies count once: equal sets are one class from the start.
 """
@@ -81,7 +83,7 @@ def shared_prefixes(docs: DataFrame, width: int, similarity: int) -> HashMap:
                 yield _counted(parts)
 
     counts = map_batches(docs.select("text"), first, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return HashMap(counts.where("n > 1"), "shingle")
+    return HashMap(written(counts.where("n > 1").select("shingle"), "shared-prefixes"), "shingle")
 
 
 def _counted(parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -150,24 +152,27 @@ def prefix_entries(shingles: np.ndarray, frequent: np.ndarray, similarity: int)
 
 
 def set_index(sets: DataFrame, similarity: int) -> DataFrame:
-    """Written table of the index entries that several sets share: entry, set_key and
-    size. ``sets`` holds one row for each distinct set: set_key, shingles."""
+    """Written table of the index entries that several sets share: entry, set_key, size
+    and the two sets to compare with first, ``next`` and ``typical``. ``sets`` holds one
+    row for each distinct set: set_key, shingles."""
     counts = written(sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1"), "shared")
     shared, frequent = HashMap(counts, "shingle"), HashMap(counts.where(F.col("count") > FREQUENT), "shingle")
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, shingles in rows_of(batches, "shingles"):
             if shared.may_hold(shingles).sum() >= least_shared(len(shingles), similarity):
-                found = prefix_entries(shingles, frequent.may_hold(shingles), similarity)
-                keys = np.full(len(found), batch["set_key"][row].as_py())
-                yield pa.RecordBatch.from_pydict({"entry": found.view(np.int64), "set_key": keys, "size": np.full(len(found), len(shingles))})
+                often = frequent.may_hold(shingles)
+                found = np.unique(prefix_entries(shingles, often, similarity))
+                yield pa.RecordBatch.from_pydict({
+                    "entry": found.view(np.int64), "set_key": np.full(len(found), batch["set_key"][row].as_py()),
+                    "size": np.full(len(found), len(shingles)), "rare": np.full(len(found), 1000 * (~often).sum() // len(shingles)),
+                })
 
-    index = map_batches(sets.select("set_key", "shingles"), entries, "entry long, set_key long, size long").distinct()
-    # Where an entry has a single set, its neighbours on both sides are missing.
-    order = Window.partitionBy("entry").orderBy("set_key")
-    return written(index.withColumns({
-        "next": F.lead(F.struct("set_key", "size")).over(order), "alone": F.lag("set_key").over(order).isNull(),
-    }).where("next is not null or not alone").drop("alone"), "index")
+    index = map_batches(sets.select("set_key", "shingles"), entries, "entry long, set_key long, size long, rare long")
+    order, own = Window.partitionBy("entry").orderBy("rare", "set_key"), F.struct("set_key", "size")
+    found = index.withColumns({"next": F.lead(own).over(order), "typical": F.first(own).over(order)})
+    # An entry with a single set has neither another typical one nor a next one.
+    return written(found.where("next is not null or typical.set_key != set_key").drop("rare"), "index")
 
 
 def alike(a: Column, b: Column, similarity: int) -> Column:
@@ -187,26 +192,38 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 def similar_sets(sets: DataFrame, similarity: int) -> DataFrame:
     """Links (a, b) between set keys that join what alike pairs join."""
     index = set_index(sets, similarity)
-    neighbours = index.where(alike(F.col("size"), F.col("next.size"), similarity)).select(
-        F.col("set_key").alias("a"), F.col("next.set_key").alias("b"),
-    ).distinct()
+    neighbours = index.select("set_key", "size", F.explode(F.array("next", "typical")).alias("other")).where(
+        (F.col("set_key") != F.col("other.set_key")) & alike(F.col("size"), F.col("other.size"), similarity),
+    ).select(F.least("set_key", "other.set_key").alias("a"), F.greatest("set_key", "other.set_key").alias("b")).distinct()
     first = written(verified(written(neighbours, "neighbours"), sets, similarity), "first-links")
     joined = connected_components(first)
     grouped = written(index.join(joined, index["set_key"] == joined["node"], "left").select(
         "entry", "set_key", "size", F.coalesce("component", "set_key").alias("group"),
     ), "index-groups")
-    # The largest group below an entry only meets the others, never itself.
-    largest = grouped.groupBy("entry", "group").count().groupBy("entry").agg(
-        F.max_by("group", "count").alias("largest"), F.count(F.lit(1)).alias("groups"),
-    ).where("groups > 1").select("entry", "largest")
+    # The largest group below an entry only meets the others, never itself. Of entries
+    # with the same sets below them, one is enough.
+    members = F.struct(F.sum("sets"), F.sum("total"), F.bit_xor("mixed"))
+    key = F.xxhash64("set_key")
+    largest = (
+        grouped.groupBy("entry", "group").agg(
+            F.count(F.lit(1)).alias("sets"), F.sum(key.cast("decimal(38,0)")).alias("total"), F.bit_xor(F.xxhash64(key)).alias("mixed"),
+        )
+        .groupBy("entry").agg(F.max_by("group", "sets").alias("largest"), F.count(F.lit(1)).alias("groups"), members.alias("members"))
+        .where("groups > 1").groupBy("members").agg(F.min_by(F.struct("entry", "largest"), "entry").alias("one")).select("one.*")
+    )
     open_entries = written(grouped.join(largest, "entry"), "open-entries")
+    # Two sets meet below the least of the entries that they share.
+    entries = open_entries.groupBy("set_key").agg(F.collect_list("entry").alias("entries"))
+    meeting = written(open_entries.join(entries, "set_key"), "meeting")
     left, right = (
-        rows.select("entry", F.col("set_key").alias(side), F.col("size").alias(f"size_{side}"), F.col("group").alias(f"group_{side}"))
-        for rows, side in ((open_entries.where("group != largest"), "a"), (open_entries, "b"))
+        rows.select("entry", *(F.col(name).alias(f"{name}_{side}") for name in ("set_key", "size", "group", "entries")))
+        for rows, side in ((meeting.where("group != largest"), "a"), (meeting, "b"))
     )
+    # Where both are outside the largest group, they meet from both sides.
     rest = paired_rows(left, right, "entry").where(
-        (F.col("group_a") != F.col("group_b")) & alike(F.col("size_a"), F.col("size_b"), similarity),
-    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        (F.col("group_a") != F.col("group_b")) & alike(F.col("size_a"), F.col("size_b"), similarity)
+        & (F.array_min(F.array_intersect("entries_a", "entries_b")) == F.col("entry")),
+    ).select(F.least("set_key_a", "set_key_b").alias("a"), F.greatest("set_key_a", "set_key_b").alias("b")).distinct()
     return first.union(written(verified(written(rest, "rest"), sets, similarity), "more-links"))
 
 
