@@ -26,14 +26,18 @@ from itertools import permutations
 from math import factorial
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmine.functions.ordinal import with_ordinal
 from sparkmine.functions.ranking import top_n, top_n_per_group
 
 DEFAULT_THRESHOLD = 100
 DEFAULT_TOP = 15
 
+# Rules of one antecedent that reach an owner together.
+RULES_IN_BLOCK = 32
+
 RULE_COLUMNS = ["antecedent", "consequent", "pair_count", "support", "confidence"]
 
 
@@ -74,27 +78,41 @@ def tuple_counts(baskets: DataFrame, size: int, distinct: bool = False) -> DataF
     positions has ``size!`` orderings, shared evenly by those that differ.
     """
     codes = [f"_c{k}" for k in range(size)]
-    sets = _items(baskets, distinct).select(F.array_sort("items").alias("_rest"))
+    ordered = _items(baskets, distinct).select(F.array_sort("items").alias("_rest"), F.lit(1).alias("_times"))
+    return (
+        _set_counts(ordered, codes).select("_sets", _orderings(codes, codes).alias("_orderings"))
+        .select(F.explode("_orderings").alias("items"), _share(size).alias("n"))
+    )
+
+
+def _set_counts(ordered: DataFrame, codes: list[str], firsts: int | None = None) -> DataFrame:
+    """``(*codes, _sets)``: sets of positions of the sorted arrays ``_rest``, each array
+    counting ``_times``. With ``firsts``, only sets whose first code is below it."""
+    sets = ordered
     for k, code in enumerate(codes[:-1]):
-        sets = sets.select(*codes[:k], "_rest", F.posexplode("_rest").alias("_at", code)).select(
-            *codes[:k + 1], F.slice("_rest", F.col("_at") + 2, F.size("_rest")).alias("_rest"),
+        sets = sets.select("_times", *codes[:k], "_rest", F.posexplode("_rest").alias("_at", code)).select(
+            "_times", *codes[:k + 1], F.slice("_rest", F.col("_at") + 2, F.size("_rest")).alias("_rest"),
         )
-    counted = (
-        sets.select(*codes[:-1], F.explode("_rest").alias(codes[-1]))
-        .groupBy(*codes).agg(F.count(F.lit(1)).alias("_sets"))
-    )
-    every = F.array(*[F.array(*order) for order in permutations(codes)])
-    repeated = reduce(or_, [F.col(a) == F.col(b) for a, b in zip(codes, codes[1:])])
-    orderings = F.when(repeated, F.array_distinct(every)).otherwise(every)
+        if k == 0 and firsts is not None:
+            sets = sets.where(F.col(code) < firsts)
     return (
-        counted.select("_sets", orderings.alias("_orderings"))
-        .select(
-            F.explode("_orderings").alias("items"),
-            (F.col("_sets") * F.expr(f"{factorial(size)} div size(_orderings)")).alias("n"),
-        )
+        sets.select("_times", *codes[:-1], F.explode("_rest").alias(codes[-1]))
+        .groupBy(*codes).agg(F.sum("_times").alias("_sets"))
     )
 
 
+def _orderings(codes: list[str], values: list[str]) -> Column:
+    """All different orderings of ``values``, of which two are equal where their ``codes`` are."""
+    every = F.array(*[F.array(*order) for order in permutations(values)])
+    repeated = reduce(or_, [F.col(a) == F.col(b) for a, b in zip(codes, codes[1:])])
+    return F.when(repeated, F.array_distinct(every)).otherwise(every)
+
+
+def _share(size: int) -> Column:
+    """The count of one ordering of a set."""
+    return F.col("_sets") * F.expr(f"{factorial(size)} div size(_orderings)")
+
+
 def rules_from_counts(pairs: DataFrame, supports: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Rules from pair counts and item supports: antecedents above the
     threshold, ``confidence = pair_count / support``."""
@@ -166,17 +184,26 @@ def recommend_unseen(seen: DataFrame, rules: DataFrame, owner: str, n: int = DEF
     rule, the first antecedent on a tie; items rank by confidence, then code. Of
     one antecedent's rules an owner that has seen ``m`` items needs only the best
     ``n + m``: at least ``n`` of those lead to unseen items, and none of the later
-    rules can put its item among the ``n`` best.
+    rules can put its item among the ``n`` best. Each antecedent's rules are cut
+    into blocks by rank, and an owner meets only the blocks that it needs.
     """
     own = seen.select(owner, "item").distinct()
-    sizes = own.groupBy(owner).agg(F.count(F.lit(1)).cast("int").alias("_seen"))
-    # One row for each antecedent; its list is bounded by the number of codes.
-    stripes = rules.groupBy(F.col("antecedent").alias("item")).agg(F.sort_array(F.collect_list(
-        F.struct((-F.col("confidence")).alias("loss"), F.col("consequent").alias("item")),
-    )).alias("_rules"))
+    needed = own.groupBy(owner).agg((F.count(F.lit(1)) + n).cast("int").alias("_needed"))
+    order = [F.col("confidence").desc(), F.col("consequent").asc()]
+    ranked = rules.select(
+        F.col("antecedent").alias("item"), "consequent", "confidence",
+        (F.row_number().over(Window.partitionBy("antecedent").orderBy(*order)) - 1).alias("_place"),
+    )
+    blocks = ranked.groupBy("item", F.expr(f"int(_place div {RULES_IN_BLOCK})").alias("_block")).agg(F.collect_list(
+        F.struct("_place", (-F.col("confidence")).alias("loss"), F.col("consequent").alias("item")),
+    ).alias("_rules"))
+    wanted = own.join(needed, owner).select(
+        owner, "item", "_needed", F.explode(F.expr(f"sequence(0, int((_needed - 1) div {RULES_IN_BLOCK}))")).alias("_block"),
+    )
     options = (
-        own.join(sizes, owner).join(stripes, "item")
-        .select(owner, F.col("item").alias("antecedent"), F.explode(F.slice("_rules", F.lit(1), F.col("_seen") + n)).alias("_rule"))
+        wanted.join(blocks, ["item", "_block"])
+        .select(owner, F.col("item").alias("antecedent"), "_needed", F.explode("_rules").alias("_rule"))
+        .where("_rule._place < _needed")
         .select(owner, "_rule.item", F.struct("_rule.loss", "antecedent").alias("_best"))
     )
     best = options.groupBy(owner, "item").agg(F.min("_best").alias("_best")).join(own, [owner, "item"], "left_anti")
@@ -191,15 +218,33 @@ def itemset_confidence(
     divided by the support of the tuple's first code.
 
     At size 3 this is the rule ``A -> {B, C}`` listed once per ordering of
-    ``B`` and ``C``. Work grows with basket length to the power ``size``. The
-    frequent-code side of the join is bounded by the number of distinct codes
-    and is broadcast when adaptive execution measures it small.
+    ``B`` and ``C``. Work grows with basket length to the power ``size``.
+
+    Codes are replaced by numbers that rise as support falls. The first number of a
+    sorted set then tells whether the set holds a frequent code at all, and sets
+    without one are never built. Null baskets hold nothing.
     """
     if size < 2:
         raise ValueError("size must be at least 2")
-    frequent = frequent_items(item_support(baskets, distinct), threshold).select(F.col("item").alias("_first"), "support")
-    counted = tuple_counts(baskets, size, distinct).withColumn("_first", F.col("items")[0])
-    return counted.join(frequent, "_first").select(
-        "items", "n", "support",
-        F.try_divide(F.col("n").cast("double"), F.col("support")).alias("confidence"),
+    numbered = with_ordinal(
+        item_support(baskets, distinct).withColumn("_order", F.struct(-F.col("support"), "item")), "_order", "_code",
+    ).select("item", "support", "_code")
+    frequent = frequent_items(numbered, threshold).count()
+
+    whole = _items(baskets, distinct).where(F.size("items") >= size).groupBy("items").agg(F.count(F.lit(1)).alias("_times"))
+    content = F.unhex(F.sha2(F.to_json("items"), 256)).alias("_content")
+    ordered = (
+        whole.select("_times", content, F.explode("items").alias("item")).join(numbered, "item")
+        .groupBy("_content", "_times").agg(F.sort_array(F.collect_list("_code")).alias("_rest"))
+    )
+    codes, values = [f"_c{k}" for k in range(size)], [f"_v{k}" for k in range(size)]
+    sets = _set_counts(ordered, codes, frequent)
+    for code, value in zip(codes, values):
+        sets = sets.join(numbered.select(F.col("_code").alias(code), F.struct("item", "support").alias(value)), code)
+    return (
+        sets.select("_sets", _orderings(codes, values).alias("_orderings"))
+        .select(F.explode("_orderings").alias("_tuple"), _share(size).alias("n"))
+        .select(F.col("_tuple.item").alias("items"), "n", F.col("_tuple")[0]["support"].alias("support"))
+        .where(F.col("support") > threshold)
+        .withColumn("confidence", F.try_divide(F.col("n").cast("double"), F.col("support")))
     )

@@ -122,3 +122,25 @@ def test_laws(spark, odd_dir):
     distinct = P.rule_confidence_distinct(spark, odd_dir)
     assert distinct.where((F.col("confidence") <= 0) | (F.col("confidence") > 1)).count() == 0
     assert distinct.where(F.col("antecedent") == F.col("consequent")).count() == 0
+
+
+def test_triples_match_every_ordering_at_any_threshold(spark):
+    draw = random.Random(9)
+    rows = [[draw.choice("aaabbcdefg") for _ in range(draw.randrange(7))] for _ in range(40)] * 2 + [None]
+    support = Counter(code for row in rows for code in row or [])
+    for threshold in (0, 30, 10 ** 6):
+        want = {
+            some: (n, support[some[0]])
+            for some, n in Counter(some for row in rows for some in permutations(row or [], 3)).items() if support[some[0]] > threshold
+        }
+        got = B.itemset_confidence(_baskets(spark, rows), 3, threshold).collect()
+        assert len(got) == len(want) and {tuple(r["items"]): (r.n, r.support) for r in got} == want
+
+
+def test_recommendations_reach_beyond_the_first_block_of_rules(spark):
+    codes = [f"c{at:03}" for at in range(3 * B.RULES_IN_BLOCK)]
+    rules = spark.createDataFrame([("a", code, 1 - at / 1000) for at, code in enumerate(codes)], "antecedent string, consequent string, confidence double")
+    read = codes[:2 * B.RULES_IN_BLOCK]
+    seen = spark.createDataFrame([(1, code) for code in ["a", *read]] + [(2, "a")], "visitor_id long, item string")
+    got = B.recommend_unseen(seen, rules, "visitor_id", 3).orderBy("visitor_id", "rank").collect()
+    assert [(r.visitor_id, r["item"]) for r in got] == [(1, code) for code in codes[len(read):][:3]] + [(2, code) for code in codes[:3]]

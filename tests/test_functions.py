@@ -37,3 +37,10 @@ def test_rows_on_one_side_only_are_not_paired(spark):
     left = spark.createDataFrame([(1, 1), (2, 2), (None, 3)], "key long, a long")
     right = spark.createDataFrame([(2, 5), (3, 6), (None, 7)], "key long, b long")
     assert [tuple(row) for row in paired_rows(left, right, "key").collect()] == [(2, 2, 5)]
+
+
+def test_ordinals_are_gapless_though_rows_arrive_in_another_order_each_time(spark):
+    # More rows than Spark samples for the borders of its ranges, after a shuffle.
+    keys = spark.range(40_000).select(F.concat(F.lit("k"), F.xxhash64("id")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    found = with_ordinal(keys, "key")
+    assert tuple(found.agg(F.count("*"), F.countDistinct("ordinal"), F.min("ordinal"), F.max("ordinal")).first()) == (40_000, 40_000, 0, 39_999)
