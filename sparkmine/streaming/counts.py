@@ -2,12 +2,11 @@
 
 A stream of arriving files (browsing rows or text lines) is read with a
 declared schema and counted with Spark's stateful aggregation in ``update``
-mode. Every micro-batch's changed counts are written by ``foreachBatch`` into
-its own folder ``changes/batch_id=N`` of the stored counts table; the current
-count of a key is the one from its latest batch. Writing a batch replaces
-only that batch's folder, so a batch replayed after a failure writes the same
-rows again instead of adding them twice, and the checkpoint (offsets and
-state) lets a restarted query resume after the last committed batch.
+mode. ``foreachBatch`` writes every micro-batch's changed counts to a change log
+(:mod:`sparkmine.streaming.change_log`), which is merged now and then while the
+stream runs. A batch replayed after a failure replaces its former change instead of
+adding to it, and the checkpoint (offsets and state) lets a restarted query resume
+after the last committed batch.
 
 Browsing rows are de-duplicated by ``session_id`` in the state store before
 counting, so a repeated delivery adds nothing however late it arrives. There
@@ -20,8 +19,6 @@ than on the heap.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,26 +27,33 @@ from sparkmine.functions.dates import utc_date
 from sparkmine.functions.text import words
 from sparkmine.sources.parsers import basket_items
 from sparkmine.sources.tables import BOOK_LINES, BROWSE_SESSIONS
+from sparkmine.streaming.change_log import MERGE_EVERY, ChangeLog
 
 
-def _changelog_writer(table_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, "changes", f"batch_id={batch_id}"))
-    return write
+def _log(spark: SparkSession, table_dir: str, keys: list[str], value: str) -> ChangeLog:
+    return ChangeLog(spark, table_dir, keys, value, totals=True)
 
 
 def current_counts(spark: SparkSession, table_dir: str, keys: list[str], value: str) -> DataFrame:
     """The stored counts: for each key, the value written by its latest batch."""
-    changes = spark.read.parquet(os.path.join(table_dir, "changes"))
-    return changes.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+    counts = _log(spark, table_dir, keys, value).read()
+    if counts is None:
+        raise ValueError(f"no batch was written to {table_dir} yet")
+    return counts
 
 
-def _start(counts: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_changelog_writer(table_dir))
-    )
+def _start(
+    counts: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool, merge_every: int = MERGE_EVERY,
+) -> StreamingQuery:
+    *keys, value = counts.columns
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log = _log(batch.sparkSession, table_dir, keys, value)
+        log.write(batch, batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            log.merge(batch_id)
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -65,18 +69,18 @@ def _sessions(spark: SparkSession, source_dir: str, files_per_batch: int) -> Dat
 
 def start_item_support(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = 1, available_now: bool = True, merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Keep ``(item, support)`` current over browsing rows arriving in
     ``source_dir``; each session counts once."""
     items = _sessions(spark, source_dir, files_per_batch).select(F.explode(basket_items(F.col("items"))).alias("item"))
     counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
-    return _start(counts, table_dir, checkpoint_dir, available_now)
+    return _start(counts, table_dir, checkpoint_dir, available_now, merge_every)
 
 
 def start_daily_item_support(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = 1, available_now: bool = True, merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Keep ``(day, item, support)`` current by the UTC day a session started;
     a late row updates its start day."""
@@ -84,19 +88,19 @@ def start_daily_item_support(
         utc_date("started_at").alias("day"), F.explode(basket_items(F.col("items"))).alias("item"),
     )
     counts = items.groupBy("day", "item").agg(F.count(F.lit(1)).alias("support"))
-    return _start(counts, table_dir, checkpoint_dir, available_now)
+    return _start(counts, table_dir, checkpoint_dir, available_now, merge_every)
 
 
 def start_word_count(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = 1, available_now: bool = True, merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Keep lower-cased ``(word, n)`` current over text lines arriving in
     ``source_dir``."""
     lines = spark.readStream.schema(BOOK_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     tokens = lines.select(F.explode(words(F.col("text"))).alias("word"))
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, table_dir, checkpoint_dir, available_now)
+    return _start(counts, table_dir, checkpoint_dir, available_now, merge_every)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -5,16 +5,14 @@ A store folder holds:
 - ``loads/``: one row per merged load ``(load_id, seq)``, written last, so a
   load counts as merged only once everything else of it is on disk;
 - ``sessions/load_id=…``: the session ids each load added;
-- ``supports/seq=N`` and ``pairs/seq=N``: the counts after the ``N``-th load.
+- ``support_log`` and ``pair_log``: the counts that each load adds, merged every few
+  loads (:mod:`sparkmine.streaming.change_log`).
 
 Merging a load removes repeated deliveries within it, drops sessions that a
 committed load already merged (an anti-join on ``session_id``), counts the
-rest, and upserts the counts into a new snapshot (a full outer join of the
-previous snapshot with the new counts). A snapshot is never rewritten while
-it is read: each load writes the next sequence number. Merging a load that is
-already recorded does nothing; a load interrupted before its record is
-written is redone from the same sequence number, replacing its own partial
-output.
+rest, and writes only these counts. Merging a load that is already recorded does
+nothing; a load interrupted before its record is written is redone under the same
+number, replacing its own partial output.
 """
 
 from __future__ import annotations
@@ -27,14 +25,18 @@ from pyspark.sql import functions as F
 from sparkmine.functions.dates import utc_date, within_utc_day
 from sparkmine.operators import baskets as B
 from sparkmine.sources.parsers import parse_sessions
+from sparkmine.streaming.change_log import MERGE_EVERY, ChangeLog
 
 
 class RuleStore:
     """Stored occurrence supports and pair counts of merged sessions."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, merge_every: int = MERGE_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.merge_every = merge_every
+        self._supports = ChangeLog(spark, self._path("support_log"), ["item"], "support", totals=False)
+        self._pairs = ChangeLog(spark, self._path("pair_log"), ["antecedent", "consequent"], "pair_count", totals=False)
 
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -55,9 +57,6 @@ class RuleStore:
             return []
         return sorted(((r.load_id, r.seq) for r in table.collect()), key=lambda t: t[1])
 
-    def _snapshot(self, name: str, seq: int) -> DataFrame | None:
-        return self._read(name, f"seq={seq}") if seq > 0 else None
-
     def merge_load(self, load_id: str, rows: DataFrame) -> bool:
         """Merge raw browsing ``rows`` as load ``load_id``; ``False`` if that
         load was merged before."""
@@ -74,40 +73,30 @@ class RuleStore:
         # Count exactly the sessions recorded for this load.
         fresh = self._read("sessions", f"load_id={load_id}")
         new_baskets = sessions.join(fresh, "session_id", "left_semi")
-        supports = _upsert(self._snapshot("supports", seq - 1), B.item_support(new_baskets), ["item"], "support")
-        pairs = _upsert(
-            self._snapshot("pairs", seq - 1), B.pair_counts(new_baskets), ["antecedent", "consequent"], "pair_count",
-        )
-        supports.write.mode("overwrite").parquet(self._path("supports", f"seq={seq}"))
-        pairs.write.mode("overwrite").parquet(self._path("pairs", f"seq={seq}"))
+        self._supports.write(B.item_support(new_baskets), seq)
+        self._pairs.write(B.pair_counts(new_baskets), seq)
         record = self.spark.createDataFrame([(load_id, seq)], "load_id string, seq int")
         record.write.mode("append").parquet(self._path("loads"))
+        if seq % self.merge_every == 0:
+            self._supports.merge(seq)
+            self._pairs.merge(seq)
         return True
 
     def supports(self) -> DataFrame:
-        seq = len(self.loads())
-        snap = self._snapshot("supports", seq)
-        return snap if snap is not None else self.spark.createDataFrame([], "item string, support bigint")
+        counts = self._supports.read(len(self.loads()))
+        return counts if counts is not None else self.spark.createDataFrame([], "item string, support bigint")
 
     def pair_counts(self) -> DataFrame:
-        seq = len(self.loads())
-        snap = self._snapshot("pairs", seq)
-        if snap is None:
+        counts = self._pairs.read(len(self.loads()))
+        if counts is None:
             return self.spark.createDataFrame([], "antecedent string, consequent string, pair_count bigint")
-        return snap
+        return counts
 
     def rules(self, threshold: int = B.DEFAULT_THRESHOLD) -> DataFrame:
         """Rule confidence from the stored counts."""
         return B.rules_from_counts(self.pair_counts(), self.supports(), threshold)
 
 
-def _upsert(previous: DataFrame | None, delta: DataFrame, keys: list[str], value: str) -> DataFrame:
-    if previous is None:
-        return delta
-    merged = previous.withColumnRenamed(value, "_old").join(delta.withColumnRenamed(value, "_new"), keys, "full_outer")
-    return merged.select(*keys, (F.coalesce("_old", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias(value))
-
-
 def merge_by_load_day(store: RuleStore, rows: DataFrame) -> list[str]:
     """Split raw browsing rows into loads by the UTC date of ``loaded_at`` and
     merge them oldest first; returns the load ids merged now."""

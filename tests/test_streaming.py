@@ -7,6 +7,7 @@ from sparkmine.operators import baskets as B
 from sparkmine.operators import text as T
 from sparkmine.sources.tables import BOOK_LINES, BROWSE_SESSIONS
 from sparkmine.streaming import counts as S
+from sparkmine.streaming.change_log import ChangeLog
 from sparkmine.streaming.incremental import RuleStore
 
 DAY = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -54,7 +55,7 @@ def test_word_count_stream(spark, scratch_dir):
     src, table, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "table", "ckpt"))
     lines = [(0, 1, 1, "﻿The the"), (1, 1, 2, "café THE"), (2, 1, 3, "")]
     _write(spark, lines[:2], BOOK_LINES, f"{src}/a")
-    S.run_to_end(S.start_word_count(spark, f"{src}/*", table, ckpt))
+    S.run_to_end(S.start_word_count(spark, f"{src}/*", table, ckpt, merge_every=1))
     _write(spark, lines[2:] + [(3, 1, 4, "x the")], BOOK_LINES, f"{src}/b")
     S.run_to_end(S.start_word_count(spark, f"{src}/*", table, ckpt))
     got = {r.word: r.n for r in S.current_counts(spark, table, ["word"], "n").collect()}
@@ -68,7 +69,7 @@ def test_rule_store_is_idempotent(spark, scratch_dir):
         _session(2, "a c", 0, 1), _session(4, "Total a", 1, 2), _session(5, "", 2, 2),
     ]
     df = spark.createDataFrame(rows, BROWSE_SESSIONS)
-    store = RuleStore(spark, os.path.join(scratch_dir, "store"))
+    store = RuleStore(spark, os.path.join(scratch_dir, "store"), merge_every=2)
     for day in range(3):
         load = df.where(F.to_date("loaded_at") == F.lit((DAY + dt.timedelta(days=day)).date()))
         assert store.merge_load(f"d{day}", load)
@@ -77,3 +78,22 @@ def test_rule_store_is_idempotent(spark, scratch_dir):
         [(["a", "a", "b"],), (["a", "c"],), (["a", "b", "c"],), (["Total", "a"],), ([],)], "items array<string>"), 0)
     got = sorted(map(tuple, store.rules(0).collect()))
     assert got == sorted(map(tuple, batch.collect()))
+
+
+def test_change_log_reads_only_what_follows_the_last_merge(spark, scratch_dir):
+    def change(*rows):
+        return spark.createDataFrame(rows, "key string, n long")
+
+    for totals, want in ((False, {"a": 17, "b": 5, "c": 1}), (True, {"a": 9, "b": 3, "c": 1})):
+        log = ChangeLog(spark, f"{scratch_dir}/{totals}", ["key"], "n", totals)
+        assert log.read() is None
+        log.write(change(("a", 8), ("b", 2)), 0)
+        log.write(change(("b", 100)), 1)
+        # A change that is written again replaces the former one, also after a merge.
+        log.merge(1)
+        log.write(change(("b", 3)), 1)
+        log.merge(1)
+        log.write(change(("a", 9), ("c", 1)), 2)
+        assert {r.key: r.n for r in log.read().collect()} == want
+        assert {r.key: r.n for r in log.read(upto=1).collect()} == {"a": 8, "b": want["b"]}
+        assert len({file.rsplit("/", 2)[1] for file in log.read().inputFiles()}) == 2
