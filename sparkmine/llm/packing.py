@@ -74,12 +74,19 @@ def pack_documents(docs: DataFrame, vocabulary: str, longest: int = SEQUENCE_TOK
         .withColumn("task", F.spark_partition_id()),
         "sequences", partition_by=("length",),
     )
-    # A row for each task and power of two says where that task's numbers start:
-    # at most twelve short rows a task, so this may be broadcast.
-    before = Window.orderBy(F.desc("length"), "task").rowsBetween(Window.unboundedPreceding, -1)
+    # A row for each task and power of two says where that task's numbers start. It is
+    # stored, so that Spark knows its size and broadcasts it only if it is small.
     counts = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("pieces"))
-    firsts = counts.select("length", "task", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("first"))
-    return pieces.join(F.broadcast(firsts), ["length", "task"]).select(
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    longer = counts.groupBy("length").agg(F.sum("pieces").alias("pieces")).select(
+        "length", F.coalesce(F.sum("pieces").over(earlier.orderBy(F.desc("length"))), F.lit(0)).alias("longer"),
+    )
+    in_length = F.coalesce(F.sum("pieces").over(earlier.partitionBy("length").orderBy("task")), F.lit(0))
+    firsts = written(
+        counts.withColumn("before", in_length).join(longer, "length").select("length", "task", (F.col("longer") + F.col("before")).alias("first")),
+        "sequence_starts",
+    )
+    return pieces.join(firsts, ["length", "task"]).select(
         "doc_id", "start", "length", "ids", "doc_tokens", (F.col("first") + F.col("in_task")).alias("sequence_id"),
     )
 
