@@ -24,6 +24,10 @@ MASKS = (
     "11101111", "111010001011", "10100110111", "1101010010011", "11101100011", "1100000111101", "1111100000101",
 )
 
+# The same for whole items of 8 to 12 words. Shorter ones are found word for word.
+SHORT_MASKS = ("110111", "11010011", "11100011")
+SHORT_WORDS = 8
+
 # A passage is a run of at least this many words (or the whole item) of which this
 # share is equal, word for word: four for each changed one.
 PASSAGE_WORDS = 13
@@ -48,6 +52,13 @@ def folded_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield first, end, run_hashes(data, starts, ends), firsts
 
 
+def item_masks(words: int) -> tuple[str, ...]:
+    """The masks that find an item of so many words."""
+    if words >= PASSAGE_WORDS:
+        return MASKS
+    return SHORT_MASKS if words >= SHORT_WORDS else ("1" * words,) if words else ()
+
+
 def masked_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of each run of ``len(mask)`` words, by its first word."""
     count = len(words) - len(mask) + 1
@@ -81,11 +92,15 @@ class PassageFinder:
         for first, end, words, firsts in folded_words(pa.array([text for _, text in items], pa.string())):
             self._words += [words[firsts[row - first]:firsts[row - first + 1]] for row in range(first, end)]
         self._seeds = []
-        for mask in MASKS:
-            hashes = [masked_hashes(words, mask) for words in self._words]
-            item = np.repeat(np.arange(len(hashes)), [len(one) for one in hashes])
-            place = np.concatenate([np.arange(len(one)) for one in hashes]) if hashes else np.zeros(0, dtype=np.int64)
-            hashes = np.concatenate(hashes) if hashes else np.zeros(0, dtype=np.uint64)
+        by_mask: dict[str, list[int]] = {}
+        for at, words in enumerate(self._words):
+            for mask in item_masks(len(words)):
+                by_mask.setdefault(mask, []).append(at)
+        for mask, items_of_mask in by_mask.items():
+            hashes = [masked_hashes(self._words[at], mask) for at in items_of_mask]
+            item = np.repeat(items_of_mask, [len(one) for one in hashes])
+            place = np.concatenate([np.arange(len(one)) for one in hashes])
+            hashes = np.concatenate(hashes)
             order = np.argsort(hashes, kind="stable")
             table = np.zeros(1 << _TABLE_BITS, dtype=bool)
             table[hashes >> np.uint64(64 - _TABLE_BITS)] = True
@@ -94,7 +109,7 @@ class PassageFinder:
     def _shifts(self, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Distinct (row, item, shift): the item's first word would stand at the
         row's word ``shift``."""
-        found = []
+        found = [np.zeros((0, 3), dtype=np.int64)]
         for mask, hashes, items, places, table in self._seeds:
             own = masked_hashes(words, mask)
             at = np.flatnonzero(table[own >> np.uint64(64 - _TABLE_BITS)])
@@ -104,7 +119,11 @@ class PassageFinder:
             at = np.repeat(at, sizes)
             rows = np.searchsorted(firsts, at, side="right") - 1
             inside = at + len(mask) <= firsts[rows + 1] if len(at) else np.zeros(0, dtype=bool)
-            found.append(np.stack([rows, items[seeds], at - firsts[rows] - places[seeds]], axis=1)[inside])
+            shifts = np.stack([rows, items[seeds], at - firsts[rows] - places[seeds]], axis=1)[inside]
+            if "0" not in mask and len(mask) < SHORT_WORDS:
+                # The whole item word for word: its first place in the text will do.
+                shifts = shifts[np.unique(shifts[:, :2], axis=0, return_index=True)[1]]
+            found.append(shifts)
         return np.unique(np.concatenate(found), axis=0)
 
     def find(self, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
@@ -142,8 +161,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark passages in ``docs`` (doc_id, text).
 
     One row for each document and item that meet: doc_id, item_id, start (the
-    words before the passage), length and equal (words). Items shorter than a
-    mask (8 words) are not looked for, as so few words also meet by chance.
+    words before the passage), length and equal (words). Items under 13 words are
+    found as a whole, with one changed word in five from 8 words on and word for
+    word below. So a benchmark item of one common word is found in every text that
+    has the word: leave such items out of ``benchmark`` if that is not wanted.
     Null and empty texts hold no passage; rows that repeat a document repeat its
     passages.
     """
@@ -164,7 +185,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark passage."""
+    """The rows of ``docs`` whose text holds no benchmark passage, by the rules of
+    :func:`find_passages`. Null and empty texts stay; repeated rows stay or go
+    together, and all columns are kept as they are."""
     for finder in item_blocks(benchmark):
         def clean(batches: Iterator[pa.RecordBatch], finder: PassageFinder = finder) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -184,4 +207,5 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` without the rows that hold a passage of the folder's benchmark."""
     return drop_contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

@@ -214,12 +214,33 @@ def test_changes_near_the_ends_keep_a_passage_whole(spark):
     assert sorted((row["doc_id"], row["start"], row["length"], row["equal"]) for row in found) == [(at, 1, 15, 14) for at in range(15)]
 
 
+def test_short_items_are_found_whole(spark):
+    # Items of 1 to 12 words, each in a text of its own with every single word changed in turn.
+    items = {size: [f"i{size}w{at}" for at in range(size)] for size in range(1, 13)}
+    rows = [(100 * size, " ".join(["before", *words, "after", *words])) for size, words in items.items()]
+    rows += [(100 * size + at + 1, " ".join([*words[:at], "other", *words[at + 1:]])) for size, words in items.items() for at in range(size)]
+    texts = spark.createDataFrame([*rows, (1, None), (2, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(size, " ".join(words)) for size, words in items.items()], "item_id long, text string")
+    found = decontamination.find_passages(texts, benchmark).collect()
+    want = {(doc_id, doc_id // 100) for doc_id, _ in rows if doc_id % 100 == 0 or doc_id >= 800}
+    assert len(found) == len(want) and {(row["doc_id"], row["item_id"]) for row in found} == want
+    assert {row["doc_id"] for row in decontamination.drop_contaminated(texts, benchmark).collect()} == (
+        {doc_id for doc_id, _ in rows} | {1, 2}) - {doc_id for doc_id, _ in want}
+
+
+def test_an_empty_benchmark_leaves_all_documents(spark):
+    texts = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    assert decontamination.find_passages(texts, benchmark).count() == 0
+    assert decontamination.drop_contaminated(texts, benchmark).count() == 2
+
+
 def test_a_mask_fits_every_passage():
     # A run of 26 words or more parts into two of 13 or more, of which one has the share as well.
-    for size in range(13, 26):
+    for size in range(decontamination.SHORT_WORDS, 26):
         changed = np.array(list(combinations(range(size), size // 5)))
         hit = np.zeros(len(changed), dtype=bool)
-        for mask in decontamination.MASKS:
+        for mask in decontamination.item_masks(size):
             for place in range(size - len(mask) + 1):
                 used = np.zeros(size, dtype=bool)
                 used[place:place + len(mask)] = [one == "1" for one in mask]
