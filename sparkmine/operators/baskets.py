@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.ordinal import with_ordinal
 from sparkmine.functions.ranking import top_n, top_n_per_group
+from sparkmine.session import stored_once
 
 DEFAULT_THRESHOLD = 100
 DEFAULT_TOP = 15
@@ -211,6 +212,65 @@ def recommend_unseen(seen: DataFrame, rules: DataFrame, owner: str, n: int = DEF
     return ranked.select(owner, F.col("rank").cast("int"), "item", "_best.antecedent", (-F.col("_best.loss")).alias("confidence"))
 
 
+def popular_unseen(seen: DataFrame, supports: DataFrame, owner: str, n: int = DEFAULT_TOP) -> DataFrame:
+    """``(owner, rank, item)``: for each owner the ``n`` items of highest support
+    that it has not seen, ties to the first code.
+
+    ``seen`` holds ``(owner, item)``. An owner that has seen ``m`` items finds its
+    ``n`` among the first ``n + m`` places of the common ranking, so it asks for
+    those places only. The first places are asked for by all owners; adaptive
+    execution sees that skew in the join's input and splits it.
+    """
+    own = seen.select(owner, "item").distinct()
+    places = with_ordinal(supports.withColumn("_order", F.struct(-F.col("support"), "item")), "_order", "_place").select("item", "_place")
+    asked = own.groupBy(owner).agg(F.count(F.lit(1)).alias("_seen")).select(
+        owner, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_seen") + (n - 1))).alias("_place"),
+    )
+    unseen = asked.join(places, "_place").join(own, [owner, "item"], "left_anti")
+    return top_n_per_group(unseen, owner, [F.col("_place").asc()], n).select(owner, F.col("rank").cast("int"), "item")
+
+
+def item_set_rules(baskets: DataFrame, threshold: int = DEFAULT_THRESHOLD, n: int = DEFAULT_TOP) -> DataFrame:
+    """``(items, rank, consequent, set_count, support, confidence)``: for every set of
+    two or more codes that more than ``threshold`` baskets hold, the ``n`` further
+    codes that most often come with the whole set, ties to the first code.
+
+    Sets grow by one code a round. A round counts each frequent set together with
+    every other code of its baskets; these counts are the set's rules, and those
+    above the threshold are the frequent sets of the next round. A set is reached
+    once, by adding its codes in order, and as its parts are at least as frequent as
+    itself none is missed. Equal baskets are counted as one. Null baskets hold nothing.
+    """
+    whole = (
+        baskets.select(F.array_sort(F.array_distinct("items")).alias("_all")).where(F.size("_all") > 1)
+        .groupBy("_all").agg(F.count(F.lit(1)).alias("_times"))
+    )
+    sets = frequent_items(item_support(baskets, distinct=True), threshold).select(F.array("item").alias("items"), "support")
+    single = F.explode(F.transform("_all", lambda code: F.array(code))).alias("items")
+    holders = stored_once(whole.select("*", single).join(sets, "items", "left_semi"))
+    rules = []
+    while True:
+        counts = stored_once(
+            holders.select("items", "_times", F.explode(F.array_except("_all", "items")).alias("consequent"))
+            .groupBy("items", "consequent").agg(F.sum("_times").alias("set_count"))
+        )
+        rules.append(top_n_per_group(counts.join(sets, "items"), "items", [F.col("set_count").desc(), F.col("consequent").asc()], n))
+        later = F.col("consequent") > F.element_at("items", -1)
+        grown = F.concat("items", F.array("consequent")).alias("items")
+        sets = stored_once(counts.where(later & (F.col("set_count") > threshold)).select(grown, F.col("set_count").alias("support")))
+        if sets.isEmpty():
+            break
+        holders = stored_once(
+            holders.select("*", F.explode("_all").alias("consequent")).where(later).select("_all", "_times", grown)
+            .join(sets, "items", "left_semi")
+        )
+    # The first round's sets are single codes.
+    return reduce(DataFrame.unionByName, rules).where(F.size("items") > 1).select(
+        "items", F.col("rank").cast("int"), "consequent", "set_count", "support",
+        F.try_divide(F.col("set_count").cast("double"), F.col("support")).alias("confidence"),
+    )
+
+
 def itemset_confidence(
     baskets: DataFrame, size: int = 2, threshold: int = DEFAULT_THRESHOLD, distinct: bool = False,
 ) -> DataFrame:

@@ -25,9 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.hashing import uniform
+from sparkmine.functions.ranking import top_n_per_group
 
 Centers = list[list[float]]
 
+# Scores are ranked after rounding to this many decimals.
+SCORE_DIGITS = 9
+
 
 @dataclass
 class KMeansResult:
@@ -215,6 +219,42 @@ def costs(points: DataFrame, runs: Mapping[str, Centers]) -> DataFrame:
     )
 
 
+def cluster_means(points: DataFrame, runs: Mapping[str, Centers]) -> DataFrame:
+    """``(run, cluster, points, coordinate, mean)``: the number and the mean of the
+    points nearest to each centre, by coordinate from 0. Clusters without points are
+    left out. Tasks pass on one row of sums for each cluster."""
+    dim = len(next(iter(runs.values()))[0])
+    fn, schema = _partial_sums(runs, dim)
+    sums = points.select("vector").mapInArrow(fn, schema).groupBy("run", "cluster").agg(
+        F.sum("n").alias("points"), F.array(*[F.sum(f"s{j}") for j in range(dim)]).alias("sums"),
+    )
+    return sums.select("run", "cluster", "points", F.posexplode("sums").alias("coordinate", "_sum")).select(
+        "run", "cluster", "points", "coordinate", (F.col("_sum") / F.col("points")).alias("mean"),
+    )
+
+
+def distinctive_coordinates(points: DataFrame, runs: Mapping[str, Centers], n: int = 5) -> DataFrame:
+    """``(run, cluster, rank, coordinate, mean, score, points)``: the ``n`` coordinates
+    that set each cluster's points apart from all points.
+
+    The score is the distance of the cluster's mean from the overall one in standard
+    deviations, negative where the cluster lies below; ties in its size go to the lower
+    coordinate. Coordinates that are the same everywhere tell nothing and are left out.
+    """
+    overall = (
+        points.select(F.posexplode("vector").alias("coordinate", "_x")).groupBy("coordinate")
+        .agg(F.avg("_x").alias("_mean"), F.stddev_pop("_x").alias("_deviation"), F.min("_x").alias("_min"), F.max("_x").alias("_max"))
+        .where(F.col("_min") < F.col("_max"))
+    )
+    scored = cluster_means(points, runs).join(overall, "coordinate").withColumn(
+        "score", F.try_divide(F.col("mean") - F.col("_mean"), F.col("_deviation")),
+    )
+    order = [F.round(F.abs("score"), SCORE_DIGITS).desc(), F.col("coordinate").asc()]
+    return top_n_per_group(scored, ["run", "cluster"], order, n).select(
+        "run", "cluster", F.col("rank").cast("int"), "coordinate", "mean", "score", "points",
+    )
+
+
 def cluster_membership(probes: DataFrame, centers: Centers, id_col: str = "id") -> DataFrame:
     """``(id, cluster, is_member)``: for each probe and centre ``k``, whether
     centre ``k`` and the probe are assigned to the same cluster."""

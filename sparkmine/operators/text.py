@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.ranking import top_n, top_n_per_group
 from sparkmine.functions.text import WORD_PATTERN, words
+from sparkmine.session import stored_once
 from sparkmine.sources.parsers import strip_bom
 
 
@@ -54,13 +55,30 @@ def group_words(lines: DataFrame, value: str = "uno", lowercase: bool = True) ->
     return counts.select("word", F.array_repeat(F.lit(value), F.col("n").cast("int")).alias("values"))
 
 
-def top_words_per_group(lines: DataFrame, group: str, n: int = 10, lowercase: bool = True) -> DataFrame:
-    """``(group, rank, word, n)``: the ``n`` most frequent words of each group;
-    ties go to the word first in code-point order."""
-    counts = (
+def word_count_per_group(lines: DataFrame, group: str, lowercase: bool = True) -> DataFrame:
+    """``(group, word, n)``: occurrences of each word in each group of lines."""
+    return (
         lines.select(group, F.explode(words(F.col("text"), lowercase)).alias("word"))
         .groupBy(group, "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def word_weights(lines: DataFrame, group: str) -> DataFrame:
+    """``(group, word, weight)``: how strongly a word marks a group: its occurrences
+    there times ``ln(groups / groups with the word)``, over the groups with words.
+    Words of all groups weigh nothing and are left out."""
+    counts = stored_once(word_count_per_group(lines, group))
+    groups = counts.select(group).distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_groups")).where(F.col("_groups") < groups)
+    return counts.join(spread, "word").select(
+        group, "word", (F.col("n") * F.log(F.lit(float(groups)) / F.col("_groups"))).alias("weight"),
+    )
+
+
+def top_words_per_group(lines: DataFrame, group: str, n: int = 10, lowercase: bool = True) -> DataFrame:
+    """``(group, rank, word, n)``: the ``n`` most frequent words of each group;
+    ties go to the word first in code-point order."""
+    counts = word_count_per_group(lines, group, lowercase)
     ranked = top_n_per_group(counts, group, [F.col("n").desc(), F.col("word").asc()], n)
     return ranked.select(group, "rank", "word", "n")

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.operators import ratings as R
 from sparkmine.operators import text as T
+from sparkmine.session import stored_once
 from sparkmine.sources.sinks import result_path, write_table
 from sparkmine.sources.tables import read_table
 
@@ -61,6 +63,15 @@ def top_words_per_book(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
     return T.top_words_per_group(lines(spark, tables_dir), "book_id", n)
 
 
+def similar_books(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` books most like each book in their choice of words: the cosine of
+    the words' weights, which are high for words that few books use. Books that use
+    no word of their own kind are left out."""
+    weights = T.word_weights(lines(spark, tables_dir), "book_id")
+    units = stored_once(R.unit_rows(weights.toDF("row_id", "col_id", "value")))
+    return R.nearest_units(units, n).select(F.col("id_a").alias("book_id"), "rank", F.col("id_b").alias("other_id"), "similarity")
+
+
 _TOKENS = r"""
 WITH tok AS (
   SELECT line_id, book_id, unnest(regexp_extract_all(text, '[A-Za-z0-9_'']+')) AS raw_word,
@@ -83,3 +94,22 @@ SELECT book_id, rank, word, n FROM (
   SELECT book_id, word, n, (row_number() OVER (PARTITION BY book_id ORDER BY n DESC, word))::INT AS rank
   FROM (SELECT book_id, lower(raw_word) AS word, count(*)::BIGINT AS n FROM tok GROUP BY 1, 2))
 WHERE rank <= 10"""
+
+SIMILAR_BOOKS_SQL = _TOKENS + """
+, counts AS (
+  SELECT book_id, lower(raw_word) AS word, count(*) AS n FROM tok GROUP BY 1, 2
+), weights AS (
+  SELECT book_id, word, n * ln((SELECT count(DISTINCT book_id) FROM counts)::DOUBLE / count(*) OVER (PARTITION BY word)) AS w
+  FROM counts
+), norms AS (
+  SELECT book_id, sqrt(sum(w * w)) AS norm FROM weights GROUP BY 1 HAVING sum(w * w) > 0
+), dots AS (
+  SELECT a.book_id, b.book_id AS other_id, sum(a.w * b.w) AS dot FROM weights a JOIN weights b USING (word) GROUP BY 1, 2
+), pairs AS (
+  SELECT a.book_id, b.book_id AS other_id, coalesce(dot, 0) / (a.norm * b.norm) AS similarity
+  FROM norms a JOIN norms b ON a.book_id <> b.book_id
+  LEFT JOIN dots d ON d.book_id = a.book_id AND d.other_id = b.book_id
+)
+SELECT book_id, rank, other_id, similarity FROM (
+  SELECT *, (row_number() OVER (PARTITION BY book_id ORDER BY round(similarity, 9) DESC, other_id))::INT AS rank FROM pairs)
+WHERE rank <= 5"""

@@ -12,10 +12,14 @@ check of the Spark plans.
 
 from __future__ import annotations
 
+import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import baskets as B
+from sparkmine.session import stored_once
 from sparkmine.sources.parsers import parse_sessions as _parse_sessions
 from sparkmine.sources.sinks import result_path, write_table, write_text_lines
 from sparkmine.sources.tables import read_table
@@ -24,6 +28,11 @@ from sparkmine.streaming.incremental import RuleStore, merge_by_load_day
 THRESHOLD = B.DEFAULT_THRESHOLD
 TOP = B.DEFAULT_TOP
 
+# A set of items counts as frequent only above this share of all sessions, too.
+SETS_PER_SESSIONS = 1000
+# Suggestions are learnt from the sessions before this moment and judged by the others.
+LEARNT_BEFORE = datetime.datetime(2026, 3, 25, tzinfo=datetime.timezone.utc)
+
 
 def sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One basket per distinct session (lazy)."""
@@ -124,6 +133,52 @@ def triple_rule_confidence(spark: SparkSession, tables_dir: str, threshold: int
     return B.itemset_confidence(sessions(spark, tables_dir), size=3, threshold=threshold)
 
 
+def item_set_rules(spark: SparkSession, tables_dir: str, n: int = TOP, threshold: int = THRESHOLD) -> DataFrame:
+    """What else goes with a whole set of items viewed together: the ``n`` best
+    further items of every set of two or more that is in over ``threshold`` sessions
+    and in over a thousandth of them all."""
+    baskets = stored_once(sessions(spark, tables_dir).select("items"))
+    return B.item_set_rules(baskets, max(threshold, baskets.count() // SETS_PER_SESSIONS), n)
+
+
+def compare_item_suggestions_on_later_sessions(
+    spark: SparkSession, tables_dir: str, before: datetime.datetime = LEARNT_BEFORE, n: int = TOP, threshold: int = THRESHOLD,
+) -> DataFrame:
+    """How many suggested items visitors did view later, for suggestions by rules and
+    by plain popularity.
+
+    Both are learnt from the sessions that started before ``before``, anonymous ones
+    included, and judged on the visitors who had viewed something by then and viewed
+    something new afterwards. Two rows: method, tested (visitors), suggested, hits
+    (suggested items among the visitor's new ones) and visitors_hit.
+    """
+    baskets = stored_once(sessions(spark, tables_dir).select("visitor_id", "items", (
+        F.col("started_at") < F.timestamp_seconds(F.lit(before.timestamp()))).alias("early")))
+    early = baskets.where("early")
+    viewed = baskets.where("visitor_id is not null").select("visitor_id", F.explode("items").alias("item"), "early")
+    first = viewed.groupBy("visitor_id", "item").agg(F.max("early").alias("early"))
+    known, new = first.where("early").drop("early"), first.where("not early").drop("early")
+    new = stored_once(new.join(known, "visitor_id", "left_semi"))
+    seen = stored_once(known.join(new, "visitor_id", "left_semi"))
+    suggested = {
+        "rules": B.recommend_unseen(seen, B.rule_confidence(early, threshold), "visitor_id", n),
+        "popular": B.popular_unseen(seen, B.item_support(early), "visitor_id", n),
+    }
+    found = reduce(DataFrame.unionByName, [
+        items.select(F.lit(method).alias("method"), "visitor_id", "item") for method, items in suggested.items()
+    ])
+    per_visitor = (
+        found.join(new.withColumn("_new", F.lit(1)), ["visitor_id", "item"], "left")
+        .groupBy("method", "visitor_id").agg(F.count(F.lit(1)).alias("suggested"), F.count("_new").alias("hits"))
+    )
+    totals = per_visitor.groupBy("method").agg(
+        F.sum("suggested").alias("suggested"), F.sum("hits").alias("hits"), F.count_if(F.col("hits") > 0).alias("visitors_hit"),
+    )
+    tested = new.select("visitor_id").distinct().count()
+    methods = spark.createDataFrame([(method, tested) for method in suggested], "method string, tested bigint")
+    return methods.join(totals, "method", "left").na.fill(0)
+
+
 def incremental_rule_confidence(
     spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD, store_dir: str | None = None,
 ) -> DataFrame:
@@ -224,3 +279,40 @@ RECOMMEND_ITEMS_FOR_VISITORS_SQL = _BASKETS + """
 SELECT visitor_id, rank, item, antecedent, confidence FROM (
   SELECT *, (row_number() OVER (PARTITION BY visitor_id ORDER BY confidence DESC, item))::INT AS rank
   FROM options WHERE best = 1) WHERE rank <= 15"""
+
+COMPARE_ITEM_SUGGESTIONS_ON_LATER_SESSIONS_SQL = r"""
+WITH baskets AS (
+  SELECT session_id, any_value(visitor_id) AS visitor_id, any_value(started_at) < TIMESTAMPTZ '2026-03-25 00:00:00+00' AS early,
+         regexp_extract_all(any_value(items), '[^ \t\r\n]+') AS items
+  FROM browse_sessions GROUP BY session_id
+), pos AS (
+  SELECT session_id, visitor_id, early, unnest(items) AS item, unnest(range(len(items))) AS i FROM baskets
+), known AS (
+  SELECT DISTINCT visitor_id, item FROM pos WHERE early AND visitor_id IS NOT NULL
+), fresh AS (
+  SELECT DISTINCT visitor_id, item FROM pos WHERE NOT early AND visitor_id IN (SELECT visitor_id FROM known)
+  EXCEPT SELECT visitor_id, item FROM known
+), seen AS (
+  SELECT * FROM known WHERE visitor_id IN (SELECT visitor_id FROM fresh)
+), supports AS (
+  SELECT item, count(*) AS support FROM pos WHERE early GROUP BY item
+), rules AS (
+  SELECT a.item AS antecedent, b.item AS item, count(*)::DOUBLE / any_value(s.support) AS confidence
+  FROM pos a JOIN pos b ON a.session_id = b.session_id AND a.i <> b.i AND a.early
+  JOIN supports s ON s.item = a.item WHERE s.support > 100 GROUP BY 1, 2
+), scores AS (
+  SELECT 'rules' AS method, visitor_id, r.item, max(confidence) AS score
+  FROM seen s JOIN rules r ON r.antecedent = s.item GROUP BY 2, 3
+  UNION ALL
+  SELECT 'popular', visitor_id, item, support FROM (SELECT DISTINCT visitor_id FROM seen), supports
+), suggested AS (
+  SELECT s.* FROM scores s ANTI JOIN seen USING (visitor_id, item)
+  QUALIFY row_number() OVER (PARTITION BY method, visitor_id ORDER BY score DESC, s.item) <= 15
+), hits AS (
+  SELECT method, s.visitor_id, f.item FROM suggested s JOIN fresh f USING (visitor_id, item)
+)
+SELECT method, (SELECT count(DISTINCT visitor_id) FROM fresh) AS tested,
+       (SELECT count(*) FROM suggested s WHERE s.method = m.method) AS suggested,
+       (SELECT count(*) FROM hits h WHERE h.method = m.method) AS hits,
+       (SELECT count(DISTINCT visitor_id) FROM hits h WHERE h.method = m.method) AS visitors_hit
+FROM (VALUES ('rules'), ('popular')) m(method)"""

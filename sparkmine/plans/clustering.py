@@ -116,6 +116,13 @@ def kmeans_membership(
     return K.cluster_membership(chosen, result.centers[seed_set], "point_id").withColumnRenamed("point_id", "probe_id")
 
 
+def describe_clusters(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """What each fitted cluster stands for: its size and the ``n`` coordinates in
+    which its points differ most from all points, per seed set."""
+    found = K.distinctive_coordinates(points(spark, tables_dir), fit(spark, tables_dir).centers, n)
+    return found.withColumnRenamed("run", "seed_set")
+
+
 def kmeans_random_init(spark: SparkSession, tables_dir: str, k: int = K_CLUSTERS, seed: int = 42) -> DataFrame:
     """k-means with ``k`` clusters and twenty rounds from ``k`` random points."""
     result = K.kmeans_random(points(spark, tables_dir), k, MAX_ITER, seed, "point_id")

@@ -1,7 +1,7 @@
 import json
 import random
 from collections import Counter
-from itertools import permutations
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +102,7 @@ def test_stripes_ordering(spark):
     (P.parse_sessions, P.PARSE_SESSIONS_SQL),
     (P.item_stripes_distinct, P.ITEM_STRIPES_DISTINCT_SQL),
     (P.recommend_items_for_visitors, P.RECOMMEND_ITEMS_FOR_VISITORS_SQL),
+    (P.compare_item_suggestions_on_later_sessions, P.COMPARE_ITEM_SUGGESTIONS_ON_LATER_SESSIONS_SQL),
 ])
 def test_matches_sql(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
@@ -144,3 +145,49 @@ def test_recommendations_reach_beyond_the_first_block_of_rules(spark):
     seen = spark.createDataFrame([(1, code) for code in ["a", *read]] + [(2, "a")], "visitor_id long, item string")
     got = B.recommend_unseen(seen, rules, "visitor_id", 3).orderBy("visitor_id", "rank").collect()
     assert [(r.visitor_id, r["item"]) for r in got] == [(1, code) for code in codes[len(read):][:3]] + [(2, code) for code in codes[:3]]
+
+
+def _set_rules(rows, threshold, n):
+    """The rules of every frequent set of two or more codes, by trying all sets."""
+    rows = [set(row or []) for row in rows]
+    codes = sorted(set().union(*rows))
+    want = {}
+    for size in range(2, len(codes) + 1):
+        for some in combinations(codes, size):
+            support = sum(row.issuperset(some) for row in rows)
+            if support <= threshold:
+                continue
+            counts = Counter(code for row in rows if row.issuperset(some) for code in row.difference(some))
+            best = sorted(counts.items(), key=lambda pair: (-pair[1], pair[0]))[:n]
+            want |= {(some, rank): (code, count, support, count / support) for rank, (code, count) in enumerate(best, 1)}
+    return want
+
+
+def test_item_set_rules_match_trying_all_sets(spark):
+    draw = random.Random(3)
+    # Repeated baskets, repeated codes, empty and null ones, upper case before lower.
+    rows = [[draw.choice("aaabbbccdeFg") for _ in range(draw.randrange(9))] for _ in range(60)] * 2 + [[], None, ["z"]]
+    for threshold, n in ((3, 15), (10, 2), (10 ** 6, 15)):
+        got = B.item_set_rules(_baskets(spark, rows), threshold, n).collect()
+        want = _set_rules(rows, threshold, n)
+        assert len(got) == len(want) and {(tuple(r["items"]), r["rank"]): tuple(r)[2:] for r in got} == want
+    assert any(len(some) > 3 for some, _ in _set_rules(rows, 3, 15))
+
+
+def test_item_set_rules_need_a_share_of_all_sessions(spark, odd_dir, monkeypatch):
+    support = {tuple(r["items"]): r.support for r in P.item_set_rules(spark, odd_dir).collect()}
+    assert support and min(support.values()) > 100
+    # All parts of a listed set are listed.
+    assert all(part in support for some in support for part in combinations(some, len(some) - 1) if len(part) > 1)
+    monkeypatch.setattr(P, "SETS_PER_SESSIONS", 50)
+    sessions = P.sessions(spark, odd_dir).count()
+    fewer = {tuple(r["items"]) for r in P.item_set_rules(spark, odd_dir).collect()}
+    assert fewer == {some for some, held in support.items() if held > sessions / 50}
+
+
+def test_popular_items_leave_out_seen_ones(spark):
+    seen = spark.createDataFrame([(1, "a"), (1, "b"), (1, "a"), (2, "c")], "visitor_id long, item string")
+    supports = spark.createDataFrame([("a", 9), ("d", 5), ("B", 5), ("b", 7), ("c", 1)], "item string, support long")
+    got = B.popular_unseen(seen, supports, "visitor_id", 2).orderBy("visitor_id", "rank").collect()
+    assert [tuple(r) for r in got] == [(1, 1, "B"), (1, 2, "d"), (2, 1, "a"), (2, 2, "b")]
+    assert B.popular_unseen(seen.limit(0), supports, "visitor_id", 2).count() == 0

@@ -110,3 +110,28 @@ def test_other_seedings(spark, sf001):
     cmp_rows = P.kmeans_seeding_comparison(spark, sf001).collect()
     assert {r.init_mode for r in cmp_rows} == {"random", "k-means||"}
     assert all(len(r.membership) == 10 and r.distance_cost > 0 for r in cmp_rows)
+
+
+def test_descriptions_match_the_assigned_points(spark, odd_dir):
+    got = {(r.seed_set, r.cluster, r["rank"]): tuple(r)[3:] for r in P.describe_clusters(spark, odd_dir).collect()}
+    rows = P.points(spark, odd_dir).collect()
+    every = np.array([r.vector for r in rows])
+    varied = np.flatnonzero(every.min(axis=0) < every.max(axis=0))
+    want = {}
+    for seed_set, centers in P.fit(spark, odd_dir).centers.items():
+        nearest = ((every[:, None, :] - np.array(centers)[None]) ** 2).sum(-1).argmin(axis=1)
+        for cluster in np.unique(nearest).tolist():
+            own = every[nearest == cluster]
+            scores = (own.mean(axis=0) - every.mean(axis=0))[varied] / every.std(axis=0)[varied]
+            for rank, at in enumerate(np.lexsort((varied, -np.abs(scores).round(9)))[:5], 1):
+                want[seed_set, cluster, rank] = (int(varied[at]), own[:, varied[at]].mean(), scores[at], len(own))
+    assert got.keys() == want.keys()
+    for key, row in want.items():
+        assert got[key][0] == row[0] and got[key][1:] == pytest.approx(row[1:], rel=1e-9, abs=1e-9)
+
+
+def test_descriptions_leave_out_equal_coordinates(spark):
+    # The last cluster has no points, and coordinate 1 is the same everywhere.
+    pts = _points(spark, [[0, 7, 1], [0, 7, 3], [4, 7, 1], [4, 7, 3]])
+    got = K.distinctive_coordinates(pts, {"a": [[0, 7, 2], [4, 7, 2], [99, 99, 99]]}).orderBy("cluster", "rank").collect()
+    assert [tuple(r)[1:] for r in got] == [(0, 1, 0, 0.0, -1.0, 2), (0, 2, 2, 2.0, 0.0, 2), (1, 1, 0, 4.0, 1.0, 2), (1, 2, 2, 2.0, 0.0, 2)]

@@ -56,6 +56,21 @@ def test_text_file_round_trip(spark, scratch_dir):
     (P.most_frequent_word_case_sensitive, P.MOST_FREQUENT_WORD_CASE_SENSITIVE_SQL),
     (P.word_occurrence_lists, P.WORD_OCCURRENCE_LISTS_SQL),
     (P.top_words_per_book, P.TOP_WORDS_PER_BOOK_SQL),
+    (P.similar_books, P.SIMILAR_BOOKS_SQL),
 ])
 def test_matches_sql(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_similar_books(spark, scratch_dir):
+    # Made-up books: 1 and 2 share a rare word, 3 has one of its own, 4 only the word
+    # of all books, 5 no word at all, and 6 repeats 1 in capitals.
+    books = [(1, "the whale whale sea"), (2, "the whale"), (3, "the lamp"), (4, "the the"), (5, "..."), (6, "THE WHALE WHALE SEA")]
+    rows = [(at, book, 0, line) for at, (book, line) in enumerate(books)]
+    spark.createDataFrame(rows, "line_id long, book_id long, line_no int, text string").coalesce(1).write.parquet(f"{scratch_dir}/book_lines.parquet")
+    got = {(r.book_id, r["rank"]): (r.other_id, round(r.similarity, 9)) for r in P.similar_books(spark, scratch_dir).collect()}
+    assert {book for book, _ in got} == {1, 2, 3, 6} and len(got) == 12
+    assert got[1, 1] == (6, 1.0) and got[6, 1] == (1, 1.0) and got[1, 2][0] == 2 and got[1, 3] == (3, 0.0)
+    # Equal similarities go by id, those of 0 included.
+    assert [got[2, rank][0] for rank in (1, 2, 3)] == [1, 6, 3]
+    assert [got[3, rank] for rank in (1, 2, 3)] == [(1, 0.0), (2, 0.0), (6, 0.0)]
