@@ -14,7 +14,8 @@ ones in any common order:
    most typical one, on the whole sets. The most typical set has the fewest rare
    shingles; where many copies were changed in different places, that is their original.
    This joins most alike sets. Then only sets of one entry that are not yet joined are
-   left to compare.
+   left to compare. Short sketches show of most unlike ones how much they differ, so
+   few whole sets are fetched for nothing.
 
 Copies count once: equal sets are one class from the start.
 """
@@ -41,6 +42,8 @@ SIMILARITY = 80
 FREQUENT = 32
 # Frequent shingles in a class, of a set in which all are frequent.
 CLASS_SIZE = 16
+# Bits of a sketch: as many longs as it takes.
+SKETCH_BITS = 512
 
 
 def least_shared(size: int, similarity: int) -> int:
@@ -58,6 +61,14 @@ def set_key(shingles: np.ndarray) -> np.uint64:
     return mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0]
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Each bit tells whether an odd number of the shingles falls on it. A shingle that
+    only one of two sets has changes one bit, so sketches never differ in more bits than
+    the sets in shingles."""
+    falls = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((falls & 1).astype(np.uint8)).view(np.int64)
+
+
 def rows_of(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
     """Each row of each batch, and its list of longs in column ``name`` as uint64."""
     for batch in batches:
@@ -93,13 +104,14 @@ def _counted(parts: list[np.ndarray]) -> pa.RecordBatch:
 
 def document_sets(docs: DataFrame, width: int, similarity: int) -> DataFrame:
     """Written table of every row's doc_id, text key, n_shingles and set key, and of the
-    shingles themselves where the set may have a partner. Empty sets have no key.
+    shingles themselves and their sketch where the set may have a partner. Empty sets
+    have no key.
     """
     shared = shared_prefixes(docs, width, similarity)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, kept = [], [], []
+            sizes, keys, kept, sketches = [], [], [], []
             for _, shingles in shingle_sets(batch["text"], width):
                 size = len(shingles)
                 sizes.append(size)
@@ -107,15 +119,17 @@ def document_sets(docs: DataFrame, width: int, similarity: int) -> DataFrame:
                 first = shingles[:2 * prefix_size(size, similarity) - 1] if size else shingles
                 # A partner may have fewer shingles, and so fewer in its prefix.
                 enough = prefix_size(least_shared(size, similarity), similarity) if size else 1
-                kept.append(shingles.view(np.int64) if shared.may_hold(first).sum() >= enough else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
-                names=["doc_id", "text_key", "n_shingles", "set_key", "shingles"],
-            )
+                partners = shared.may_hold(first).sum() >= enough
+                kept.append(shingles.view(np.int64) if partners else None)
+                sketches.append(sketch(shingles) if partners else None)
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                pa.array(kept, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())),
+            ], names=["doc_id", "text_key", "n_shingles", "set_key", "shingles", "sketch"])
 
     return written(map_batches(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text"),
-        sets, "doc_id long, text_key long, n_shingles long, set_key long, shingles array<long>",
+        sets, "doc_id long, text_key long, n_shingles long, set_key long, shingles array<long>, sketch array<long>",
     ), "sets")
 
 
@@ -180,6 +194,15 @@ def alike(a: Column, b: Column, similarity: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * similarity
 
 
+def may_be_alike(similarity: int) -> Column:
+    """Whether the sketches of a pair of sets differ in no more bits than alike sets of
+    their sizes may in shingles."""
+    differing = sum(
+        (F.bit_count(F.col("sketch_a")[at].bitwiseXOR(F.col("sketch_b")[at])) for at in range(SKETCH_BITS // 64)), F.lit(0),
+    )
+    return differing * (100 + similarity) <= (F.col("size_a") + F.col("size_b")) * (100 - similarity)
+
+
 def verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Those of ``pairs`` (a, b: set keys) whose whole sets are alike."""
     left, right = (sets.select(F.col("set_key").alias(side), F.col("shingles").alias(f"_{side}")) for side in "ab")
@@ -190,7 +213,8 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame, similarity: int) -> DataFrame:
-    """Links (a, b) between set keys that join what alike pairs join."""
+    """Links (a, b) between set keys that join what alike pairs join. ``sets`` holds one
+    row for each distinct set: set_key, shingles, sketch."""
     index = set_index(sets, similarity)
     neighbours = index.select("set_key", "size", F.explode(F.array("next", "typical")).alias("other")).where(
         (F.col("set_key") != F.col("other.set_key")) & alike(F.col("size"), F.col("other.size"), similarity),
@@ -214,14 +238,14 @@ def similar_sets(sets: DataFrame, similarity: int) -> DataFrame:
     open_entries = written(grouped.join(largest, "entry"), "open-entries")
     # Two sets meet below the least of the entries that they share.
     entries = open_entries.groupBy("set_key").agg(F.collect_list("entry").alias("entries"))
-    meeting = written(open_entries.join(entries, "set_key"), "meeting")
+    meeting = written(open_entries.join(entries.join(sets.select("set_key", "sketch"), "set_key"), "set_key"), "meeting")
     left, right = (
-        rows.select("entry", *(F.col(name).alias(f"{name}_{side}") for name in ("set_key", "size", "group", "entries")))
+        rows.select("entry", *(F.col(name).alias(f"{name}_{side}") for name in ("set_key", "size", "group", "entries", "sketch")))
         for rows, side in ((meeting.where("group != largest"), "a"), (meeting, "b"))
     )
     # Where both are outside the largest group, they meet from both sides.
     rest = paired_rows(left, right, "entry").where(
-        (F.col("group_a") != F.col("group_b")) & alike(F.col("size_a"), F.col("size_b"), similarity)
+        (F.col("group_a") != F.col("group_b")) & alike(F.col("size_a"), F.col("size_b"), similarity) & may_be_alike(similarity)
         & (F.array_min(F.array_intersect("entries_a", "entries_b")) == F.col("entry")),
     ).select(F.least("set_key_a", "set_key_b").alias("a"), F.greatest("set_key_a", "set_key_b").alias("b")).distinct()
     return first.union(written(verified(written(rest, "rest"), sets, similarity), "more-links"))
@@ -240,14 +264,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarit
 
 def _row_groups(docs: DataFrame, width: int, similarity: int) -> DataFrame:
     table = document_sets(docs, width, similarity)
-    sets = written(table.where("shingles is not null and set_key is not null").select("set_key", "shingles").dropDuplicates(["set_key"]), "distinct-sets")
+    sets = written(table.where("shingles is not null and set_key is not null").select("set_key", "shingles", "sketch").dropDuplicates(["set_key"]), "distinct-sets")
     groups = connected_components(similar_sets(sets, similarity))
     smallest = table.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("smallest"))
     named = written(smallest.join(groups, smallest["set_key"] == groups["node"], "left").select(
         "set_key", "smallest", F.coalesce("component", "set_key").alias("group"),
     ), "groups")
     ids = named.groupBy("group").agg(F.min("smallest").alias("component_id"))
-    return table.drop("shingles").join(named.join(ids, "group").select("set_key", "component_id"), "set_key", "left").select(
+    return table.drop("shingles", "sketch").join(named.join(ids, "group").select("set_key", "component_id"), "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "text_key",
     )
 

@@ -329,6 +329,16 @@ def test_near_duplicate_groups_match_all_pairs(spark, rows):
     assert near_duplicates.near_duplicate_groups(nothing(spark)).count() == 0
 
 
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    draw = np.random.default_rng(4)
+    for size in (0, 1, 40, 3000):
+        common, one, other = (np.unique(draw.integers(0, 1 << 64, count, dtype=np.uint64)) for count in (size, size // 9, 7))
+        a, b = np.union1d(common, one), np.union1d(common, other)
+        bits = np.bitwise_count((near_duplicates.sketch(a) ^ near_duplicates.sketch(b)).view(np.uint64)).sum()
+        assert 0 < bits <= len(np.setxor1d(a, b))
+    assert (near_duplicates.sketch(a) == near_duplicates.sketch(a[::-1])).all()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(at, at + 1) for at in range(40)] + [(100, at) for at in range(101, 160)] + [(7, 7), (500, 500)]
     found = {tuple(row) for row in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
