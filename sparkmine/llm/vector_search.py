@@ -120,8 +120,9 @@ def top_vectors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """
     stored, asked = written(packed(vectors, ROW_VECTORS), "vectors"), written(packed(queries, QUERIES), "queries")
     # Each row of vectors is in one lane and each block of queries in all of them,
-    # so that every two meet once.
-    lanes = max(1, stored.count())
+    # so that every two meet once. There are no more lanes than tasks, so the copies of
+    # the queries grow with the queries only.
+    lanes = max(1, min(stored.count(), int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     stored = stored.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
     asked = asked.select("size", F.col("ids").alias("query_ids"), F.col("values").alias("query_values"), F.explode(
         F.sequence(F.lit(0), F.lit(lanes - 1)),
@@ -139,7 +140,8 @@ def top_vectors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                     "query_id": np.repeat(query[0], real.sum(axis=1)), "vec_id": found[real], "score": scores[real],
                 })
 
-    met = map_batches(asked.join(stored, ["lane", "size"]), search, "query_id long, vec_id long, score long")
+    # Files of small integers look small to Spark, which would send all copies through the driver.
+    met = map_batches(asked.join(stored.hint("merge"), ["lane", "size"]), search, "query_id long, vec_id long, score long")
     return top_n_per_group(met, "query_id", [F.desc("score"), F.asc("vec_id")], k)
 
 

@@ -27,3 +27,10 @@ def test_blocks_with_low_bounds_are_not_scored():
     far = (np.arange(4, 8), np.full((4, 2), -9))
     ids, scores = search_blocks((np.array([99]), np.array([[1, 1]])), [far, near], 3)
     assert ids.tolist() == [[0, 1, 2]] and scores.tolist() == [[18, 18, 18]]
+
+
+def test_copies_of_the_queries_stay_out_of_the_driver(spark):
+    found = integer_vectors(spark.createDataFrame([(at, [at / 10, 1.0]) for at in range(40)], SCHEMA))
+    best = top_vectors(found, found, 2)
+    assert best.count() == 80
+    assert "Broadcast" not in best._jdf.queryExecution().executedPlan().toString()
