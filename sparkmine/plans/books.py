@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators import ratings as R
+from sparkmine.functions.ordinal import with_ordinal
 from sparkmine.operators import text as T
+from sparkmine.operators.row_neighbors import nearest_rows
 from sparkmine.session import stored_once
 from sparkmine.sources.sinks import result_path, write_table
 from sparkmine.sources.tables import read_table
@@ -67,9 +68,10 @@ def similar_books(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
     """The ``n`` books most like each book in their choice of words: the cosine of
     the words' weights, which are high for words that few books use. Books that use
     no word of their own kind are left out."""
-    weights = T.word_weights(lines(spark, tables_dir), "book_id")
-    units = stored_once(R.unit_rows(weights.toDF("row_id", "col_id", "value")))
-    return R.nearest_units(units, n).select(F.col("id_a").alias("book_id"), "rank", F.col("id_b").alias("other_id"), "similarity")
+    weights = stored_once(T.word_weights(lines(spark, tables_dir), "book_id"))
+    words = with_ordinal(weights.select("word").distinct(), "word", "col_id")
+    cells = weights.join(words, "word").select(F.col("book_id").alias("row_id"), "col_id", F.col("weight").alias("value"))
+    return nearest_rows(cells, words.count(), n, centred=False).select(F.col("id_a").alias("book_id"), "rank", F.col("id_b").alias("other_id"), "similarity")
 
 
 _TOKENS = r"""
