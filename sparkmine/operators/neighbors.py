@@ -3,8 +3,8 @@
 
 Exact search compares every probe with every vector. The probe vectors are a
 caller-chosen set, fetched in chunks of bounded size; each task streams its
-vectors in Arrow batches, computes the distances to the chunk with NumPy and
-keeps its own best ``k`` per probe, so the shuffle carries at most ``k`` rows
+vectors in Arrow batches, computes the distances to the chunk with NumPy, a slice
+of vectors at a time, and keeps its own best ``k`` per probe, so the shuffle carries at most ``k`` rows
 per probe and task before the final per-probe ranking.
 
 Hash search builds an index ``(table_id, id, bucket)``. A table's hash
@@ -33,10 +33,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.ranking import top_n_per_group
+from sparkmine.session import stored_once
 
 DEFAULT_K = 10
 # Probe vectors fetched per pass of exact search; bounds what each task holds.
 PROBE_CHUNK = 2048
+# Vectors compared with a chunk at once, whatever the size of the batches.
+SLICE_ROWS = 1024
 
 
 def _matrix(column: pa.Array, dim: int, dtype=np.float64) -> np.ndarray:
@@ -76,34 +79,32 @@ def _partial_knn(probe_ids, probe_vecs, k: int, p: int, dim: int):
     pid = np.asarray(probe_ids, dtype=np.int64)
     p_sq = (P * P).sum(axis=1)
     P_int = P.astype(np.int32) if np.all(P == np.round(P)) and np.abs(P).max(initial=0) < 2**30 else P
-    out_schema = pa.schema([("probe_id", pa.int64()), ("id", pa.int64()), ("d", pa.float64())])
+
+    def distances(vectors: pa.Array) -> np.ndarray:
+        if p == 2:
+            X = _matrix(vectors, dim)
+            # Integer-valued inputs keep these sums exact in float64.
+            return p_sq[:, None] + (X * X).sum(axis=1)[None, :] - 2.0 * (P @ X.T)
+        if _is_integer(vectors):
+            return _l1_rows(_matrix(vectors, dim, np.int32), P_int)
+        return _l1_rows(_matrix(vectors, dim), P)
 
     def fn(batches):
+        best, best_ids = np.full((len(pid), k), np.inf), np.zeros((len(pid), k), dtype=np.int64)
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            if p == 2:
-                X = _matrix(batch.column(1), dim)
-                # Integer-valued inputs keep these sums exact in float64.
-                D = p_sq[:, None] + (X * X).sum(axis=1)[None, :] - 2.0 * (P @ X.T)
-            elif _is_integer(batch.column(1)):
-                D = _l1_rows(_matrix(batch.column(1), dim, np.int32), P_int)
-            else:
-                D = _l1_rows(_matrix(batch.column(1), dim), P)
-            D[pid[:, None] == ids[None, :]] = np.inf
-            m = min(k, ids.shape[0])
-            out_p, out_i, out_d = [], [], []
-            for i in range(P.shape[0]):
-                order = np.lexsort((ids, D[i]))[:m]
-                order = order[np.isfinite(D[i][order])]
-                out_p.append(np.full(order.shape[0], pid[i]))
-                out_i.append(ids[order])
-                out_d.append(D[i][order])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(out_p)), pa.array(np.concatenate(out_i)), pa.array(np.concatenate(out_d))],
-                schema=out_schema,
-            )
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                ids = part.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+                D = distances(part.column(1))
+                D[pid[:, None] == ids[None, :]] = np.inf
+                # An equal distance may belong to a lower id.
+                rows = np.flatnonzero(D.min(axis=1) <= best[:, -1])
+                every = np.concatenate([best[rows], D[rows]], axis=1)
+                names = np.concatenate([best_ids[rows], np.broadcast_to(ids, (len(rows), len(ids)))], axis=1)
+                order = np.lexsort((names, every), axis=1)[:, :k]
+                best[rows], best_ids[rows] = np.take_along_axis(every, order, axis=1), np.take_along_axis(names, order, axis=1)
+        real = np.isfinite(best)
+        yield pa.RecordBatch.from_pydict({"probe_id": np.repeat(pid, real.sum(axis=1)), "id": best_ids[real], "d": best[real]})
 
     return fn
 
@@ -288,10 +289,20 @@ def lsh_knn(
     id_col: str = "id", vec_col: str = "vector",
 ) -> DataFrame:
     """``(probe_id, rank, id, distance)``: the probe's candidates ranked by
-    true distance, at most ``k``; a probe may get fewer or none."""
+    true distance, at most ``k``; a probe may get fewer or none.
+
+    Up to :data:`PROBE_CHUNK` probe vectors are sent to all tasks, so that no vector is
+    shuffled once for each pair; more of them are joined."""
     pairs = candidates(index, probes)
     vec = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).alias("_v"))
-    probe_vec = vectors.select(F.col(id_col).alias("probe_id"), F.col(vec_col).alias("_pv"))
+    if isinstance(probes, DataFrame):
+        chosen = probes.select(F.col("id" if "bucket" in probes.columns else probes.columns[0]).alias("id"))
+        asked = vec.join(chosen, "id", "left_semi")
+    else:
+        asked = vec.where(F.col("id").isin([int(x) for x in probes]))
+    probe_vec = stored_once(asked.select(F.col("id").alias("probe_id"), F.col("_v").alias("_pv")))
+    if probe_vec.count() <= PROBE_CHUNK:
+        probe_vec = F.broadcast(probe_vec)
     measured = pair_distances(
         pairs.join(vec, "id").join(probe_vec, "probe_id"), "_pv", "_v", p, ["probe_id", "id"],
     ).withColumnRenamed("d", "_d")

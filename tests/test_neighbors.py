@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +114,23 @@ def test_l2_and_sweep(spark, sf001):
 def test_exact_matches_sql(spark, odd_dir, query, sql):
     from tests.oracle import assert_same
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_large_batches_are_compared_in_slices(monkeypatch):
+    seen, whole = [], N._l1_rows
+    monkeypatch.setattr(N, "_l1_rows", lambda X, P: seen.append(len(X)) or whole(X, P))
+    vectors = np.random.default_rng(2).integers(0, 9, (5000, 3))
+    batch = pa.RecordBatch.from_pydict({"id": np.arange(5000), "vector": pa.array(vectors.tolist(), pa.list_(pa.int32()))})
+    search = N._partial_knn([7, 4000], vectors[[7, 4000]].tolist(), 5, 1, 3)
+    found = pa.Table.from_batches(search([batch])).to_pydict()
+    want = _brute(vectors, list(range(5000)), [7, 4000], 5, 1)
+    assert found["id"] == want[7] + want[4000] and found["probe_id"] == [7] * 5 + [4000] * 5
+    assert sum(seen) == 5000 and max(seen) <= N.SLICE_ROWS
+
+
+def test_vectors_are_not_shuffled_for_each_pair(spark):
+    v = _vectors(spark, [[at * at, 0] for at in range(60)])
+    index = spark.createDataFrame([(0, at, at % 2) for at in range(60)], "table_id int, id long, bucket long")
+    found = N.lsh_knn(index, v, [1, 2], k=3)
+    assert {(r.probe_id, r.id) for r in found.collect()} == {(1, 3), (1, 5), (1, 7), (2, 0), (2, 4), (2, 6)}
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
