@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.dates import utc_date, within_utc_day
 from sparkmine.operators import baskets as B
+from sparkmine.session import stored_once
 from sparkmine.sources.parsers import parse_sessions
 from sparkmine.streaming.change_log import MERGE_EVERY, ChangeLog
 
@@ -69,10 +70,9 @@ class RuleStore:
         if seen is not None and committed:
             done = seen.where(F.col("load_id").isin([lid for lid, _ in committed]))
             sessions = sessions.join(done.select("session_id"), "session_id", "left_anti")
-        sessions.select("session_id").write.mode("overwrite").parquet(self._path("sessions", f"load_id={load_id}"))
-        # Count exactly the sessions recorded for this load.
-        fresh = self._read("sessions", f"load_id={load_id}")
-        new_baskets = sessions.join(fresh, "session_id", "left_semi")
+        # Parsed and compared with all earlier sessions once; the ids and both counts follow from that.
+        new_baskets = stored_once(sessions.select("session_id", "items"))
+        new_baskets.select("session_id").write.mode("overwrite").parquet(self._path("sessions", f"load_id={load_id}"))
         self._supports.write(B.item_support(new_baskets), seq)
         self._pairs.write(B.pair_counts(new_baskets), seq)
         record = self.spark.createDataFrame([(load_id, seq)], "load_id string, seq int")

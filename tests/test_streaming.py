@@ -97,3 +97,18 @@ def test_change_log_reads_only_what_follows_the_last_merge(spark, scratch_dir):
         assert {r.key: r.n for r in log.read().collect()} == want
         assert {r.key: r.n for r in log.read(upto=1).collect()} == {"a": 8, "b": want["b"]}
         assert len({file.rsplit("/", 2)[1] for file in log.read().inputFiles()}) == 2
+
+
+def test_a_load_is_parsed_once(spark, scratch_dir):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(items):
+        parsed.add(1)
+        return items
+
+    rows = spark.createDataFrame([_session(at, "a b", 0, 0) for at in range(5)], BROWSE_SESSIONS)
+    store = RuleStore(spark, os.path.join(scratch_dir, "store"))
+    store.merge_load("first", rows.withColumn("items", counted("items")))
+    assert parsed.value == 5
+    assert {r.item: r.support for r in store.supports().collect()} == {"a": 5, "b": 5}
