@@ -92,3 +92,13 @@ def test_renewed_suggestions_are_published(spark, scratch_dir):
              for folder in (first, publications(spark, path)["friend_suggestions"])}
     assert len(found) == 2 and json.loads(found[first]["5"]) == [[6, 2], [7, 1]]
     assert json.loads(found[publications(spark, path)["friend_suggestions"]]["6"]) == [[5, 2], [7, 1]]
+
+
+def test_pairs_are_counted_without_another_shuffle(spark):
+    edges = spark.createDataFrame([(w, u) for w in range(6) for u in range(10, 14 + w)], "src long, dst long")
+    found = G.friend_candidates(edges)
+    counts = {(r.user, r.candidate): r.mutual for r in found.collect()}
+    assert counts == {(a, b): min(6, 19 - max(a, b)) for a in range(10, 19) for b in range(10, 19) if a != b}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    # The last shuffle is of whole lists: pairs are made above it.
+    assert "Exchange" not in plan[:plan.index("Generate explode(others")]
