@@ -39,6 +39,9 @@ DEFAULT_TOP = 15
 # Rules of one antecedent that reach an owner together.
 RULES_IN_BLOCK = 32
 
+# Frequent sets that are sent to all tasks; more of them are joined.
+SETS_SENT = 100_000
+
 RULE_COLUMNS = ["antecedent", "consequent", "pair_count", "support", "confidence"]
 
 
@@ -230,42 +233,55 @@ def popular_unseen(seen: DataFrame, supports: DataFrame, owner: str, n: int = DE
     return top_n_per_group(unseen, owner, [F.col("_place").asc()], n).select(owner, F.col("rank").cast("int"), "item")
 
 
+def _later_codes() -> Column:
+    """The codes of the basket ``_all`` that come after the last one of ``items``."""
+    return F.filter("_all", lambda code: code > F.element_at("items", -1))
+
+
+def _holding(grown: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``grown`` whose ``items`` are one of the stored ``sets``. Up to
+    :data:`SETS_SENT` sets are sent to all tasks, so that no basket is shuffled."""
+    wanted = sets.select("items")
+    return grown.join(F.broadcast(wanted) if sets.count() <= SETS_SENT else wanted, "items", "left_semi")
+
+
 def item_set_rules(baskets: DataFrame, threshold: int = DEFAULT_THRESHOLD, n: int = DEFAULT_TOP) -> DataFrame:
     """``(items, rank, consequent, set_count, support, confidence)``: for every set of
     two or more codes that more than ``threshold`` baskets hold, the ``n`` further
     codes that most often come with the whole set, ties to the first code.
 
-    Sets grow by one code a round. A round counts each frequent set together with
-    every other code of its baskets; these counts are the set's rules, and those
-    above the threshold are the frequent sets of the next round. A set is reached
-    once, by adding its codes in order, and as its parts are at least as frequent as
-    itself none is missed. Equal baskets are counted as one. Null baskets hold nothing.
+    Pairs are counted among frequent codes only. From then on sets grow by one code a
+    round. A round counts each frequent set together with every other code of its
+    baskets; these counts are the set's rules, and those above the threshold are the
+    frequent sets of the next round. A set is reached once, by adding its codes in
+    order, and as its parts are at least as frequent as itself none is missed. Which
+    sets a basket holds is found anew for each step, as a basket stored with each of its
+    sets would take many times its own size. Null baskets hold nothing.
     """
-    whole = (
-        baskets.select(F.array_sort(F.array_distinct("items")).alias("_all")).where(F.size("_all") > 1)
-        .groupBy("_all").agg(F.count(F.lit(1)).alias("_times"))
+    whole = baskets.select(F.array_sort(F.array_distinct("items")).alias("_all")).where(F.size("_all") > 1)
+    single = stored_once(frequent_items(item_support(baskets, distinct=True), threshold).select(F.array("item").alias("items")))
+    first = _holding(whole.select("*", F.explode(F.transform("_all", lambda code: F.array(code))).alias("items")), single)
+    second = _holding(
+        first.select("_all", F.col("items").alias("_first"), F.explode(F.transform(_later_codes(), lambda code: F.array(code))).alias("items")), single,
     )
-    sets = frequent_items(item_support(baskets, distinct=True), threshold).select(F.array("item").alias("items"), "support")
-    single = F.explode(F.transform("_all", lambda code: F.array(code))).alias("items")
-    holders = stored_once(whole.select("*", single).join(sets, "items", "left_semi"))
+    grown = second.select("_all", F.concat("_first", "items").alias("items"))
+    sets = stored_once(frequent_items(grown.groupBy("items").agg(F.count(F.lit(1)).alias("support")), threshold))
     rules = []
     while True:
+        holders = _holding(grown, sets)
         counts = stored_once(
-            holders.select("items", "_times", F.explode(F.array_except("_all", "items")).alias("consequent"))
-            .groupBy("items", "consequent").agg(F.sum("_times").alias("set_count"))
+            holders.select("items", F.explode(F.array_except("_all", "items")).alias("consequent"))
+            .groupBy("items", "consequent").agg(F.count(F.lit(1)).alias("set_count"))
         )
         rules.append(top_n_per_group(counts.join(sets, "items"), "items", [F.col("set_count").desc(), F.col("consequent").asc()], n))
-        later = F.col("consequent") > F.element_at("items", -1)
-        grown = F.concat("items", F.array("consequent")).alias("items")
-        sets = stored_once(counts.where(later & (F.col("set_count") > threshold)).select(grown, F.col("set_count").alias("support")))
+        sets = stored_once(
+            counts.where((F.col("consequent") > F.element_at("items", -1)) & (F.col("set_count") > threshold))
+            .select(F.concat("items", F.array("consequent")).alias("items"), F.col("set_count").alias("support"))
+        )
         if sets.isEmpty():
             break
-        holders = stored_once(
-            holders.select("*", F.explode("_all").alias("consequent")).where(later).select("_all", "_times", grown)
-            .join(sets, "items", "left_semi")
-        )
-    # The first round's sets are single codes.
-    return reduce(DataFrame.unionByName, rules).where(F.size("items") > 1).select(
+        grown = holders.select("_all", "items", F.explode(_later_codes()).alias("_code")).select("_all", F.concat("items", F.array("_code")).alias("items"))
+    return reduce(DataFrame.unionByName, rules).select(
         "items", F.col("rank").cast("int"), "consequent", "set_count", "support",
         F.try_divide(F.col("set_count").cast("double"), F.col("support")).alias("confidence"),
     )

@@ -174,6 +174,18 @@ def test_item_set_rules_match_trying_all_sets(spark):
     assert any(len(some) > 3 for some, _ in _set_rules(rows, 3, 15))
 
 
+def test_item_set_rules_store_no_basket_with_each_of_its_sets(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(B, "stored_once", lambda df: stored.append(set(df.columns)) or df)
+    rows = [["a", "b", "c"], ["a", "b", "c", "d"], ["a", "b"]]
+    few = B.item_set_rules(_baskets(spark, rows), 1, 15)
+    assert stored and not any("_all" in columns for columns in stored)
+    # The same where the sets are too many to be sent to all tasks.
+    monkeypatch.setattr(B, "SETS_SENT", 0)
+    many = B.item_set_rules(_baskets(spark, rows), 1, 15)
+    assert sorted(few.collect()) == sorted(many.collect()) and few.count() == 7
+
+
 def test_item_set_rules_need_a_share_of_all_sessions(spark, odd_dir, monkeypatch):
     support = {tuple(r["items"]): r.support for r in P.item_set_rules(spark, odd_dir).collect()}
     assert support and min(support.values()) > 100
