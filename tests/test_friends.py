@@ -102,3 +102,12 @@ def test_pairs_are_counted_without_another_shuffle(spark):
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     # The last shuffle is of whole lists: pairs are made above it.
     assert "Exchange" not in plan[:plan.index("Generate explode(others")]
+
+
+def test_a_long_list_is_copied_for_each_part_and_not_for_each_member(spark):
+    edges = spark.createDataFrame([(1, u) for u in range(10, 410)] + [(2, 10), (2, 11)], "src long, dst long")
+    found = G.mutual_friend_counts(edges)
+    assert found.count() == 400 * 399
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    # Members are told apart only after the lists were dealt out to the parts.
+    assert plan.index("Generate explode(filter(") < plan.index("Exchange hashpartitioning(_part")
