@@ -38,6 +38,8 @@ from sparkmine.session import stored_once
 DEFAULT_K = 10
 # Probe vectors fetched per pass of exact search; bounds what each task holds.
 PROBE_CHUNK = 2048
+# Hash keys of probes that are sent to all tasks; more of them are joined.
+KEYS_SENT = 200_000
 # Vectors compared with a chunk at once, whatever the size of the batches.
 SLICE_ROWS = 1024
 
@@ -242,11 +244,16 @@ def candidates(index: DataFrame, probes: Iterable[int] | DataFrame, include_self
 
     ``probes`` are ids, a table of ids, or an index of the probes alone, built
     with the same parameters; with an index that is not stored, the last saves
-    hashing all vectors a second time."""
-    pairs = _probe_keys(index, probes).join(index, ["table_id", "bucket"]).select("probe_id", "id")
+    hashing all vectors a second time. Up to :data:`KEYS_SENT` keys of probes are sent to
+    all tasks, so that the index is not shuffled."""
+    keys = stored_once(_probe_keys(index, probes))
+    if keys.count() <= KEYS_SENT:
+        keys = F.broadcast(keys)
+    pairs = index.join(keys, ["table_id", "bucket"]).select("probe_id", "id")
     if not include_self:
         pairs = pairs.where(F.col("probe_id") != F.col("id"))
-    return pairs.distinct()
+    # A vector's probes are shuffled as one set, not as a pair for each table.
+    return pairs.groupBy("id").agg(F.collect_set("probe_id").alias("_probes")).select(F.explode("_probes").alias("probe_id"), "id")
 
 
 def candidate_stats(index: DataFrame, probes: Iterable[int] | DataFrame, min_candidates: int = 2) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -134,3 +135,16 @@ def test_vectors_are_not_shuffled_for_each_pair(spark):
     found = N.lsh_knn(index, v, [1, 2], k=3)
     assert {(r.probe_id, r.id) for r in found.collect()} == {(1, 3), (1, 5), (1, 7), (2, 0), (2, 4), (2, 6)}
     assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_candidates_shuffle_a_set_of_probes_and_not_the_index(spark, monkeypatch):
+    draw = random.Random(4)
+    index = spark.createDataFrame([(t, i, draw.randrange(5)) for t in range(6) for i in range(60)], "table_id int, id long, bucket long")
+    rows = index.collect()
+    want = {(a.id, b.id) for a in rows for b in rows if a.id in (3, 7) and a.id != b.id and (a.table_id, a.bucket) == (b.table_id, b.bucket)}
+    found = N.candidates(index, [3, 7])
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan
+    monkeypatch.setattr(N, "KEYS_SENT", 0)
+    assert sorted(map(tuple, N.candidates(index, [3, 7]).collect())) == sorted(want)
