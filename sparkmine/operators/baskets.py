@@ -31,13 +31,19 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.ordinal import with_ordinal
 from sparkmine.functions.ranking import top_n, top_n_per_group
-from sparkmine.session import stored_once
+from sparkmine.session import stored_once, stored_table
 
 DEFAULT_THRESHOLD = 100
 DEFAULT_TOP = 15
 
 # Rules of one antecedent that reach an owner together.
 RULES_IN_BLOCK = 32
+# Levels of confidence; each begins at the square root of a half of the one before.
+LEVELS = 32
+# Rules tried at first for each item that an owner is to get, and how many times as
+# many are tried next.
+RULES_TRIED = 6
+MORE_RULES = 16
 
 # Frequent sets that are sent to all tasks; more of them are joined.
 SETS_SENT = 100_000
@@ -180,39 +186,90 @@ def top_rules_per_item(rules: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
     return ranked.select("antecedent", "rank", "consequent", "pair_count", "support", "confidence")
 
 
+def _level(confidence: Column) -> Column:
+    """0 for the most confident rules. A rule of a later level is less confident than
+    any rule of an earlier one."""
+    step = F.coalesce(F.floor(-2 * F.log2(confidence)), F.lit(LEVELS))
+    return F.least(F.greatest(step, F.lit(0)), F.lit(LEVELS - 1)).cast("int")
+
+
+def _rules_by_level(blocks: DataFrame) -> DataFrame:
+    """For each antecedent ``item``: ``_counts``, its rules up to each level, and
+    ``_levels``, the first level of each of its blocks in order."""
+    held = (
+        blocks.select("item", F.explode("_rules.loss").alias("_loss")).groupBy("item", _level(-F.col("_loss")).alias("_at")).count()
+        .groupBy("item").agg(F.collect_list(F.struct("_at", "count")).alias("_held"))
+    )
+    upto = lambda level: F.aggregate(
+        "_held", F.lit(0).cast("bigint"), lambda total, one: total + F.when(one["_at"] <= level, one["count"]).otherwise(0),
+    )
+    counts = held.select("item", F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), upto).alias("_counts"))
+    return counts.join(blocks.groupBy("item").agg(F.sort_array(F.collect_list("_level")).alias("_levels")), "item")
+
+
+def _options(own: DataFrame, depths: DataFrame, blocks: DataFrame, levels: DataFrame, owner: str) -> DataFrame:
+    """The rules from each owner's items down to the owner's ``_depth``."""
+    asked = own.join(depths, owner)
+    # Only blocks that some owner needs are shuffled.
+    deepest = stored_table(asked.groupBy("item").agg(F.max("_depth").alias("_deepest")))
+    needed = blocks.join(deepest, "item").where("_level < _deepest").select("item", "_block", "_rules")
+    wanted = asked.join(levels, "item").select(
+        owner, "item", "_depth", F.posexplode(F.filter("_levels", lambda level: level < F.col("_depth"))).alias("_block", "_level"),
+    )
+    return (
+        wanted.join(needed, ["item", "_block"])
+        .select(owner, F.col("item").alias("antecedent"), "_depth", F.explode("_rules").alias("_rule"))
+        .where(_level(-F.col("_rule.loss")) < F.col("_depth"))
+        .select(owner, "_rule.item", F.struct("_rule.loss", "antecedent").alias("_best"))
+    )
+
+
 def recommend_unseen(seen: DataFrame, rules: DataFrame, owner: str, n: int = DEFAULT_TOP) -> DataFrame:
     """``(owner, rank, item, antecedent, confidence)``: for each owner the ``n``
     items that it has not seen and that rules from its seen items support best.
 
     ``seen`` holds ``(owner, item)``. An item counts with its most confident
-    rule, the first antecedent on a tie; items rank by confidence, then code. Of
-    one antecedent's rules an owner that has seen ``m`` items needs only the best
-    ``n + m``: at least ``n`` of those lead to unseen items, and none of the later
-    rules can put its item among the ``n`` best. Each antecedent's rules are cut
-    into blocks by rank, and an owner meets only the blocks that it needs.
+    rule, the first antecedent on a tie; items rank by confidence, then code.
+
+    Few of the rules that apply to an owner decide its ``n`` items, so the most
+    confident are tried first. Rules fall into levels of confidence, and an owner
+    takes as many levels as hold :data:`RULES_TRIED` rules for each item it is to get.
+    If these lead to ``n`` unseen items, no later level can change them. The other
+    owners try again with :data:`MORE_RULES` times as many, at last with all rules.
     """
-    own = seen.select(owner, "item").distinct()
-    needed = own.groupBy(owner).agg((F.count(F.lit(1)) + n).cast("int").alias("_needed"))
+    own = stored_table(seen.select(owner, "item").distinct())
     order = [F.col("confidence").desc(), F.col("consequent").asc()]
     ranked = rules.select(
         F.col("antecedent").alias("item"), "consequent", "confidence",
         (F.row_number().over(Window.partitionBy("antecedent").orderBy(*order)) - 1).alias("_place"),
     )
-    blocks = ranked.groupBy("item", F.expr(f"int(_place div {RULES_IN_BLOCK})").alias("_block")).agg(F.collect_list(
-        F.struct("_place", (-F.col("confidence")).alias("loss"), F.col("consequent").alias("item")),
-    ).alias("_rules"))
-    wanted = own.join(needed, owner).select(
-        owner, "item", "_needed", F.explode(F.expr(f"sequence(0, int((_needed - 1) div {RULES_IN_BLOCK}))")).alias("_block"),
-    )
-    options = (
-        wanted.join(blocks, ["item", "_block"])
-        .select(owner, F.col("item").alias("antecedent"), "_needed", F.explode("_rules").alias("_rule"))
-        .where("_rule._place < _needed")
-        .select(owner, "_rule.item", F.struct("_rule.loss", "antecedent").alias("_best"))
+    blocks = stored_table(ranked.groupBy("item", F.expr(f"int(_place div {RULES_IN_BLOCK})").alias("_block")).agg(
+        F.min(_level(F.col("confidence"))).alias("_level"),
+        F.collect_list(F.struct((-F.col("confidence")).alias("loss"), F.col("consequent").alias("item"))).alias("_rules"),
+    ))
+    levels = stored_table(_rules_by_level(blocks))
+    left, tried, parts = own, n * RULES_TRIED, []
+    while True:
+        # The first levels that hold enough rules, or all levels.
+        upto = F.array(*[F.sum(F.col("_counts")[k]) for k in range(LEVELS)])
+        depths = stored_once(left.join(levels, "item").groupBy(owner).agg(upto.alias("_upto")).select(
+            owner, F.least(F.size(F.filter("_upto", lambda held: held < tried)) + 1, F.lit(LEVELS)).alias("_depth"),
+        ))
+        best = (
+            _options(left, depths, blocks, levels, owner).groupBy(owner, "item").agg(F.min("_best").alias("_best"))
+            .join(left, [owner, "item"], "left_anti")
+        )
+        found = stored_once(top_n_per_group(best, owner, [F.col("_best.loss").asc(), F.col("item").asc()], n))
+        short = stored_once(
+            depths.where(F.col("_depth") < LEVELS).select(owner).join(found.where(F.col("rank") == n), owner, "left_anti")
+        )
+        parts.append(found.join(short, owner, "left_anti"))
+        if short.isEmpty():
+            break
+        left, tried = stored_table(left.join(short, owner, "left_semi")), tried * MORE_RULES
+    return reduce(DataFrame.unionByName, parts).select(
+        owner, F.col("rank").cast("int"), "item", "_best.antecedent", (-F.col("_best.loss")).alias("confidence"),
     )
-    best = options.groupBy(owner, "item").agg(F.min("_best").alias("_best")).join(own, [owner, "item"], "left_anti")
-    ranked = top_n_per_group(best, owner, [F.col("_best.loss").asc(), F.col("item").asc()], n)
-    return ranked.select(owner, F.col("rank").cast("int"), "item", "_best.antecedent", (-F.col("_best.loss")).alias("confidence"))
 
 
 def popular_unseen(seen: DataFrame, supports: DataFrame, owner: str, n: int = DEFAULT_TOP) -> DataFrame:

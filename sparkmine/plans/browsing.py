@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import baskets as B
-from sparkmine.session import stored_once
+from sparkmine.session import stored_once, stored_table
 from sparkmine.sources.parsers import parse_sessions as _parse_sessions
 from sparkmine.sources.sinks import result_path, write_table, write_text_lines
 from sparkmine.sources.tables import read_table
@@ -152,14 +152,14 @@ def compare_item_suggestions_on_later_sessions(
     something new afterwards. Two rows: method, tested (visitors), suggested, hits
     (suggested items among the visitor's new ones) and visitors_hit.
     """
-    baskets = stored_once(sessions(spark, tables_dir).select("visitor_id", "items", (
+    baskets = stored_table(sessions(spark, tables_dir).select("visitor_id", "items", (
         F.col("started_at") < F.timestamp_seconds(F.lit(before.timestamp()))).alias("early")))
     early = baskets.where("early")
     viewed = baskets.where("visitor_id is not null").select("visitor_id", F.explode("items").alias("item"), "early")
     first = viewed.groupBy("visitor_id", "item").agg(F.max("early").alias("early"))
     known, new = first.where("early").drop("early"), first.where("not early").drop("early")
-    new = stored_once(new.join(known, "visitor_id", "left_semi"))
-    seen = stored_once(known.join(new, "visitor_id", "left_semi"))
+    new = stored_table(new.join(known, "visitor_id", "left_semi"))
+    seen = stored_table(known.join(new, "visitor_id", "left_semi"))
     suggested = {
         "rules": B.recommend_unseen(seen, B.rule_confidence(early, threshold), "visitor_id", n),
         "popular": B.popular_unseen(seen, B.item_support(early), "visitor_id", n),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,3 +85,10 @@ def stored_once(df: DataFrame) -> DataFrame:
     several times and would otherwise compute it each time."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored_table(df: DataFrame) -> DataFrame:
+    """The same for long tables, as compressed columns in a new folder there."""
+    path = f"{checkpoint_root(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -147,6 +147,32 @@ def test_recommendations_reach_beyond_the_first_block_of_rules(spark):
     assert [(r.visitor_id, r["item"]) for r in got] == [(1, code) for code in codes[len(read):][:3]] + [(2, code) for code in codes[:3]]
 
 
+def test_an_owner_meets_few_of_the_rules_that_apply(spark, monkeypatch):
+    draw = random.Random(11)
+    codes = [f"i{k:02d}" for k in range(60)]
+    rules = [(a, b, draw.randrange(1, 400) / 100 ** draw.randrange(1, 4)) for a in codes for b in codes if a != b]
+    # The last owner has seen all but two codes, and another one nothing that leads on.
+    seen = [(owner, code) for owner in range(20) for code in draw.sample(codes, 30)] + [(20, code) for code in codes[2:]] + [(21, "other")]
+    rounds, options = [], B._options
+    monkeypatch.setattr(B, "_options", lambda *args: rounds.append(options(*args)) or rounds[-1])
+    got = B.recommend_unseen(
+        spark.createDataFrame(seen, "visitor_id long, item string"),
+        spark.createDataFrame(rules, "antecedent string, consequent string, confidence double"), "visitor_id", 3,
+    ).collect()
+    want = set()
+    for owner in range(21):
+        own = {code for who, code in seen if who == owner}
+        best = {}
+        for a, b, confidence in rules:
+            if a in own and b not in own:
+                best[b] = min(best.get(b, (0, "")), (-confidence, a))
+        ranked = sorted((loss, b, a) for b, (loss, a) in best.items())[:3]
+        want |= {(owner, rank, b, a, -loss) for rank, (loss, b, a) in enumerate(ranked, 1)}
+    assert len(got) == len(want) and {tuple(row) for row in got} == want
+    applying = sum(a == code for _, code in seen for a, _, _ in rules)
+    assert len(rounds) > 1 and sum(some.count() for some in rounds) < applying / 2
+
+
 def _set_rules(rows, threshold, n):
     """The rules of every frequent set of two or more codes, by trying all sets."""
     rows = [set(row or []) for row in rows]
