@@ -196,14 +196,12 @@ def _level(confidence: Column) -> Column:
 def _rules_by_level(blocks: DataFrame) -> DataFrame:
     """For each antecedent ``item``: ``_counts``, its rules up to each level, and
     ``_levels``, the first level of each of its blocks in order."""
-    held = (
-        blocks.select("item", F.explode("_rules.loss").alias("_loss")).groupBy("item", _level(-F.col("_loss")).alias("_at")).count()
-        .groupBy("item").agg(F.collect_list(F.struct("_at", "count")).alias("_held"))
+    held = blocks.select("item", F.explode("_rules.loss").alias("_loss")).groupBy("item", _level(-F.col("_loss")).alias("_at")).count()
+    upto = (
+        held.select("*", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("_upto"))
+        .groupBy("item", "_upto").agg(F.sum(F.when(F.col("_at") <= F.col("_upto"), F.col("count")).otherwise(0)).alias("_count"))
     )
-    upto = lambda level: F.aggregate(
-        "_held", F.lit(0).cast("bigint"), lambda total, one: total + F.when(one["_at"] <= level, one["count"]).otherwise(0),
-    )
-    counts = held.select("item", F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), upto).alias("_counts"))
+    counts = upto.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("_upto", "_count")))["_count"].alias("_counts"))
     return counts.join(blocks.groupBy("item").agg(F.sort_array(F.collect_list("_level")).alias("_levels")), "item")
 
 
@@ -252,12 +250,13 @@ def recommend_unseen(seen: DataFrame, rules: DataFrame, owner: str, n: int = DEF
     while True:
         # The first levels that hold enough rules, or all levels.
         upto = F.array(*[F.sum(F.col("_counts")[k]) for k in range(LEVELS)])
-        depths = stored_once(left.join(levels, "item").groupBy(owner).agg(upto.alias("_upto")).select(
+        depths = stored_table(left.join(levels, "item").groupBy(owner).agg(upto.alias("_upto")).select(
             owner, F.least(F.size(F.filter("_upto", lambda held: held < tried)) + 1, F.lit(LEVELS)).alias("_depth"),
         ))
         best = (
             _options(left, depths, blocks, levels, owner).groupBy(owner, "item").agg(F.min("_best").alias("_best"))
-            .join(left, [owner, "item"], "left_anti")
+            # Long tables have small files, so Spark would send one whole to all tasks.
+            .join(left.hint("merge"), [owner, "item"], "left_anti")
         )
         found = stored_once(top_n_per_group(best, owner, [F.col("_best.loss").asc(), F.col("item").asc()], n))
         short = stored_once(
