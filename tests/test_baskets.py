@@ -229,3 +229,15 @@ def test_popular_items_leave_out_seen_ones(spark):
     got = B.popular_unseen(seen, supports, "visitor_id", 2).orderBy("visitor_id", "rank").collect()
     assert [tuple(r) for r in got] == [(1, 1, "B"), (1, 2, "d"), (2, 1, "a"), (2, 2, "b")]
     assert B.popular_unseen(seen.limit(0), supports, "visitor_id", 2).count() == 0
+
+
+def test_triples_are_counted_without_a_shuffle_of_triples(spark):
+    baskets = [["a", "b", "c", "a"], ["c", "b", "a"], ["d", "a"], ["b", "c", "d"]] * 3
+    df = spark.createDataFrame([(items,) for items in baskets], "items array<string>")
+    found = B.itemset_confidence(df, size=3, threshold=6)
+    counts = Counter(t for items in baskets for t in permutations(items, 3))
+    support = Counter(code for items in baskets for code in items)
+    assert {tuple(r["items"]): (r.n, r.support) for r in found.collect()} == {t: (n, support[t[0]]) for t, n in counts.items() if support[t[0]] > 6}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Baskets go to the task of each triple's last code.
+    assert "Exchange hashpartitioning(_c2" in plan and "Exchange hashpartitioning(_c0" not in plan
