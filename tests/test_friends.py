@@ -1,6 +1,7 @@
 import json
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,7 +102,7 @@ def test_pairs_are_counted_without_another_shuffle(spark):
     assert counts == {(a, b): min(6, 19 - max(a, b)) for a in range(10, 19) for b in range(10, 19) if a != b}
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     # The last shuffle is of whole lists: pairs are made above it.
-    assert "Exchange" not in plan[:plan.index("Generate explode(others")]
+    assert "Exchange" not in plan[:plan.index("MapInArrow")]
 
 
 def test_a_long_list_is_copied_for_each_part_and_not_for_each_member(spark):
@@ -110,4 +111,20 @@ def test_a_long_list_is_copied_for_each_part_and_not_for_each_member(spark):
     assert found.count() == 400 * 399
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     # Members are told apart only after the lists were dealt out to the parts.
-    assert plan.index("Generate explode(filter(") < plan.index("Exchange hashpartitioning(_part")
+    assert plan.index("filter(") < plan.index("Exchange hashpartitioning(_part")
+
+
+def test_counts_do_not_depend_on_how_many_pairs_a_task_counts_at_once(monkeypatch):
+    lists = [[1, 2, 3], [2, 3, 4, 5], [1, 2], [2, 5]]
+    rows = [(0, members, members) for members in lists] + [(1, [2], [3, 9]), (1, [7], [1])]
+    batches = [pa.RecordBatch.from_arrays(
+        [pa.array(column, kind) for column, kind in zip(zip(*some), (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
+        names=["own", "here", "others"]) for some in (rows[:2], rows[2:])]
+    want = {(u, c): sum(u in one and c in one for one in lists) for one in lists for u in one for c in one if u != c}
+    del want[2, 3]
+    for at_once in (1, 7, 1000):
+        monkeypatch.setattr(G, "PAIRS_AT_ONCE", at_once)
+        found = [row for batch in G._count_part(None)(iter(batches)) for row in batch.to_pylist()]
+        assert len(found) == len(want) and {(r["user"], r["candidate"]): r["mutual"] for r in found} == want
+        best = [row for batch in G._count_part(2)(iter(batches)) for row in batch.to_pylist()]
+        assert [(r["rank"], r["candidate"], r["mutual"]) for r in best if r["user"] == 2] == [(1, 1, 2), (2, 5, 2)]
