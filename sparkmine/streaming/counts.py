@@ -12,9 +12,9 @@ Browsing rows are de-duplicated by ``session_id`` in the state store before
 counting, so a repeated delivery adds nothing however late it arrives. There
 is deliberately no watermark: late rows must still be counted, so the state
 keeps every seen session id and every key's running count. That state grows
-with the data; sessions built by :func:`sparkmine.session.build_session` keep
-it in the RocksDB state store, on disk and checkpointed incrementally, rather
-than on the heap.
+with the data, so every new stream keeps it in the RocksDB state store, on disk
+and checkpointed incrementally, rather than on the heap, whatever the session's
+own setting. A restarted stream keeps the store that it began with.
 """
 
 from __future__ import annotations
@@ -25,10 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkmine.functions.dates import utc_date
 from sparkmine.functions.text import words
+from sparkmine.session import DEFAULT_CONF
 from sparkmine.sources.parsers import basket_items
 from sparkmine.sources.tables import BOOK_LINES, BROWSE_SESSIONS
 from sparkmine.streaming.change_log import MERGE_EVERY, ChangeLog
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def _log(spark: SparkSession, table_dir: str, keys: list[str], value: str) -> ChangeLog:
     return ChangeLog(spark, table_dir, keys, value, totals=True)
@@ -55,7 +58,17 @@ def _start(
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    # A stream takes the settings that its session has when it starts.
+    conf = counts.sparkSession.conf
+    former = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    try:
+        return writer.start()
+    finally:
+        if former is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, former)
 
 
 def _sessions(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:

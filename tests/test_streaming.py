@@ -41,6 +41,16 @@ def test_item_support_stream_with_restart(spark, scratch_dir):
     assert again == final
 
 
+def test_seen_sessions_are_kept_on_disk_in_any_session(spark, scratch_dir):
+    src, table, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "table", "ckpt"))
+    _write(spark, [_session(1, "A", 0, 0)], BROWSE_SESSIONS, f"{src}/a")
+    former = spark.conf.get(S.STATE_STORE)
+    query = S.start_item_support(spark, f"{src}/*", table, ckpt)
+    S.run_to_end(query)
+    assert all("rocksdbCommitCheckpointLatency" in state.customMetrics for state in query.lastProgress.stateOperators)
+    assert spark.conf.get(S.STATE_STORE) == former
+
+
 def test_daily_support_counts_late_rows(spark, scratch_dir):
     src, table, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "table", "ckpt"))
     _write(spark, [_session(1, "A", 0, 0), _session(2, "A B", 1, 1)], BROWSE_SESSIONS, f"{src}/a")
