incremental_rule_confidence: store each pair in one order only

Symptom: Reading the stored pair counts spills to disk, as each task holds every pair of codes in both orders.
Evidence: With 1.3 million sessions in four loads and 2 GB of heap, 608 MB were spilled, nearly all while adding up pair counts and joining them with supports.
Fix: Two codes are counted as often in one order as in the other, so the log keeps one order and the other is listed after the sums. Logs with both orders are still read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4234 -> 2451 s, shuffle 9.39 -> 7.61 GB, spill 2.81 -> 0.14 GB, read 4.75 -> 4.03 GB, longest task 84 -> 76 s, peak JVM execution memory of a task 884 -> 1678 MB; at 6 GB of input CPU 11599 -> 8080 s, shuffle 39.53 -> 32.29 GB, spill 10.06 -> 4.12 GB, read 24.14 -> 21.74 GB, longest task 128 -> 88 s, peak JVM execution memory of a task 1778 -> 1644 MB; with hot keys, at 1 GB of input CPU 3377 -> 2257 s, shuffle 9.36 -> 7.47 GB, spill 2.79 -> 0.29 GB, read 4.75 -> 4.01 GB, longest task 55 -> 63 s, peak JVM execution memory of a task 885 -> 906 MB.

@@ -6,7 +6,9 @@ A store folder holds:
   load counts as merged only once everything else of it is on disk;
 - ``sessions/load_id=…``: the session ids each load added;
 - ``support_log`` and ``pair_log``: the counts that each load adds, merged every few
-  loads (:mod:`sparkmine.streaming.change_log`).
+  loads (:mod:`sparkmine.streaming.change_log`). Two codes are counted as often in one
+  order as in the other, so only the order ``antecedent <= consequent`` is stored;
+  logs that hold both orders are read alike.
 
 Merging a load removes repeated deliveries within it, drops sessions that a
 committed load already merged (an anti-join on ``session_id``), counts the
@@ -28,6 +30,9 @@ from sparkmine.session import stored_once
 from sparkmine.sources.parsers import parse_sessions
 from sparkmine.streaming.change_log import MERGE_EVERY, ChangeLog
 
+# Of the two orders of a pair, the one that is stored.
+ONE_ORDER = "antecedent <= consequent"
+
 
 class RuleStore:
     """Stored occurrence supports and pair counts of merged sessions."""
@@ -74,7 +79,7 @@ class RuleStore:
         new_baskets = stored_once(sessions.select("session_id", "items"))
         new_baskets.select("session_id").write.mode("overwrite").parquet(self._path("sessions", f"load_id={load_id}"))
         self._supports.write(B.item_support(new_baskets), seq)
-        self._pairs.write(B.pair_counts(new_baskets), seq)
+        self._pairs.write(B.pair_counts(new_baskets).where(ONE_ORDER), seq)
         record = self.spark.createDataFrame([(load_id, seq)], "load_id string, seq int")
         record.write.mode("append").parquet(self._path("loads"))
         if seq % self.merge_every == 0:
@@ -90,7 +95,10 @@ class RuleStore:
         counts = self._pairs.read(len(self.loads()))
         if counts is None:
             return self.spark.createDataFrame([], "antecedent string, consequent string, pair_count bigint")
-        return counts
+        pair = F.struct("antecedent", "consequent")
+        turned = F.struct(F.col("consequent").alias("antecedent"), F.col("antecedent").alias("consequent"))
+        orders = F.when(F.col("antecedent") == F.col("consequent"), F.array(pair)).otherwise(F.array(pair, turned))
+        return counts.where(ONE_ORDER).select(F.explode(orders).alias("_pair"), "pair_count").select("_pair.*", "pair_count")
 
     def rules(self, threshold: int = B.DEFAULT_THRESHOLD) -> DataFrame:
         """Rule confidence from the stored counts."""

@@ -122,3 +122,21 @@ def test_a_load_is_parsed_once(spark, scratch_dir):
     store.merge_load("first", rows.withColumn("items", counted("items")))
     assert parsed.value == 5
     assert {r.item: r.support for r in store.supports().collect()} == {"a": 5, "b": 5}
+
+
+def test_rule_store_keeps_one_order_of_each_pair(spark, scratch_dir):
+    baskets = spark.createDataFrame([(["a", "a", "b"],), (["c", "a"],), (["b", "Total"],)], "items array<string>")
+    rows = [_session(1, "a a b", 0, 0), _session(2, "c a", 0, 0), _session(3, "b Total", 0, 0)]
+    store = RuleStore(spark, os.path.join(scratch_dir, "store"))
+    store.merge_load("first", spark.createDataFrame(rows, BROWSE_SESSIONS))
+    stored = {(r.antecedent, r.consequent): r.pair_count for r in store._pairs.read().collect()}
+    assert stored == {("a", "a"): 2, ("a", "b"): 2, ("a", "c"): 1, ("Total", "b"): 1}
+    assert sorted(store.pair_counts().collect()) == sorted(B.pair_counts(baskets).collect())
+
+
+def test_rule_store_reads_logs_with_both_orders(spark, scratch_dir):
+    store = RuleStore(spark, os.path.join(scratch_dir, "store"), merge_every=2)
+    store.merge_load("first", spark.createDataFrame([_session(1, "b a a", 0, 0)], BROWSE_SESSIONS))
+    store._pairs.write(B.pair_counts(spark.createDataFrame([(["b", "a", "a"],)], "items array<string>")), 1)
+    store.merge_load("second", spark.createDataFrame([_session(2, "a b", 0, 1)], BROWSE_SESSIONS))
+    assert {tuple(r) for r in store.pair_counts().collect()} == {("a", "a", 2), ("a", "b", 3), ("b", "a", 3)}
