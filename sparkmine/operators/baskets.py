@@ -51,6 +51,8 @@ SETS_SENT = 100_000
 CODES_SENT = 500_000
 # Sets of positions that one task forms and counts, on average.
 SETS_IN_TASK = 4_000_000
+# Ordered pairs in baskets whose rules one task sorts, on average.
+PAIRS_IN_TASK = 2_000_000
 
 RULE_COLUMNS = ["antecedent", "consequent", "pair_count", "support", "confidence"]
 
@@ -162,9 +164,24 @@ def rules_from_counts(pairs: DataFrame, supports: DataFrame, threshold: int = DE
     )
 
 
-def rule_confidence(baskets: DataFrame, threshold: int = DEFAULT_THRESHOLD, distinct: bool = False) -> DataFrame:
-    """Every rule ``A -> B`` whose antecedent is frequent."""
-    return rules_from_counts(pair_counts(baskets, distinct), item_support(baskets, distinct), threshold)
+def rule_confidence(
+    baskets: DataFrame, threshold: int = DEFAULT_THRESHOLD, distinct: bool = False, ranked: bool = False,
+) -> DataFrame:
+    """Every rule ``A -> B`` whose antecedent is frequent.
+
+    ``ranked`` is for callers that go on to sort the rules of each antecedent. The rules
+    of an antecedent are then in one task, and the tasks grow in number with the pairs
+    in the baskets. Rules take many times less room in a shuffle than in a sort, so
+    tasks planned by the size of the shuffle would hold too many.
+    """
+    pairs, supports = pair_counts(baskets, distinct), item_support(baskets, distinct)
+    if ranked:
+        codes = F.size("items").cast("long")
+        formed = _items(baskets, distinct).agg(F.sum(codes * (codes - 1))).first()[0] or 0
+        parts = max(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), formed // PAIRS_IN_TASK)
+        # Spark would deal the pairs anew into as many parts as the supports have, so both get the same number.
+        pairs, supports = pairs.repartition(parts, "antecedent"), supports.repartition(parts, "item")
+    return rules_from_counts(pairs, supports, threshold)
 
 
 def item_stripes(baskets: DataFrame, threshold: int = DEFAULT_THRESHOLD, distinct: bool = False) -> DataFrame:

@@ -80,7 +80,7 @@ def recommend_items_for_visitors(
     baskets = write_table(sessions(spark, tables_dir), result_path(spark, tables_dir, "visitor_baskets", output_dir))
     seen = baskets.where("visitor_id is not null").select("visitor_id", F.explode("items").alias("item"))
     found = write_table(
-        B.recommend_unseen(seen, B.rule_confidence(baskets, threshold), "visitor_id", n),
+        B.recommend_unseen(seen, B.rule_confidence(baskets, threshold, ranked=True), "visitor_id", n),
         result_path(spark, tables_dir, "visitor_items", output_dir),
     )
     # JSON pairs of a text and a number: each value is written by itself.

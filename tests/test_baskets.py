@@ -241,3 +241,25 @@ def test_triples_are_counted_without_a_shuffle_of_triples(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     # Baskets go to the task of each triple's last code.
     assert "Exchange hashpartitioning(_c2" in plan and "Exchange hashpartitioning(_c0" not in plan
+
+
+def test_rules_to_be_ranked_are_dealt_by_the_number_of_pairs(spark, monkeypatch):
+    # Repeated codes, an empty basket and a null one.
+    baskets = _baskets(spark, [["a", "b", "c", "a"], ["c", "b", "a"], ["d", "a"], [], None] * 20)
+    plain = B.rule_confidence(baskets, 10)
+    monkeypatch.setattr(B, "PAIRS_IN_TASK", 20)
+    ranked = B.rule_confidence(baskets, 10, ranked=True)
+    assert plain.count() and sorted(ranked.collect()) == sorted(plain.collect())
+    # 20 times 12, 6 and 2 ordered pairs.
+    assert "hashpartitioning(antecedent" in (plan := ranked._jdf.queryExecution().executedPlan().toString())
+    assert ", 20), REPARTITION_BY_NUM" in plan
+    assert B.rule_confidence(baskets.limit(0), 10, ranked=True).count() == 0
+
+
+@pytest.mark.parametrize("job", [P.recommend_items_for_visitors])
+def test_suggestions_sort_rules_in_tasks_that_grow_in_number(spark, sf0001, monkeypatch, job):
+    asked = []
+    real = B.rule_confidence
+    monkeypatch.setattr(B, "rule_confidence", lambda *args, **kwargs: asked.append(kwargs.get("ranked")) or real(*args, **kwargs))
+    job(spark, sf0001)
+    assert asked == [True]
