@@ -161,7 +161,7 @@ def compare_item_suggestions_on_later_sessions(
     new = stored_once(new.join(known, "visitor_id", "left_semi"))
     seen = stored_once(known.join(new, "visitor_id", "left_semi"))
     suggested = {
-        "rules": B.recommend_unseen(seen, B.rule_confidence(early, threshold), "visitor_id", n),
+        "rules": B.recommend_unseen(seen, B.rule_confidence(early, threshold, ranked=True), "visitor_id", n),
         "popular": B.popular_unseen(seen, B.item_support(early), "visitor_id", n),
     }
     found = reduce(DataFrame.unionByName, [

@@ -256,7 +256,7 @@ def test_rules_to_be_ranked_are_dealt_by_the_number_of_pairs(spark, monkeypatch)
     assert B.rule_confidence(baskets.limit(0), 10, ranked=True).count() == 0
 
 
-@pytest.mark.parametrize("job", [P.recommend_items_for_visitors])
+@pytest.mark.parametrize("job", [P.recommend_items_for_visitors, P.compare_item_suggestions_on_later_sessions])
 def test_suggestions_sort_rules_in_tasks_that_grow_in_number(spark, sf0001, monkeypatch, job):
     asked = []
     real = B.rule_confidence
